@@ -213,8 +213,8 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
     Repeated pairs add up.
     """
     fields = F.split(F.col("line"), "\t", -1)
-    pair = fields.getItem(0)
-    number = fields.getItem(1)
+    pair = F.get(fields, F.lit(0))
+    number = F.get(fields, F.lit(1))
     state_re = "[SML][LEGM]"
     ok = ((F.size(fields) == 2) & pair.rlike(f"^{state_re},{state_re}$")
           & number.rlike("^[0-9]+$") & number.try_cast("bigint").isNotNull())

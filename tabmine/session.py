@@ -46,15 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     The same folder is registered as the RDD checkpoint folder, so that
-    ``DataFrame.checkpoint()`` cuts lineage into shared storage.
+    ``DataFrame.checkpoint()`` cuts lineage into shared storage. Without that
+    setting, a folder below the warehouse folder is used.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write results need a "
-            "shared folder visible to every executor")
+        # No checkpoint folder named: fall back to the session's warehouse
+        # folder, the shared location managed tables already live in.
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tabmine-shared"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

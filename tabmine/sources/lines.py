@@ -29,7 +29,7 @@ def _all(arr: Column, test) -> Column:
 def transaction_lines(lines: DataFrame) -> DataFrame:
     """``customer,txn,yyyy-MM-dd,amount`` lines to typed purchases."""
     f = F.split(strip_line("line"), ",", -1)
-    cust, txn, day, amount = (F.trim(f.getItem(i)) for i in range(4))
+    cust, txn, day, amount = (F.trim(F.get(f, F.lit(i))) for i in range(4))
     date = F.when(day.rlike(DATE_RE), F.try_to_date(day, "yyyy-MM-dd"))
     amount_ok = amount.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
     valid = ((F.size(f) == 4) & (cust != "") & (txn != "") & date.isNotNull()
@@ -49,8 +49,8 @@ def _tokens(pattern: str) -> Column:
 def rating_lines(lines: DataFrame) -> DataFrame:
     """``user item rating`` lines, separated by commas, spaces or tabs."""
     f = _tokens("[, \\t]+")
-    user, item = parse_long(f.getItem(0)), parse_long(f.getItem(1))
-    rating = parse_double(f.getItem(2))
+    user, item = parse_long(F.get(f, F.lit(0))), parse_long(F.get(f, F.lit(1)))
+    rating = parse_double(F.get(f, F.lit(2)))
     valid = F.coalesce((F.size(f) == 3) & user.isNotNull() & item.isNotNull()
                        & rating.isNotNull(), F.lit(False))
     return lines.select(
@@ -66,7 +66,7 @@ def adjacency_lines(lines: DataFrame) -> DataFrame:
     valid = _all(ids, lambda x: x.isNotNull()) & (F.size(f) >= 1)
     return lines.select(
         "path", "line_no", "line", valid.alias("valid"),
-        F.when(valid, ids.getItem(0)).alias("person"),
+        F.when(valid, F.get(ids, F.lit(0))).alias("person"),
         F.when(valid, F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0))))
         .alias("friends"))
 
@@ -74,7 +74,7 @@ def adjacency_lines(lines: DataFrame) -> DataFrame:
 def libsvm_lines(lines: DataFrame) -> DataFrame:
     """``label index:value ...`` lines; indices become zero-based."""
     f = _tokens(" +")
-    label = parse_double(f.getItem(0))
+    label = parse_double(F.get(f, F.lit(0)))
     pairs = F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(0)))
     pair_re = (r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     shaped = _all(pairs, lambda t: t.rlike(pair_re))
@@ -117,7 +117,7 @@ def categorical_lines(lines: DataFrame) -> DataFrame:
     valid = F.coalesce((F.size(f) == 5) & _all(f, lambda t: t != ""), F.lit(False))
     return lines.select(
         "path", "line_no", "line", valid.alias("valid"),
-        *[F.when(valid, f.getItem(i)).alias(name) for i, name in enumerate(WEATHER_FIELDS)])
+        *[F.when(valid, F.get(f, F.lit(i))).alias(name) for i, name in enumerate(WEATHER_FIELDS)])
 
 
 CAR_NUMERIC = ["price", "age", "km", "hp", "met_color", "automatic", "cc", "doors", "weight"]
@@ -133,11 +133,11 @@ def fuel_indicators(fuel: Column) -> tuple[Column, Column]:
 def car_lines(lines: DataFrame) -> DataFrame:
     """Car CSV lines (header lines are dropped) with fuel as two indicators."""
     f = F.split(strip_line("line"), ",", -1)
-    header = F.coalesce(f.getItem(3) == "FuelType", F.lit(False))
+    header = F.coalesce(F.get(f, F.lit(3)) == "FuelType", F.lit(False))
     pos = {"price": 0, "age": 1, "km": 2, "hp": 4, "met_color": 5, "automatic": 6,
            "cc": 7, "doors": 8, "weight": 9}
-    nums = {k: parse_double(f.getItem(i)) for k, i in pos.items()}
-    cng, diesel = fuel_indicators(f.getItem(3))
+    nums = {k: parse_double(F.get(f, F.lit(i))) for k, i in pos.items()}
+    cng, diesel = fuel_indicators(F.get(f, F.lit(3)))
     valid = (F.size(f) == 10) & cng.isNotNull()
     for c in nums.values():
         valid = valid & c.isNotNull()
