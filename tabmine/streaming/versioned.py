@@ -1,0 +1,53 @@
+"""Versioned tables written by streaming micro-batches.
+
+A micro-batch with id ``b`` writes the new state of a table to
+``<root>/v=<b>``; Spark's ``_SUCCESS`` marker commits it. The state a batch
+starts from is the newest committed version with a smaller id. If a batch is
+replayed after a failure (Structured Streaming re-runs the last batch whose
+offsets were logged but not committed), it starts from the same version,
+computes the same result and overwrites its own folder, so a replay never
+counts anything twice and nothing is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root}/v={version:012d}"
+
+
+def read_before(spark: SparkSession, root: str, batch_id: int | None = None,
+                schema: str | None = None) -> DataFrame | None:
+    """The newest committed version older than ``batch_id`` (or the newest)."""
+    versions = [v for v in committed_versions(spark, root)
+                if batch_id is None or v < batch_id]
+    if not versions:
+        if schema is None:
+            return None
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(version_path(root, versions[-1]))
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, batch_id))
