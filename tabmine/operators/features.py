@@ -59,6 +59,20 @@ def hash_split(df: DataFrame, key: str, seed: str | int, train_fraction: float)
     return unit_hash(key, seed) < train_fraction
 
 
+def quantile_split(df: DataFrame, key: str, seed: str | int, train_fraction: float,
+                   accuracy: int = 1_000_000) -> Column:
+    """True for the training part, holding ``train_fraction`` of the rows up to
+    one row in ``accuracy``, whatever the number of rows.
+
+    The cut is the ``train_fraction`` quantile of the key hashes, found in one
+    aggregate with a bounded-memory quantile sketch; rows at or below it train.
+    """
+    u = unit_hash(key, seed)
+    cut = df.select(u.alias("u")).agg(F.percentile_approx("u", train_fraction, accuracy)) \
+        .first()[0]
+    return u <= F.lit(cut if cut is not None else 1.0)
+
+
 def bounded_sample(df: DataFrame, key: str, seed: str | int, max_bins: int = 32) -> DataFrame:
     """Rows kept at fraction min(1, max(maxBins^2, 10000) / n), by key hash."""
     n = df.count()

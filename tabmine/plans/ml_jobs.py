@@ -112,8 +112,13 @@ def _binary(spark: SparkSession, folder: str) -> DataFrame:
     return _points(spark, folder, "binary", BINARY_FEATURES, [0.0, 1.0])
 
 
-def _split(df: DataFrame, key: str, seed, fraction: float) -> tuple[DataFrame, DataFrame]:
-    df = df.withColumn("_train", unit_hash(key, seed) < fraction).persist()
+def _split(df: DataFrame, key: str, seed, fraction: float,
+           exact_share: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Hash split: u(key) < fraction, or with ``exact_share`` the cut at the
+    fraction quantile of the hashes, so the training share is exact."""
+    test = fx.quantile_split(df, key, seed, fraction) if exact_share \
+        else unit_hash(key, seed) < fraction
+    df = df.withColumn("_train", test).persist()
     return df.filter("_train").drop("_train"), df.filter(~F.col("_train")).drop("_train")
 
 
@@ -151,7 +156,7 @@ def logreg_predict(spark: SparkSession, folder: str) -> DataFrame:
 # Trees and forests ---------------------------------------------------------
 
 def _tree_model(spark: SparkSession, folder: str, out: str):
-    train, test = _split(_binary(spark, folder), "point_id", "tree", 0.7)
+    train, test = _split(_binary(spark, folder), "point_id", "tree", 0.7, exact_share=True)
     tree = DecisionTreeClassifier(impurity="gini", seed=0, **TREE_PARAMS)
     tree.fit(train).write().overwrite().save(f"{out}/tree")
     return train, test, DecisionTreeClassificationModel.load(f"{out}/tree")
