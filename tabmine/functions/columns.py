@@ -63,7 +63,7 @@ def parse_double(text: Column, exponent: bool = False) -> Column:
 
 def dot_sparse(indices: Column, values: Column, weights: list[float]) -> Column:
     """Dot product of a sparse vector (zero-based indices) with fixed weights."""
-    w = F.array(*[F.lit(float(x)) for x in weights])
+    w = F.lit([float(x) for x in weights])
     return F.aggregate(
         F.arrays_zip(indices.alias("i"), values.alias("v")), F.lit(0.0),
         lambda acc, e: acc + e["v"] * F.element_at(w, e["i"] + 1))

@@ -132,7 +132,7 @@ def read_weights(table: DataFrame) -> np.ndarray:
 
 
 def dense_margin(features: Column, weights: np.ndarray) -> Column:
-    w = F.array(*[F.lit(float(x)) for x in weights])
+    w = F.lit([float(x) for x in weights])
     return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0),
                        lambda acc, v: acc + v)
 
