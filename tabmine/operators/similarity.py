@@ -46,6 +46,26 @@ def corated_pair_stats(clean: DataFrame) -> DataFrame:
             .withColumnRenamed("item_id_a", "item_a").withColumnRenamed("item_id_b", "item_b"))
 
 
+def cooccurrence_pair_counts(rated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(item_a < item_b, n, raters_a, raters_b) and per-item (item_id, raters)
+    from (user_id, item_id) presence rows; only counts are aggregated."""
+    pairs = pairs_within(rated.select("user_id", "item_id"), "user_id", "item_id", [], "<")
+    counts = pairs.groupBy(F.col("item_id_a").alias("item_a"),
+                           F.col("item_id_b").alias("item_b")).agg(
+        F.count(F.lit(1)).alias("n"))
+    raters = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    small = _maybe_broadcast(raters, MAX_BROADCAST_ITEMS)
+    a = small.select(F.col("item_id").alias("item_a"), F.col("raters").alias("raters_a"))
+    b = small.select(F.col("item_id").alias("item_b"), F.col("raters").alias("raters_b"))
+    return counts.join(a, "item_a").join(b, "item_b"), raters
+
+
+def cooccurrence_similarity(rated: DataFrame) -> DataFrame:
+    """Ordered (item_i, item_j, similarity = n(i,j) / sqrt(n(i) n(j)))."""
+    stats, _ = cooccurrence_pair_counts(rated)
+    return both_directions(stats.select("item_a", "item_b", cooccurrence(stats).alias("similarity")))
+
+
 def _div(num: Column, den: Column) -> Column:
     return F.when(den != 0, F.try_divide(num, den))
 
@@ -108,8 +128,7 @@ def item_similarity(stats: DataFrame, measure: str) -> DataFrame:
 
 def cooccurrence_counts(stats: DataFrame, raters: DataFrame) -> DataFrame:
     """Users per ordered item pair, the diagonal being each item's raters."""
-    off = both_directions(stats.select("item_a", "item_b", "n"), "n").withColumnRenamed(
-        "n", "n")
+    off = both_directions(stats.select("item_a", "item_b", "n"), "n")
     diag = raters.select(F.col("item_id").alias("item_i"), F.col("item_id").alias("item_j"),
                          F.col("raters").alias("n"))
     return off.unionByName(diag)

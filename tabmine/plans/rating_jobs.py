@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
-from tabmine.operators.ratings import clean_ratings, item_raters, rated_pairs
+from tabmine.operators.ratings import clean_ratings, rated_pairs
 from tabmine.session import run_dir
 from tabmine.sources import tables
 from tabmine.sources.lines import rating_lines
@@ -102,20 +102,14 @@ def item_pair_similarity_report(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
-def _presence_stats(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Pair statistics when only "who rated what" matters (ratings as 1)."""
-    rated = rated_pairs(tables.ratings(spark, folder)).withColumn("rating", F.lit(1.0)).persist()
-    return similarity.corated_pair_stats(rated), item_raters(rated)
-
-
 def item_cooccurrence_counts(spark: SparkSession, folder: str) -> DataFrame:
-    stats, raters = _presence_stats(spark, folder)
+    rated = rated_pairs(tables.ratings(spark, folder)).persist()
+    stats, raters = similarity.cooccurrence_pair_counts(rated)
     return similarity.cooccurrence_counts(stats, raters).select("item_i", "item_j", "n")
 
 
 def item_cooccurrence_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    stats, _ = _presence_stats(spark, folder)
-    return similarity.item_similarity(stats, "cooccurrence")
+    return similarity.cooccurrence_similarity(rated_pairs(tables.ratings(spark, folder)))
 
 
 def item_cosine_similarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,10 +122,8 @@ def item_euclidean_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _similarity_table(clean: DataFrame, measure: str) -> DataFrame:
     if measure == "cooccurrence":
-        source = clean.select("user_id", "item_id", F.lit(1.0).alias("rating"))
-    else:
-        source = clean
-    return similarity.item_similarity(similarity.corated_pair_stats(source), measure)
+        return similarity.cooccurrence_similarity(clean)
+    return similarity.item_similarity(similarity.corated_pair_stats(clean), measure)
 
 
 def itemcf_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,7 +71,8 @@ def test_hot_keys_split_gives_same_pairs(spark, clean):
 
 def test_hot_user_route_gives_same_scores(spark, clean):
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), "cosine")
-    normal, _ = recommend.score_routes(clean, sim)
+    normal, none = recommend.score_routes(clean, sim)
+    assert none is None
     _, heavy = recommend.score_routes(clean, sim, bucket_rows=1)
     a = {(r.user_id, r.item_id): r.score for r in normal.collect()}
     b = {(r.user_id, r.item_id): r.score for r in heavy.collect()}
