@@ -4,10 +4,12 @@ The ratings log has null ratings, re-delivered identical rows and users who
 rated one item several times. Cleaning drops the nulls, counts identical
 rows once and averages what is left per (user, item).
 
-The log is hash-partitioned by user once. Removing identical rows and
-averaging per (user, item) are then both satisfied by that partitioning, so
-cleaning costs a single shuffle, and every later step that works per user
-(co-rated pairs, per-user scores and top-N lists) reuses it.
+Both steps are ordinary aggregates, so repeated copies of one row (however
+many there are) and repeated ratings of one (user, item) are combined
+map-side before anything is shuffled; no step partitions by user alone, so
+a user who owns a large share of the log does not end up in one task. Steps
+that work per user (pair generation, scoring) partition for themselves and
+split such users there.
 """
 
 from __future__ import annotations
@@ -16,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def clean_ratings(ratings: DataFrame, by_user: bool = True) -> DataFrame:
+def clean_ratings(ratings: DataFrame) -> DataFrame:
     """user_id, item_id, rating (mean), n_ratings, last_rated_at."""
     r = ratings.filter(F.col("rating").isNotNull()).select(
         "user_id", "item_id", "rating", "rated_at")
-    if by_user:
-        r = r.repartition("user_id")
     return (r.dropDuplicates(["user_id", "item_id", "rating", "rated_at"])
             .groupBy("user_id", "item_id")
             .agg(F.avg("rating").alias("rating"),
@@ -32,8 +32,7 @@ def clean_ratings(ratings: DataFrame, by_user: bool = True) -> DataFrame:
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """(user_id, item_id) for every pair with at least one non-null rating."""
     return (ratings.filter(F.col("rating").isNotNull())
-            .select("user_id", "item_id").repartition("user_id")
-            .dropDuplicates(["user_id", "item_id"]))
+            .select("user_id", "item_id").dropDuplicates(["user_id", "item_id"]))
 
 
 def item_raters(clean: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from tabmine.operators.ratings import item_raters
 MAX_BROADCAST_ITEMS = 2_000_000
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
+def maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
+    """Broadcast ``df`` only when its row count is within ``limit``."""
     return F.broadcast(df) if df.count() <= limit else df
 
 
@@ -37,7 +38,7 @@ def corated_pair_stats(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sum_x"), F.sum(y).alias("sum_y"),
         F.sum(x * y).alias("sum_xy"), F.sum(x * x).alias("sum_xx"),
         F.sum(y * y).alias("sum_yy"), F.sum((x - y) * (x - y)).alias("sum_dd"))
-    items = _maybe_broadcast(item_raters(clean), MAX_BROADCAST_ITEMS)
+    items = maybe_broadcast(item_raters(clean), MAX_BROADCAST_ITEMS)
     a = items.select(F.col("item_id").alias("item_id_a"), F.col("raters").alias("raters_a"),
                      F.col("norm2").alias("norm2_a"))
     b = items.select(F.col("item_id").alias("item_id_b"), F.col("raters").alias("raters_b"),
@@ -54,7 +55,7 @@ def cooccurrence_pair_counts(rated: DataFrame) -> tuple[DataFrame, DataFrame]:
                            F.col("item_id_b").alias("item_b")).agg(
         F.count(F.lit(1)).alias("n"))
     raters = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
-    small = _maybe_broadcast(raters, MAX_BROADCAST_ITEMS)
+    small = maybe_broadcast(raters, MAX_BROADCAST_ITEMS)
     a = small.select(F.col("item_id").alias("item_a"), F.col("raters").alias("raters_a"))
     b = small.select(F.col("item_id").alias("item_b"), F.col("raters").alias("raters_b"))
     return counts.join(a, "item_a").join(b, "item_b"), raters

@@ -74,19 +74,30 @@ def als_predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _als_predictions(spark, folder, run_dir(spark, "als_predict_pairs"))
 
 
+HISTORY_COVERED = 500
+
+
 def als_recommend_top_n(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """user_id, rank, item_id, prediction: each user's best unrated items.
 
-    Each user's ``n + longest history`` best items are asked from the model,
-    so that ``n`` remain after removing items the user already rated.
+    Every user asks the model for n + h items, h being the longest history up
+    to ``HISTORY_COVERED``, so n remain after removing rated items. The few
+    users with longer histories (at most ratings / HISTORY_COVERED of them)
+    ask separately for n + their longest history, capped by the catalogue.
     """
     out = run_dir(spark, "als_recommend_top_n")
     indexed, model, users, items = _als_fit(spark, folder, out)
-    longest = indexed.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(n + int(longest)).select(
-        "u", F.explode("recommendations").alias("rec")).select(
+    history = indexed.groupBy("u").agg(F.count(F.lit(1)).alias("h")).persist()
+    longest = history.agg(F.max("h")).first()[0] or 0
+    recs = model.recommendForAllUsers(n + min(int(longest), HISTORY_COVERED))
+    if longest > HISTORY_COVERED:
+        long_users = history.filter(F.col("h") > HISTORY_COVERED).select("u")
+        k = min(n + int(longest), items.count())
+        recs = (recs.join(long_users, "u", "left_anti")
+                .unionByName(model.recommendForUserSubset(long_users, k)))
+    flat = recs.select("u", F.explode("recommendations").alias("rec")).select(
         "u", F.col("rec.i").alias("i"), F.col("rec.rating").cast("double").alias("prediction"))
-    fresh = recs.join(indexed.select("u", "i"), ["u", "i"], "left_anti")
+    fresh = flat.join(indexed.select("u", "i"), ["u", "i"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.col("prediction").desc(), F.col("i"))
     top = fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return (top.join(users.withColumnRenamed("idx", "u"), "u")

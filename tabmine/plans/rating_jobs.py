@@ -48,14 +48,14 @@ def read_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 def item_rater_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean rating with the number of raters of its item.
 
-    The per-item count is a window over the item, computed in the same
-    shuffle that groups the item's ratings, instead of an aggregate joined
-    back.
+    Raters are counted per item in an aggregate (combined map-side, so a very
+    popular item costs no more than any other) and joined back; the count
+    table has one row per item and is broadcast when its size allows.
     """
-    from pyspark.sql import Window
-    clean = _clean(spark, folder)
-    return clean.select("user_id", "item_id", "rating",
-                        F.count(F.lit(1)).over(Window.partitionBy("item_id")).alias("raters"))
+    clean = _clean(spark, folder).persist()
+    raters = clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+    raters = similarity.maybe_broadcast(raters, similarity.MAX_BROADCAST_ITEMS)
+    return clean.join(raters, "item_id").select("user_id", "item_id", "rating", "raters")
 
 
 def corated_pair_stats(spark: SparkSession, folder: str) -> DataFrame:
