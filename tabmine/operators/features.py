@@ -15,6 +15,26 @@ CAR_FEATURES = ["age", "km", "fuel_cng", "fuel_diesel", "hp", "met_color", "auto
                 "cc", "doors", "weight"]
 
 
+def dummy_encode(df: DataFrame, column: str, levels: list[str], baseline: str,
+                 prefix: str | None = None, strict: bool = True) -> DataFrame:
+    """Replace ``column`` by one 0/1 indicator per level other than ``baseline``.
+
+    Levels compare exactly. An unknown value raises an error inside the job
+    when ``strict``; otherwise its indicators are NULL.
+    """
+    prefix = prefix or column
+    known = F.col(column).isin(levels + [baseline])
+    out = df
+    if strict:
+        out = out.withColumn(column, F.when(known, F.col(column)).otherwise(
+            F.raise_error(F.concat(F.lit(f"unknown {column}: "),
+                                   F.coalesce(F.col(column), F.lit("NULL"))))))
+    for level in levels:
+        out = out.withColumn(f"{prefix}_{level.lower()}",
+                             F.when(known, (F.col(column) == level).cast("int")))
+    return out.drop(column)
+
+
 def encode_fuel(cars: DataFrame) -> DataFrame:
     """Adverts (one per listing_id) with fuel_cng/fuel_diesel instead of fuel_type,
     plus ``known_fuel``; unknown or null fuel types have known_fuel false."""
@@ -54,6 +74,11 @@ def dense_features(indices: Column, vals: Column, width: int) -> Column:
                        lambda j: F.coalesce(F.element_at(lookup, j), F.lit(0.0)))
 
 
+def binary_problems(vec: str = "counts") -> Column:
+    """NULL when every entry is 0 or 1 (a Bernoulli model's input), else a reason."""
+    return F.when(~F.forall(vec, lambda x: x.isin(0.0, 1.0)), "not_binary")
+
+
 def hash_split(df: DataFrame, key: str, seed: str | int, train_fraction: float) -> Column:
     """True for the training part: u(key) < fraction, independent of partitioning."""
     return unit_hash(key, seed) < train_fraction

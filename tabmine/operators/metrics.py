@@ -24,3 +24,9 @@ def regression_error(df: DataFrame, prediction: str = "prediction",
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                   F.avg(err * err).alias("mse")).select(
         "n_rows", "mse", F.sqrt("mse").alias("rmse"))
+
+
+def prediction_preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, for showing predictions
+    beside labels; a top-n, so only n rows per task reach the final merge."""
+    return df.orderBy(*order_by).limit(n)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabmine.functions.columns import unit_hash
 from tabmine.operators import bayes
-from tabmine.operators.metrics import classification_summary
+from tabmine.operators.metrics import classification_summary, prediction_preview
 from tabmine.session import run_dir
 from tabmine.sources import tables
 from tabmine.sources.lines import categorical_lines
@@ -104,7 +104,7 @@ def _train_evaluate(spark: SparkSession, folder: str, model_type: str) -> DataFr
     fitted.write.parquet(f"{out}/model")
     model = bayes.model_arrays(spark.read.parquet(f"{out}/model"))
     scored = bayes.vector_predict(test, model, model_type=model_type).persist()
-    preview = scored.orderBy("vec_id").select("vec_id", "label", "prediction").limit(20)
+    preview = prediction_preview(scored.select("vec_id", "label", "prediction"), ["vec_id"])
     log.info("first test predictions:\n%s", preview.toPandas().to_string(index=False))
     summary = classification_summary(scored, "prediction", "label")
     n_train = train.count()

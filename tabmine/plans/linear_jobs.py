@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tabmine.functions.columns import unit_hash
 from tabmine.operators import features as fx
 from tabmine.operators import linear
-from tabmine.operators.metrics import classification_summary, regression_error
+from tabmine.operators.metrics import (classification_summary, prediction_preview,
+                                      regression_error)
 from tabmine.session import run_dir
 from tabmine.sources import tables
 from tabmine.sources.lines import car_lines, labeled_vector_lines, libsvm_lines
@@ -71,7 +72,7 @@ def car_price_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     train = fx.clean_cars(tables.car_listings(spark, folder), need_price=True)
     scored = train.select("listing_id", "price",
                           linear.dense_margin(F.col("features"), w).alias("prediction"))
-    preview = scored.orderBy("listing_id").limit(20)
+    preview = prediction_preview(scored, ["listing_id"])
     log.info("first predictions:\n%s", preview.toPandas().to_string(index=False))
     return regression_error(scored, "prediction", "price")
 
@@ -130,7 +131,7 @@ def vector_linreg_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     w = linear.read_weights(spark.read.parquet(f"{out}/model"))
     scored = _vector_rows(spark, folder).select(
         "path", "line_no", "label", linear.dense_margin(F.col("features"), w).alias("prediction"))
-    preview = scored.orderBy("path", "line_no").limit(20)
+    preview = prediction_preview(scored, ["path", "line_no"])
     log.info("first predictions:\n%s", preview.toPandas().to_string(index=False))
     return regression_error(scored, "prediction", "label")
 
@@ -171,7 +172,7 @@ def svm_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     w = linear.read_weights(spark.read.parquet(f"{out}/model"))
     scored = test.select("point_id", "label", linear.svm_predict(
         linear.sparse_margin(F.col("indices"), F.col("vals"), w)).alias("prediction"))
-    preview = scored.orderBy("point_id").limit(20)
+    preview = prediction_preview(scored, ["point_id"])
     log.info("first test predictions:\n%s", preview.toPandas().to_string(index=False))
     summary = classification_summary(scored)
     n_train = train.count()

@@ -15,22 +15,21 @@ from pyspark.ml.classification import (DecisionTreeClassificationModel,
                                        LogisticRegressionModel, RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmine.functions.columns import unit_hash
+from tabmine.operators import als
 from tabmine.operators import features as fx
-from tabmine.operators.ids import build_dictionary
-from tabmine.operators.metrics import classification_summary, regression_error
+from tabmine.operators.metrics import classification_summary, prediction_preview, regression_error
 from tabmine.operators.ratings import clean_ratings
 from tabmine.session import run_dir
 from tabmine.sources import tables
 
 log = logging.getLogger(__name__)
 
-ALS_PARAMS = dict(rank=10, maxIter=20, regParam=0.01, seed=1)
+ALS_PARAMS = dict(rank=10, iterations=20, reg=0.01, seed=1)
 DIGIT_FEATURES, BINARY_FEATURES = 100, 200
 TREE_PARAMS = dict(maxDepth=5, maxBins=32)
 FOREST_TREES = 20
@@ -43,23 +42,12 @@ def _als_fit(spark: SparkSession, folder: str, out: str):
     clean = clean_ratings(tables.ratings(spark, folder)).select("user_id", "item_id", "rating")
     clean.write.parquet(f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
-    users = build_dictionary(spark, clean, "user_id", f"{out}/users")
-    items = build_dictionary(spark, clean, "item_id", f"{out}/items")
-    indexed = (clean.join(users.withColumnRenamed("idx", "u"), "user_id")
-               .join(items.withColumnRenamed("idx", "i"), "item_id"))
-    indexed = indexed.withColumn("r", F.col("rating").cast("float")).persist()
-    als = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=False,
-              nonnegative=False, coldStartStrategy="nan", checkpointInterval=5,
-              numUserBlocks=max(1, spark.sparkContext.defaultParallelism),
-              numItemBlocks=max(1, spark.sparkContext.defaultParallelism), **ALS_PARAMS)
-    als.fit(indexed).write().overwrite().save(f"{out}/model")
-    return indexed, ALSModel.load(f"{out}/model"), users, items
+    return als.fit_als(spark, clean, out, **ALS_PARAMS)
 
 
 def _als_predictions(spark: SparkSession, folder: str, out: str) -> DataFrame:
     indexed, model, _, _ = _als_fit(spark, folder, out)
-    return model.transform(indexed).select(
-        "user_id", "item_id", "rating", F.col("prediction").cast("double").alias("prediction"))
+    return als.predict_pairs(model, indexed)
 
 
 def als_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +165,7 @@ def tree_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Whole job: split 70/30, fit one gini tree, save, reload, test accuracy."""
     train, test, model = _tree_model(spark, folder, run_dir(spark, "tree_train_evaluate"))
     scored = model.transform(test).select("point_id", "label", "prediction")
-    preview = scored.orderBy("point_id").limit(20)
+    preview = prediction_preview(scored, ["point_id"])
     log.info("first test predictions:\n%s", preview.toPandas().to_string(index=False))
     return _summary_row(train.count(), classification_summary(scored))
 

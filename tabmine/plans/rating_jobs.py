@@ -126,15 +126,25 @@ def _similarity_table(clean: DataFrame, measure: str) -> DataFrame:
     return similarity.item_similarity(similarity.corated_pair_stats(clean), measure)
 
 
+def _clean_and_similarity(spark: SparkSession, folder: str, measure: str, out: str):
+    """Clean ratings and one similarity table, both written to the job folder
+    and read back: lineage is cut, and the similarity table's true size
+    decides whether it is broadcast."""
+    _clean(spark, folder).write.parquet(f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    _similarity_table(clean, measure).write.parquet(f"{out}/similarity")
+    return clean, spark.read.parquet(f"{out}/similarity")
+
+
 def itemcf_scores(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder).persist()
-    sim = _similarity_table(clean, "cooccurrence").persist()
+    clean, sim = _clean_and_similarity(spark, folder, "cooccurrence",
+                                       run_dir(spark, "itemcf_scores"))
     return recommend.itemcf_scores(clean, sim)
 
 
 def _top30(spark: SparkSession, folder: str, measure: str) -> DataFrame:
-    clean = _clean(spark, folder).persist()
-    sim = _similarity_table(clean, measure).persist()
+    clean, sim = _clean_and_similarity(spark, folder, measure,
+                                       run_dir(spark, f"itemcf_{measure}_top30"))
     return recommend.itemcf_top_n(clean, sim, 30)
 
 
@@ -155,11 +165,7 @@ def itemcf_cooccurrence_top30(spark: SparkSession, folder: str) -> DataFrame:
     ``user<TAB>item:score,item:score,...`` in rank order.
     """
     out = run_dir(spark, "itemcf_cooccurrence_top30")
-    clean = _clean(spark, folder)
-    clean.write.parquet(f"{out}/clean")
-    clean = spark.read.parquet(f"{out}/clean")
-    _similarity_table(clean, "cooccurrence").write.parquet(f"{out}/similarity")
-    sim = spark.read.parquet(f"{out}/similarity")
+    clean, sim = _clean_and_similarity(spark, folder, "cooccurrence", out)
     recommend.itemcf_top_n(clean, sim, 30).write.parquet(f"{out}/top30")
     top = spark.read.parquet(f"{out}/top30")
     lines = (top.groupBy("user_id")

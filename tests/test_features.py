@@ -7,6 +7,7 @@ import pytest
 from conftest import duck
 from tabmine.functions.columns import sig4, unit_hash
 from tabmine.operators import features as fx
+from tabmine.sources.files import numeric_csv_lines, read_libsvm
 
 
 def _long(spark, feature, values):
@@ -78,3 +79,29 @@ def test_four_significant_digits(spark):
     df = spark.createDataFrame([(0.2,), (1 / 9,), (1.23449e-05,), (0.99996,)], "p double")
     assert [r.s for r in df.select(sig4(df.p).alias("s")).collect()] == [
         "0.2000", "0.1111", "1.234e-05", "1.000"]
+
+
+def test_dummy_encode(spark):
+    df = spark.createDataFrame([("CNG",), ("Diesel",), ("Petrol",)], "fuel string")
+    got = [tuple(r) for r in fx.dummy_encode(df, "fuel", ["CNG", "Diesel"], "Petrol").collect()]
+    assert got == [(1, 0), (0, 1), (0, 0)]
+    bad = spark.createDataFrame([("Electric",)], "fuel string")
+    assert fx.dummy_encode(bad, "fuel", ["CNG", "Diesel"], "Petrol", strict=False) \
+        .first() == (None, None)
+    with pytest.raises(Exception):
+        fx.dummy_encode(bad, "fuel", ["CNG", "Diesel"], "Petrol").collect()
+
+
+def test_libsvm_file_round_trip(spark, tmp_path):
+    path = tmp_path / "points.txt"
+    path.write_text("1 1:0.5 3:2\n0 2:1.5\n")
+    rows = read_libsvm(spark, str(path), 3).orderBy("label").collect()
+    assert rows[0].label == 0.0 and rows[0].features.toArray().tolist() == [0.0, 1.5, 0.0]
+    assert rows[1].features.toArray().tolist() == [0.5, 0.0, 2.0]
+
+
+def test_numeric_csv(spark):
+    lines = spark.createDataFrame([("9000,40,1.5e3",), ("1,x",), ("7",)], "line string")
+    got = [(r.valid, r.label, r.features) for r in numeric_csv_lines(lines).collect()]
+    assert got[0] == (True, 9000.0, [40.0, 1500.0])
+    assert got[1][0] is False and got[2][0] is False
