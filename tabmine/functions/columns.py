@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 TWO_POW_32 = 4294967296.0
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same with an optional exponent, as in 1.5e-05.
-DECIMAL_EXP_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_EXP_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A base-10 integer with an optional sign.
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def unit_hash(key: Column | str, seed: str | int) -> Column:

@@ -216,8 +216,8 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
     pair = F.get(fields, F.lit(0))
     number = F.get(fields, F.lit(1))
     state_re = "[SML][LEGM]"
-    ok = ((F.size(fields) == 2) & pair.rlike(f"^{state_re},{state_re}$")
-          & number.rlike("^[0-9]+$") & number.try_cast("bigint").isNotNull())
+    ok = ((F.size(fields) == 2) & pair.rlike(f"^{state_re},{state_re}\\z")
+          & number.rlike("^[0-9]+\\z") & number.try_cast("bigint").isNotNull())
     parsed = lines.filter(F.coalesce(ok, F.lit(False))).select(
         _spelled_state(F.substring(pair, 1, 2)).alias("from_state"),
         _spelled_state(F.substring(pair, 4, 2)).alias("to_state"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabmine.functions.columns import (
     INTEGER_RE, is_decimal, parse_double, parse_long, strip_line, trim_space)
 
-DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Fuel types the price models know, with the two indicator columns each gets.
 FUEL_CODES = {"CNG": (1, 0), "Diesel": (0, 1), "Petrol": (0, 0)}
 
@@ -31,7 +31,7 @@ def transaction_lines(lines: DataFrame) -> DataFrame:
     f = F.split(strip_line("line"), ",", -1)
     cust, txn, day, amount = (F.trim(F.get(f, F.lit(i))) for i in range(4))
     date = F.when(day.rlike(DATE_RE), F.try_to_date(day, "yyyy-MM-dd"))
-    amount_ok = amount.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    amount_ok = amount.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
     valid = ((F.size(f) == 4) & (cust != "") & (txn != "") & date.isNotNull()
              & F.coalesce(amount_ok, F.lit(False)))
     valid = F.coalesce(valid, F.lit(False))
@@ -76,7 +76,7 @@ def libsvm_lines(lines: DataFrame) -> DataFrame:
     f = _tokens(" +")
     label = parse_double(F.get(f, F.lit(0)))
     pairs = F.slice(f, 2, F.greatest(F.size(f) - 1, F.lit(0)))
-    pair_re = (r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    pair_re = (r"^[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
     shaped = _all(pairs, lambda t: t.rlike(pair_re))
     idx = F.transform(pairs, lambda t: F.substring_index(t, ":", 1).try_cast("int"))
     vals = F.transform(pairs, lambda t: F.substring_index(t, ":", -1).try_cast("double"))
