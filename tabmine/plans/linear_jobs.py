@@ -181,6 +181,27 @@ def svm_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def svm_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Area under the ROC curve of the SVM margins on the held-out 40%.
+
+    Accuracy depends on the threshold; the area under the ROC curve measures
+    how well the margins rank positives above negatives at every threshold.
+    Spark ML's evaluator computes it distributed (scores are binned only when
+    there are more distinct scores than bins).
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    pts = _binary_points(spark, folder).withColumn(
+        "train", unit_hash("point_id", 11) < 0.6).persist()
+    w, _ = linear.svm_gd(pts.filter("train"), SVM_FEATURES)
+    test = pts.filter(~F.col("train")).select(
+        "label", linear.sparse_margin(F.col("indices"), F.col("vals"), w).alias("margin"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="label",
+                                        metricName="areaUnderROC").evaluate(test)
+    counts = test.agg(F.count(F.lit(1)).cast("bigint").alias("n_test"),
+                      F.count_if(F.col("label") == 1.0).cast("bigint").alias("n_positive"))
+    return counts.select("n_test", "n_positive", F.lit(float(auc)).alias("auc"))
+
+
 def binary_label_validation(spark: SparkSession, folder: str) -> DataFrame:
     pts = tables.sparse_points(spark, folder).filter(F.col("task") == "binary")
     bad = F.col("label").isNull() | ~F.col("label").isin(0.0, 1.0)

@@ -177,6 +177,22 @@ def itemcf_cooccurrence_top30(spark: SparkSession, folder: str) -> DataFrame:
     return top
 
 
+def item_neighbours_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's ten most similar items by co-occurrence similarity.
+
+    item_i, rank, item_j, similarity; equal similarities (to 9 decimals) go
+    to the smaller item id. The per-item top 10 is a window limited per
+    group before sorting, so serving tables stay small however popular an
+    item is.
+    """
+    from pyspark.sql import Window
+    sim = similarity.cooccurrence_similarity(rated_pairs(tables.ratings(spark, folder)))
+    units = F.floor(F.col("similarity") * 1e9 + 0.5)
+    w = Window.partitionBy("item_i").orderBy(units.desc(), F.col("item_j"))
+    return (sim.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 10)
+            .select("item_i", F.col("rank").cast("int").alias("rank"), "item_j", "similarity"))
+
+
 def approx_item_rater_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raters per item by HyperLogLog++ sketches (1% standard error).
 
@@ -286,6 +302,12 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
 """
 
 
+ITEM_NEIGHBOURS_TOP10_SQL = f"""
+SELECT item_i, CAST(rank AS INTEGER) AS rank, item_j, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_i ORDER BY round(similarity, 9) DESC, item_j)
+         AS rank FROM ({ITEM_COOCCURRENCE_SIMILARITY_SQL})) WHERE rank <= 10
+"""
+
 ITEMCF_SCORES_SQL = _scores_sql(ITEM_COOCCURRENCE_SIMILARITY_SQL) + \
     "SELECT user_id, item_id, score FROM scores"
 ITEMCF_COOCCURRENCE_TOP30_SQL = _top30_sql(ITEM_COOCCURRENCE_SIMILARITY_SQL)

@@ -81,3 +81,19 @@ def test_metrics(spark):
     err = regression_error(df).first()
     assert err.mse == pytest.approx(4 / 3) and err.rmse == pytest.approx(1.154701, abs=1e-6)
     assert classification_summary(df).first().accuracy == pytest.approx(2 / 3)
+
+
+def test_svm_auc_matches_rank_statistic(spark, sf001):
+    from tabmine.plans import linear_jobs
+    row = linear_jobs.svm_roc_auc(spark, sf001).first()
+    w = linear_jobs._svm_split_weights(spark, sf001)
+    from pyspark.sql import functions as F
+    from tabmine.functions.columns import unit_hash
+    pts = linear_jobs._binary_points(spark, sf001).filter(unit_hash("point_id", 11) >= 0.6)
+    rows = pts.select("label", linear.sparse_margin(F.col("indices"), F.col("vals"), w)
+                      .alias("m")).collect()
+    pos = [r.m for r in rows if r.label == 1.0]
+    neg = [r.m for r in rows if r.label == 0.0]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    assert row.n_test == len(rows) and row.n_positive == len(pos)
+    assert row.auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
