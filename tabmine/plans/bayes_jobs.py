@@ -30,6 +30,7 @@ def _training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_bayes_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training records per class and per (attribute, value, class)."""
     return bayes.categorical_counts(_training(spark, folder), "obs_id", "play", ATTRS)
 
 
@@ -53,6 +54,7 @@ def weather_bayes_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_categorical_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed weather records from comma-separated lines, class last; the rest is quarantined."""
     out = run_dir(spark, "read_categorical_lines")
     parsed = categorical_lines(tables.raw_lines(spark, folder, "landing/weather/")).persist()
     parsed.filter(~F.col("valid")).select("path", "line_no", "line") \
@@ -63,6 +65,7 @@ def read_categorical_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_vector_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Count vectors a Bayes model must refuse, with the first failing check."""
     v = tables.count_vectors(spark, folder).dropDuplicates(["vec_id"])
     return (v.select("vec_id", bayes.vector_problems(v, WIDTH).alias("reason"))
             .filter(F.col("reason").isNotNull()))
@@ -73,20 +76,24 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_feature_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and per-feature count sums for each class of valid count vectors."""
     return bayes.class_feature_sums(_valid(spark, folder), WIDTH)
 
 
 def nb_multinomial_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Multinomial naive Bayes model (smoothing 1) as one row per (label, feature)."""
     return bayes.fit_vector_model(bayes.class_feature_sums(_valid(spark, folder), WIDTH),
                                   WIDTH, "multinomial")
 
 
 def nb_bernoulli_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Bernoulli naive Bayes model (smoothing 1) on presence bits, one row per (label, feature)."""
     bits = bayes.presence_bits(_valid(spark, folder))
     return bayes.fit_vector_model(bayes.class_feature_sums(bits, WIDTH), WIDTH, "bernoulli")
 
 
 def nb_vector_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid count vector classified by the multinomial model fitted on all of them."""
     valid = _valid(spark, folder).persist()
     model = bayes.model_arrays(
         bayes.fit_vector_model(bayes.class_feature_sums(valid, WIDTH), WIDTH, "multinomial"))
@@ -115,10 +122,12 @@ def _train_evaluate(spark: SparkSession, folder: str, model_type: str) -> DataFr
 
 
 def count_bayes_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: 60/40 split, multinomial model stored and reloaded, held-out accuracy."""
     return _train_evaluate(spark, folder, "multinomial")
 
 
 def bernoulli_bayes_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: 60/40 split, Bernoulli model on presence bits, held-out accuracy."""
     return _train_evaluate(spark, folder, "bernoulli")
 
 

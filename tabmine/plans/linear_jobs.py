@@ -78,6 +78,8 @@ def car_price_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_car_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed car adverts from CSV lines (headers skipped, fuel as two indicators); the rest is
+    quarantined."""
     out = run_dir(spark, "read_car_lines")
     parsed = car_lines(tables.raw_lines(spark, folder, "landing/cars/")).persist()
     parsed.filter(~F.col("valid")).select("path", "line_no", "line") \
@@ -94,6 +96,7 @@ def _vector_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_labeled_vector_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ``label,f1 f2 ...`` lines with their width; the rest is quarantined."""
     out = run_dir(spark, "read_labeled_vector_lines")
     parsed = _vector_lines(spark, folder).persist()
     parsed.filter(~F.col("valid")).select("path", "line_no", "line") \
@@ -113,11 +116,14 @@ def _fit_vectors(spark: SparkSession, folder: str):
 
 
 def linreg_gd_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """No-intercept least-squares weights by full-batch gradient descent, with the number of
+    updates made."""
     w, made = _fit_vectors(spark, folder)
     return linear.weights_table(spark, w).withColumn("iterations", F.lit(made).cast("int"))
 
 
 def linreg_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Each labelled vector with its fitted linear prediction."""
     w, _ = _fit_vectors(spark, folder)
     return _vector_rows(spark, folder).select(
         "path", "line_no", "label", linear.dense_margin(F.col("features"), w).alias("prediction"))
@@ -144,6 +150,7 @@ def _binary_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def svm_gd_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear SVM weights from hinge-loss gradient descent on all valid binary points."""
     w, _ = linear.svm_gd(_binary_points(spark, folder), SVM_FEATURES)
     return linear.weights_table(spark, w)
 
@@ -154,6 +161,8 @@ def _svm_split_weights(spark: SparkSession, folder: str):
 
 
 def svm_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin and 0/1 prediction of every valid binary point from the SVM fitted on the 60%
+    part."""
     w = _svm_split_weights(spark, folder)
     margin = linear.sparse_margin(F.col("indices"), F.col("vals"), w)
     return _binary_points(spark, folder).select(
@@ -203,12 +212,15 @@ def svm_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binary_label_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Binary points whose label is not 0 or 1, which SVM training must refuse."""
     pts = tables.sparse_points(spark, folder).filter(F.col("task") == "binary")
     bad = F.col("label").isNull() | ~F.col("label").isin(0.0, 1.0)
     return pts.filter(bad).select("point_id", "label")
 
 
 def read_libsvm_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sparse points from ``label index:value`` lines, indices made zero-based; the rest
+    is quarantined."""
     out = run_dir(spark, "read_libsvm_lines")
     parsed = libsvm_lines(tables.raw_lines(spark, folder, "landing/libsvm/")).persist()
     parsed.filter(~F.col("valid")).select("path", "line_no", "line") \
@@ -221,12 +233,15 @@ def read_libsvm_lines(spark: SparkSession, folder: str) -> DataFrame:
 # Splits and samples --------------------------------------------------------
 
 def hash_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point assigned to train (60%) or test by a hash of its id, independent of
+    partitioning."""
     pts = tables.sparse_points(spark, folder)
     return pts.select("point_id", F.when(unit_hash("point_id", 11) < 0.6, "train")
                       .otherwise("test").alias("part"))
 
 
 def bounded_row_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Points kept at fraction min(1, 10000 / n) by a hash of their id, as tree binning samples."""
     pts = tables.sparse_points(spark, folder).select("point_id", "task")
     return fx.bounded_sample(pts, "point_id", 7)
 

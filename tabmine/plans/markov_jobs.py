@@ -40,10 +40,13 @@ def purchases_current(spark: SparkSession, folder: str,
 
 
 def purchase_state_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per consecutive purchase pair of each customer: step, both purchase ids,
+    whole-day gap and the two-letter state."""
     return markov.state_sequences(_links(spark, folder))
 
 
 def markov_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each state follows another within one customer's chain."""
     return markov.transition_counts(_links(spark, folder))
 
 
@@ -68,11 +71,13 @@ def purchase_markov_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def markov_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The smoothed matrix as nine printable rows, probabilities to four significant digits."""
     counts = markov.transition_counts(_links(spark, folder))
     return markov.matrix_wide(markov.transition_matrix(spark, counts))
 
 
 def customer_next_state_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest state and the most probable next state with its probability."""
     links = _links(spark, folder).persist()
     matrix = markov.transition_matrix(spark, markov.transition_counts(links))
     return markov.next_state_forecast(links, matrix)
@@ -85,6 +90,8 @@ def _count_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_transition_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts reloaded from ``from,to<TAB>count`` part files; other files and malformed lines
+    are skipped."""
     return markov.parse_count_lines(_count_file_lines(spark, folder))
 
 

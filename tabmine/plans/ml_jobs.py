@@ -59,6 +59,7 @@ def als_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def als_predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean (user, item) pair with its rating and the factor model's prediction."""
     return _als_predictions(spark, folder, run_dir(spark, "als_predict_pairs"))
 
 
@@ -228,12 +229,15 @@ def _regressor_summary(train: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def car_price_tree_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """One regression tree for car prices: held-out error beside the mean-price baseline."""
     train, test = _cars(spark, folder)
     model = DecisionTreeRegressor(impurity="variance", seed=0, **TREE_PARAMS).fit(train)
     return _regressor_summary(train, model.transform(test))
 
 
 def car_price_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    """A random forest of regression trees for car prices: held-out error beside the
+    mean-price baseline."""
     train, test = _cars(spark, folder)
     model = RandomForestRegressor(numTrees=FOREST_TREES, impurity="variance",
                                   featureSubsetStrategy="onethird", seed=1,
@@ -249,10 +253,12 @@ def _car_values(spark: SparkSession, folder: str, names: list[str]) -> DataFrame
 
 
 def feature_bin_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quantile cut points (at most 31 per feature) for binning continuous car features."""
     return fx.bin_thresholds(_car_values(spark, folder, ["age", "km", "hp", "cc", "weight"]))
 
 
 def approx_bin_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate k/32 quantiles of car features from one bounded-memory sketch pass."""
     return fx.approx_bin_thresholds(_car_values(spark, folder, ["km", "weight"]))
 
 

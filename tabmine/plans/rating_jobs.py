@@ -36,6 +36,8 @@ def rating_matrix_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ratings from landing lines separated by commas, spaces or tabs; the rest is
+    quarantined."""
     out = run_dir(spark, "read_rating_lines")
     parsed = rating_lines(tables.raw_lines(spark, folder, "landing/ratings/")).persist()
     parsed.filter(~F.col("valid")).select("path", "line_no", "line") \
@@ -59,6 +61,7 @@ def item_rater_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corated_pair_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """For every co-rated item pair: common raters and the sums the pair measures need."""
     return _stats(spark, folder).select(
         "item_a", "item_b", "n", "sum_x", "sum_y", "sum_xy", "sum_xx", "sum_yy",
         "raters_a", "raters_b")
@@ -71,14 +74,17 @@ def _measure(spark: SparkSession, folder: str, fn, with_n: bool = True) -> DataF
 
 
 def item_pearson_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of two items' ratings over their common raters."""
     return _measure(spark, folder, similarity.pearson)
 
 
 def item_cosine_corated(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine of two items' rating vectors restricted to their common raters."""
     return _measure(spark, folder, similarity.cosine_corated)
 
 
 def item_jaccard_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlap of two items' rater sets: common raters over raters of either."""
     return _measure(spark, folder, similarity.jaccard)
 
 
@@ -103,20 +109,26 @@ def item_pair_similarity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_cooccurrence_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who rated both items, for every ordered pair; the diagonal is each item's
+    popularity."""
     rated = rated_pairs(tables.ratings(spark, folder)).persist()
     stats, raters = similarity.cooccurrence_pair_counts(rated)
     return similarity.cooccurrence_counts(stats, raters).select("item_i", "item_j", "n")
 
 
 def item_cooccurrence_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-occurrence similarity n(i,j) / sqrt(n(i) n(j)) in both directions, rating values
+    ignored."""
     return similarity.cooccurrence_similarity(rated_pairs(tables.ratings(spark, folder)))
 
 
 def item_cosine_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Cosine between full item rating vectors, in both directions."""
     return similarity.item_similarity(_stats(spark, folder), "cosine")
 
 
 def item_euclidean_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Similarity 1 / (1 + Euclidean distance over common raters), in both directions."""
     return similarity.item_similarity(_stats(spark, folder), "euclidean")
 
 
@@ -137,6 +149,8 @@ def _clean_and_similarity(spark: SparkSession, folder: str, measure: str, out: s
 
 
 def itemcf_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unrated candidate item of every user, scored as the similarity-weighted sum of
+    the user's ratings."""
     clean, sim = _clean_and_similarity(spark, folder, "cooccurrence",
                                        run_dir(spark, "itemcf_scores"))
     return recommend.itemcf_scores(clean, sim)
@@ -149,10 +163,12 @@ def _top30(spark: SparkSession, folder: str, measure: str) -> DataFrame:
 
 
 def itemcf_cosine_top30(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's 30 best unrated items under full-vector cosine similarity."""
     return _top30(spark, folder, "cosine")
 
 
 def itemcf_euclidean_top30(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's 30 best unrated items under Euclidean-distance similarity."""
     return _top30(spark, folder, "euclidean")
 
 
@@ -205,6 +221,8 @@ def approx_item_rater_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_jaccard_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar item pairs by rater-set Jaccard, estimated with MinHash and banding instead of
+    the full pair join."""
     rated = rated_pairs(tables.ratings(spark, folder))
     return minhash_jaccard_pairs(rated, "item_id", "user_id")
 

@@ -99,3 +99,12 @@ def test_count_lines_round_trip_and_spelling(spark):
                                 "SL,ME\t-1", "SL,ME\t"]], "line string")
     back = {(r.from_state, r.to_state): r.n for r in markov.parse_count_lines(raw).collect()}
     assert back == {("SL", "ME"): 5, ("LG", "LG"): 10, ("SE", "SE"): 1}
+
+
+def test_current_table_merge_is_idempotent(spark, odd):
+    from tabmine.plans import markov_jobs
+    first = markov_jobs.purchases_current(spark, odd)
+    path = first.inputFiles()[0].rsplit("/", 1)[0]
+    again = markov_jobs.purchases_current(spark, odd, existing=path)
+    assert first.count() == again.count() == first.select("txn_id").distinct().count()
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
