@@ -105,7 +105,46 @@ def bounded_sample(df: DataFrame, key: str, seed: str | int, max_bins: int = 32)
     return df.filter(unit_hash(key, seed) < fraction)
 
 
-def bin_thresholds(long: DataFrame, max_bins: int = 32) -> DataFrame:
+VALUES_PER_TASK = 1_000_000
+
+
+def ordered_running_counts(counts: DataFrame, key: str, order: str, weight: str,
+                           rows_per_task: int | None = None) -> DataFrame:
+    """Adds ``cum`` (running total of ``weight`` up to and including the row,
+    within ``key`` in ``order`` order), ``n`` (the key's total) and ``next``
+    (the next larger ``order`` value within the key).
+
+    No key is ordered in one task: rows are range-partitioned on
+    (key, order), running totals and next values are computed inside each
+    range, and a summary with one row per (range, key) supplies the offsets
+    and the next value across range boundaries.
+    """
+    n_rows = counts.count()
+    parts = max(1, -(-n_rows // (rows_per_task or VALUES_PER_TASK)))
+    ranged = counts.repartitionByRange(parts, key, order).withColumn(
+        "_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid", key).orderBy(order)
+    local = (ranged.withColumn("_local_cum", F.sum(weight).over(
+        local_w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_local_next", F.lead(order).over(local_w)))
+    summary = local.groupBy("_pid", key).agg(F.sum(weight).alias("_tot"),
+                                             F.min(order).alias("_first"))
+    # One row per (range, key): at most ranges x keys rows.
+    over_ranges = Window.partitionBy(key).orderBy("_pid")
+    summary = (summary
+               .withColumn("_offset", F.coalesce(F.sum("_tot").over(
+                   over_ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_next_first", F.lead("_first").over(over_ranges))
+               .withColumn("n", F.sum("_tot").over(Window.partitionBy(key))))
+    joined = local.join(summary, ["_pid", key])
+    return joined.select(
+        *[c for c in counts.columns],
+        (F.col("_offset") + F.col("_local_cum")).alias("cum"), "n",
+        F.coalesce(F.col("_local_next"), F.col("_next_first")).alias("next"))
+
+
+def bin_thresholds(long: DataFrame, max_bins: int = 32,
+                   values_per_task: int | None = None) -> DataFrame:
     """feature, threshold: exact quantile cut points per feature.
 
     ``long`` holds (feature, value) rows. For k = 1 .. maxBins-1 the cut value
@@ -114,21 +153,17 @@ def bin_thresholds(long: DataFrame, max_bins: int = 32) -> DataFrame:
     when v is the largest). Repeats of one threshold give one row.
 
     Values are first counted per (feature, distinct value), so the ordered
-    pass runs over distinct values, not rows.
+    pass runs over distinct values, not rows, and it is spread over value
+    ranges rather than run per feature in one task.
     """
     counts = (long.filter(F.col("value").isNotNull())
               .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("feature").orderBy("value")
-    whole = Window.partitionBy("feature")
-    ranked = (counts.withColumn("cum", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("prev_cum", F.coalesce(
-                  F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("n", F.sum("c").over(whole))
-              .withColumn("next_value", F.lead("value").over(w)))
+    ranked = ordered_running_counts(counts, "feature", "value", "c", values_per_task)
     ks = F.sequence(F.lit(1), F.lit(max_bins - 1))
+    prev_cum = F.col("cum") - F.col("c")
     # Value v is the cut for every k with prev_cum < k n / B <= cum.
-    hit = ranked.select("feature", "value", "next_value", F.filter(
-        ks, lambda k: (F.col("prev_cum") * max_bins < k * F.col("n"))
+    hit = ranked.select("feature", "value", F.col("next").alias("next_value"), F.filter(
+        ks, lambda k: (prev_cum * max_bins < k * F.col("n"))
         & (k * F.col("n") <= F.col("cum") * max_bins)).alias("ks"))
     cuts = hit.filter((F.size("ks") > 0) & F.col("next_value").isNotNull())
     return cuts.select("feature", ((F.col("value") + F.col("next_value")) / 2).alias("threshold")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
+from conftest import assert_same, duck
 from tabmine.functions.columns import sig4, unit_hash
 from tabmine.operators import features as fx
 from tabmine.sources.files import numeric_csv_lines, read_libsvm
@@ -105,3 +105,12 @@ def test_numeric_csv(spark):
     got = [(r.valid, r.label, r.features) for r in numeric_csv_lines(lines).collect()]
     assert got[0] == (True, 9000.0, [40.0, 1500.0])
     assert got[1][0] is False and got[2][0] is False
+
+
+@pytest.mark.parametrize("per_task", [None, 37])
+def test_bin_thresholds_spread_over_ranges(spark, sf001, per_task):
+    from tabmine.plans import ml_jobs
+    cars = spark.read.parquet(f"{sf001}/car_listings.parquet").dropDuplicates(["listing_id"])
+    long = cars.unpivot("listing_id", ["age", "km", "hp", "cc", "weight"], "feature", "value")
+    got = fx.bin_thresholds(long, values_per_task=per_task)
+    assert_same(got, duck(sf001, ml_jobs.FEATURE_BIN_THRESHOLDS_SQL))
