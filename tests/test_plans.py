@@ -38,3 +38,19 @@ def test_scan_reads_only_needed_columns(spark, odd):
 def test_prefix_filter_is_pushed(spark, odd):
     plan = _plan(tables.raw_lines(spark, odd, "landing/txn/"))
     assert "StringStartsWith(path,landing/txn/)" in plan
+
+
+def test_item_scores_are_summed_where_they_are_produced(spark, odd):
+    from tabmine.operators import recommend, similarity
+    from tabmine.operators.ratings import clean_ratings
+    clean = clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet"))
+    sim = similarity.item_similarity(similarity.corated_pair_stats(clean), "cosine")
+    normal, heavy = recommend.score_routes(clean, sim)
+    assert heavy is None
+    lines = _plan(normal).splitlines()
+    top = next(i for i, s in enumerate(lines) if "HashAggregate(keys=[user_id" in s)
+    gen = next(i for i, s in enumerate(lines) if "Generate explode" in s)
+    # Between the per-(user, item) sum and the exploded contributions there
+    # is no shuffle: the large intermediate never crosses the network.
+    assert top < gen and not any("Exchange" in s for s in lines[top:gen])
+    assert "BroadcastHashJoin" in "\n".join(lines[top:gen + 3])
