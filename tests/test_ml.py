@@ -82,3 +82,20 @@ def test_tree_job_split_and_accuracy(spark, sf001):
     total = row.n_train + row.n_test
     assert abs(row.n_train - 0.7 * total) <= 0.02 * 0.7 * total
     assert row.accuracy > 0.5
+
+
+def test_factor_tables_score_like_the_model(spark, sf0001):
+    from tabmine.operators import als
+    from tabmine.operators.ratings import clean_ratings
+    clean = clean_ratings(spark.read.parquet(f"{sf0001}/ratings.parquet")).select(
+        "user_id", "item_id", "rating")
+    indexed, model, users, items = als.fit_als(spark, clean, run_dir(spark, "als-test"),
+                                               rank=4, iterations=5)
+    by_model = {(r.user_id, r.item_id): r.prediction
+                for r in als.predict_pairs(model, indexed).collect()}
+    uf, vf = als.factor_tables(model, users, items)
+    by_tables = {(r.user_id, r.item_id): r.prediction
+                 for r in als.predict_with_factors(clean, uf, vf).collect()}
+    assert by_model.keys() == by_tables.keys()
+    for k, v in by_model.items():
+        assert by_tables[k] == pytest.approx(v, rel=1e-5, abs=1e-5)
