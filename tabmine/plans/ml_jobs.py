@@ -139,6 +139,32 @@ def _logreg_model(spark: SparkSession, folder: str, out: str):
     return train, test, LogisticRegressionModel.load(f"{out}/model")
 
 
+def coefficient_table(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
+    """label, feature_idx, weight: the multinomial model as a table."""
+    matrix = model.coefficientMatrix.toArray()
+    rows = [(float(c), j, float(matrix[c][j])) for c in range(matrix.shape[0])
+            for j in range(matrix.shape[1])]
+    return spark.createDataFrame(rows, "label double, feature_idx int, weight double")
+
+
+def predict_with_coefficients(points: DataFrame, table: DataFrame) -> DataFrame:
+    """Adds ``prediction``: the label whose weights give the largest margin
+    (ties to the smaller label). The table is model-sized (classes x features)
+    and travels as literal arrays; scoring is one projection."""
+    weights = {}
+    for r in table.collect():
+        weights.setdefault(r["label"], {})[r["feature_idx"]] = r["weight"]
+    scores = []
+    for label in sorted(weights):
+        w = weights[label]
+        arr = F.lit([float(w.get(j, 0.0)) for j in range(max(w) + 1)])
+        margin = F.aggregate(F.zip_with("x", arr, lambda a, b: a * b), F.lit(0.0),
+                             lambda acc, v: acc + v)
+        scores.append(F.struct(margin.alias("m"), F.lit(-label).alias("neg"),
+                               F.lit(label).alias("label")))
+    return points.withColumn("prediction", F.array_max(F.array(*scores))["label"])
+
+
 def logreg_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Whole job: split 60/40, fit, save, reload, held-out accuracy."""
     train, test, model = _logreg_model(spark, folder, run_dir(spark, "logreg_train_evaluate"))

@@ -99,3 +99,14 @@ def test_factor_tables_score_like_the_model(spark, sf0001):
     assert by_model.keys() == by_tables.keys()
     for k, v in by_model.items():
         assert by_tables[k] == pytest.approx(v, rel=1e-5, abs=1e-5)
+
+
+def test_coefficient_table_predicts_like_the_model(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+    _, test, model = ml_jobs._logreg_model(spark, sf001, run_dir(spark, "logreg-test"))
+    table = ml_jobs.coefficient_table(spark, model)
+    scored = model.transform(test).withColumn("x", vector_to_array("features"))
+    mine = ml_jobs.predict_with_coefficients(scored.drop("prediction"), table)
+    a = {r.point_id: r.prediction for r in scored.select("point_id", "prediction").collect()}
+    b = {r.point_id: r.prediction for r in mine.select("point_id", "prediction").collect()}
+    assert a == b
