@@ -4,13 +4,19 @@ Co-rated item pairs (items that share a rater) and friend-of-friend paths
 (people that share a friend) are both "all pairs within a group". One key
 can own a large share of all rows (a very active rater, a celebrity's
 friend list), and a plain self-join would put all of that key's pairs into
-one task. Here such hot keys are found first (a count per key; only keys
-above ``bucket_rows`` rows are kept, so the hot-key table is at most
-``total_rows / bucket_rows`` rows long and is broadcast only after its size
-is checked). Each hot key's left-hand rows are then split into buckets by a
-hash of the member, and its right-hand rows are copied to every bucket, so
-the key's pairs are produced by several tasks. Ordinary keys use a single
+one task. Here such hot keys are found first, with one count per key.
+
+A key with k rows yields about k^2 pairs, so a key is hot once k^2 exceeds
+``pairs_per_task``; the hot-key table therefore has at most
+total_rows / sqrt(pairs_per_task) rows, and it is broadcast only after its
+size is checked. A hot key gets ceil(k^2 / pairs_per_task) buckets: its
+left-hand rows are split over them by a hash of the member and its
+right-hand rows are copied to every bucket, so each task produces at most
+about ``pairs_per_task`` of the key's pairs. Ordinary keys use a single
 bucket, which is an ordinary equi-join.
+
+``hot_keys`` is the linear counterpart (buckets of ``bucket_rows`` rows), for
+work that grows with a key's rows rather than with its pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 20_000
+DEFAULT_PAIRS_PER_TASK = 20_000_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -29,6 +36,16 @@ def hot_keys(df: DataFrame, key: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) ->
             .select(key, F.ceil(F.col("_rows") / bucket_rows).cast("int").alias("_buckets")))
 
 
+def hot_pair_keys(df: DataFrame, key: str,
+                  pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+    """Keys whose k rows make more than ``pairs_per_task`` pairs (k^2), with
+    ceil(k^2 / pairs_per_task) buckets each."""
+    rows = F.col("_rows").cast("double")
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .filter(rows * rows > pairs_per_task)
+            .select(key, F.ceil(rows * rows / pairs_per_task).cast("int").alias("_buckets")))
+
+
 def _with_buckets(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     n_hot = hot.count()
     side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_KEYS else hot
@@ -37,7 +54,8 @@ def _with_buckets(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 
 def pairs_within(df: DataFrame, key: str, member: str, values: list[str],
-                 relation: str = "<", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                 relation: str = "<", pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
+                 ) -> DataFrame:
     """All pairs of rows of ``df`` that share ``key``.
 
     Returns ``key``, ``<member>_a``, ``<member>_b`` and ``<v>_a``/``<v>_b`` for
@@ -46,7 +64,7 @@ def pairs_within(df: DataFrame, key: str, member: str, values: list[str],
     ordered ones).
     """
     base = df.select(key, member, *values)
-    flagged = _with_buckets(base, hot_keys(base, key, bucket_rows), key)
+    flagged = _with_buckets(base, hot_pair_keys(base, key, pairs_per_task), key)
     left = flagged.select(
         F.col(key), F.pmod(F.xxhash64(member), F.col("_buckets")).cast("int").alias("_b"),
         F.col(member).alias(f"{member}_a"), *[F.col(v).alias(f"{v}_a") for v in values])

@@ -65,7 +65,7 @@ def test_cooccurrence_scores_and_top1(spark, clean):
 def test_hot_keys_split_gives_same_pairs(spark, clean):
     plain = {tuple(r) for r in pairs_within(clean, "user_id", "item_id", ["rating"]).collect()}
     split = {tuple(r) for r in pairs_within(clean, "user_id", "item_id", ["rating"],
-                                            bucket_rows=1).collect()}
+                                            pairs_per_task=2).collect()}
     assert plain == split and len(plain) == 3 + 1 + 3 + 1
 
 
