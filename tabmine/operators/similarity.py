@@ -14,12 +14,16 @@ NULL (``try_divide``), never an error or NaN.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.operators.pairs import pairs_within
 from tabmine.operators.ratings import item_raters
 
+log = logging.getLogger(__name__)
+
 # Per-item tables up to this many rows are broadcast to the pair table.
 MAX_BROADCAST_ITEMS = 2_000_000
 
@@ -122,7 +126,10 @@ def item_similarity(stats: DataFrame, measure: str) -> DataFrame:
 
     Unknown measure names fall back to co-occurrence similarity.
     """
-    fn = MEASURES.get(measure, cooccurrence)
+    fn = MEASURES.get(measure)
+    if fn is None:
+        log.warning("unknown similarity measure %r; using co-occurrence", measure)
+        fn = cooccurrence
     sym = stats.select("item_a", "item_b", fn(stats).alias("similarity"))
     return both_directions(sym.filter(F.col("similarity").isNotNull()))
 
