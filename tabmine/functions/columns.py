@@ -6,6 +6,8 @@ inside whole-stage code generation; none of them is a Python UDF.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,9 +63,19 @@ def parse_double(text: Column, exponent: bool = False) -> Column:
     return F.when(is_decimal(text, exponent), text.try_cast("double"))
 
 
+def weights_literal(weights: list[float]) -> Column:
+    """A constant array<double> of model weights.
+
+    It travels as one JSON string that the optimizer folds into an array
+    literal, which keeps building a plan with thousands of weights cheap (the
+    gradient-descent loops build one plan per step).
+    """
+    return F.from_json(F.lit(json.dumps([float(x) for x in weights])), "array<double>")
+
+
 def dot_sparse(indices: Column, values: Column, weights: list[float]) -> Column:
     """Dot product of a sparse vector (zero-based indices) with fixed weights."""
-    w = F.lit([float(x) for x in weights])
+    w = weights_literal(weights)
     return F.aggregate(
         F.arrays_zip(indices.alias("i"), values.alias("v")), F.lit(0.0),
         lambda acc, e: acc + e["v"] * F.element_at(w, e["i"] + 1))

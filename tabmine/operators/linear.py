@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmine.functions.columns import dot_sparse
+from tabmine.functions.columns import dot_sparse, weights_literal
 
 GRAM_MAX_FEATURES = 64
 
@@ -80,7 +80,8 @@ def least_squares_gd(df: DataFrame, features: str, label: str, d: int, iteration
 
 def _sparse_gd(points: DataFrame, d: int, iterations: int, step: float, reg: float,
                tol: float, loss: str) -> tuple[np.ndarray, int]:
-    points = points.select("indices", "vals", "label").persist()
+    sign = (F.col("label") * 2.0 - 1.0) if loss == "hinge" else F.col("label")
+    points = points.select("indices", "vals", sign.alias("y")).persist()
     n = points.count()
     w = np.zeros(d)
     made = 0
@@ -88,12 +89,13 @@ def _sparse_gd(points: DataFrame, d: int, iterations: int, step: float, reg: flo
         eta = step / math.sqrt(t)
         dot = dot_sparse(F.col("indices"), F.col("vals"), w.tolist())
         if loss == "hinge":
-            s = F.col("label") * 2.0 - 1.0
-            active = points.filter(s * dot < 1.0).select("indices", "vals", (-s).alias("coef"))
+            # y is the sign s = 2 label - 1; points inside the margin add -s x.
+            active = points.where(F.col("y") * dot < 1.0).select(
+                (-F.col("y")).alias("coef"), F.explode(F.arrays_zip("indices", "vals")).alias("e"))
         else:
-            active = points.select("indices", "vals", (dot - F.col("label")).alias("coef"))
-        grad_rows = (active.select("coef", F.explode(F.arrays_zip("indices", "vals")).alias("e"))
-                     .groupBy(F.col("e.indices").alias("i"))
+            active = points.select((dot - F.col("y")).alias("coef"),
+                                   F.explode(F.arrays_zip("indices", "vals")).alias("e"))
+        grad_rows = (active.groupBy(F.col("e.indices").alias("i"))
                      .agg(F.sum(F.col("coef") * F.col("e.vals")).alias("g")).collect())
         grad = np.zeros(d)
         for r in grad_rows:
@@ -132,7 +134,7 @@ def read_weights(table: DataFrame) -> np.ndarray:
 
 
 def dense_margin(features: Column, weights: np.ndarray) -> Column:
-    w = F.lit([float(x) for x in weights])
+    w = weights_literal(list(weights))
     return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0),
                        lambda acc, v: acc + v)
 
