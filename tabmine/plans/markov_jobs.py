@@ -9,6 +9,8 @@ tables; the test suite runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tabmine.session import run_dir
 from tabmine.sources import tables
 from tabmine.sources.lines import transaction_lines
 
+log = logging.getLogger(__name__)
+
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
     current = markov.current_purchases(tables.purchases(spark, folder))
@@ -105,6 +109,9 @@ def count_files_to_matrix(spark: SparkSession, folder: str) -> DataFrame:
     matrix = markov.transition_matrix(spark, counts).persist()
     matrix.select("from_state", "to_state", "probability").write.parquet(f"{out}/matrix")
     markov.matrix_wide(matrix).orderBy("row_no").write.parquet(f"{out}/printed")
+    printed = spark.read.parquet(f"{out}/printed").orderBy("row_no").collect()
+    log.info("transition matrix:\n%s", "\n".join(
+        " ".join([r["from_state"]] + [r[s] for s in markov.STATES]) for r in printed))
     matrix.unpersist()
     return spark.read.parquet(f"{out}/matrix")
 
