@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, root: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     path, fs = _fs(spark, root)
     if not fs.exists(path):
