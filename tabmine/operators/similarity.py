@@ -68,7 +68,8 @@ def cooccurrence_pair_counts(rated: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cooccurrence_similarity(rated: DataFrame) -> DataFrame:
     """Ordered (item_i, item_j, similarity = n(i,j) / sqrt(n(i) n(j)))."""
     stats, _ = cooccurrence_pair_counts(rated)
-    return both_directions(stats.select("item_a", "item_b", cooccurrence(stats).alias("similarity")))
+    sym = stats.select("item_a", "item_b", cooccurrence(stats).alias("similarity"))
+    return both_directions(sym)
 
 
 def _div(num: Column, den: Column) -> Column:

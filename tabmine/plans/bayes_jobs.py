@@ -185,7 +185,8 @@ chk AS (SELECT vec_id, label, counts,
        WHEN len(counts) <> 24 THEN 'wrong_width'
        WHEN NOT list_bool_and(list_transform(counts, lambda x: x IS NOT NULL AND isfinite(x)))
          THEN 'not_finite'
-       WHEN NOT list_bool_and(list_transform(counts, lambda x: x >= 0)) THEN 'negative' END AS reason
+       WHEN NOT list_bool_and(list_transform(counts, lambda x: x >= 0))
+         THEN 'negative' END AS reason
   FROM d),
 valid AS (SELECT vec_id, label, counts FROM chk WHERE reason IS NULL)
 """

@@ -57,8 +57,8 @@ def test_classify(spark, table):
 
 
 def _vectors(spark, rows):
-    return spark.createDataFrame([(i, lab, [float(x) for x in v]) for i, (lab, v) in
-                                  enumerate(rows)], "vec_id bigint, label int, counts array<double>")
+    data = [(i, lab, [float(x) for x in v]) for i, (lab, v) in enumerate(rows)]
+    return spark.createDataFrame(data, "vec_id bigint, label int, counts array<double>")
 
 
 def test_multinomial_and_bernoulli(spark):

@@ -77,7 +77,8 @@ def test_margin_zero_predicts_zero(spark):
 
 
 def test_metrics(spark):
-    df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (5.0, 3.0)], "prediction double, label double")
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (5.0, 3.0)],
+                               "prediction double, label double")
     err = regression_error(df).first()
     assert err.mse == pytest.approx(4 / 3) and err.rmse == pytest.approx(1.154701, abs=1e-6)
     assert classification_summary(df).first().accuracy == pytest.approx(2 / 3)
