@@ -24,6 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WEATHER_ATTRIBUTES = ["outlook", "temperature", "humidity", "wind"]
+# Model tables (classes, or attribute values x classes) up to this many rows
+# are broadcast to the records; larger ones are joined with a shuffle.
+MAX_BROADCAST_MODEL_ROWS = 2_000_000
+
+
+def _sized_broadcast(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_MODEL_ROWS else df
 
 
 # Categorical records -------------------------------------------------------
@@ -51,7 +58,7 @@ def probability_table(counts: DataFrame) -> DataFrame:
     """kind ('prior' or 'conditional'), attribute, value, label, probability.
 
     The class totals are one row per class and are broadcast to the value
-    counts.
+    counts after their size is checked.
     """
     from pyspark.sql import Window
     classes = counts.filter(F.col("kind") == "class").select("label", F.col("n").alias("n_c"))
@@ -59,7 +66,7 @@ def probability_table(counts: DataFrame) -> DataFrame:
         F.lit("prior").alias("kind"), F.lit(None).cast("string").alias("attribute"),
         F.lit(None).cast("string").alias("value"), "label",
         (F.col("n_c") / F.sum("n_c").over(Window.partitionBy())).alias("probability"))
-    conds = (counts.filter(F.col("kind") == "value").join(F.broadcast(classes), "label")
+    conds = (counts.filter(F.col("kind") == "value").join(_sized_broadcast(classes), "label")
              .select(F.lit("conditional").alias("kind"), "attribute", "value", "label",
                      (F.col("n") / F.col("n_c")).alias("probability")))
     return priors.unionByName(conds)
@@ -84,7 +91,7 @@ def categorical_classify(records: DataFrame, table: DataFrame, id_col: str,
                               lambda v: v.isNotNull()))
     recs = records.select(id_col, present.alias("n_values"))
     values = _unpivot(records.select(id_col, *attributes), id_col, attributes, [])
-    matched = (values.join(F.broadcast(conds), ["attribute", "value"])
+    matched = (values.join(_sized_broadcast(conds), ["attribute", "value"])
                .groupBy(id_col, "label")
                .agg(F.count(F.lit(1)).alias("k"), F.product("p").alias("prod"))
                .groupBy(id_col)
