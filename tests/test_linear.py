@@ -98,3 +98,30 @@ def test_svm_auc_matches_rank_statistic(spark, sf001):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert row.n_test == len(rows) and row.n_positive == len(pos)
     assert row.auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
+
+
+def test_predictions_are_weights_dot_features(spark, sf001):
+    from tabmine.plans import linear_jobs
+    fitted = linear_jobs.linreg_gd_weights(spark, sf001).collect()
+    weights = {r.feature_idx: r.weight for r in fitted}
+    rows = {(r.path, r.line_no): r for r in linear_jobs._vector_rows(spark, sf001).collect()}
+    preds = linear_jobs.linreg_predict(spark, sf001).collect()
+    assert len(preds) == len(rows) > 0
+    for p in preds:
+        x = rows[(p.path, p.line_no)].features
+        assert p.prediction == pytest.approx(sum(weights[j] * v for j, v in enumerate(x)),
+                                             rel=1e-9, abs=1e-9)
+
+
+def test_car_prices_use_the_saved_weights(spark, sf001):
+    from tabmine.operators import features as fx
+    from tabmine.plans import linear_jobs
+    w = {r.feature: r.weight for r in linear_jobs.car_price_model_build(spark, sf001).collect()}
+    cars = fx.clean_cars(spark.read.parquet(f"{sf001}/car_listings.parquet"))
+    todo = {r.listing_id: r for r in cars.filter("price IS NULL").collect()}
+    priced = linear_jobs.car_price_score(spark, sf001).collect()
+    assert len(priced) == len(todo) > 0
+    for p in priced:
+        car = todo[p.listing_id]
+        expected = sum(w[name] * float(car[name]) for name in fx.CAR_FEATURES)
+        assert p.prediction == pytest.approx(expected, rel=1e-9, abs=1e-6)
