@@ -110,3 +110,24 @@ def test_coefficient_table_predicts_like_the_model(spark, sf001):
     a = {r.point_id: r.prediction for r in scored.select("point_id", "prediction").collect()}
     b = {r.point_id: r.prediction for r in mine.select("point_id", "prediction").collect()}
     assert a == b
+
+
+def test_als_top_n_are_the_best_unrated_items(spark, sf0001):
+    import numpy as np
+    from tabmine.operators import als
+    recs = ml_jobs.als_recommend_top_n(spark, sf0001).collect()
+    # Rebuild every score from the factors of a refit with the same seed
+    # (ALS with a fixed seed is deterministic on the same input).
+    indexed, model, users, items = ml_jobs._als_fit(spark, sf0001,
+                                                    run_dir(spark, "als-top-test"))
+    uf, vf = als.factor_tables(model, users, items)
+    u = {r.user_id: np.array(r.uf) for r in uf.collect()}
+    v = {r.item_id: np.array(r.vf) for r in vf.collect()}
+    rated = {(r.user_id, r.item_id) for r in indexed.select("user_id", "item_id").collect()}
+    by_user = {}
+    for r in recs:
+        by_user.setdefault(r.user_id, []).append((r.rank, r.prediction))
+    for user, got in list(by_user.items())[:25]:
+        scores = sorted((float(u[user] @ v[i]) for i in v if (user, i) not in rated),
+                        reverse=True)[:10]
+        assert [p for _, p in sorted(got)] == pytest.approx(scores, rel=1e-4, abs=1e-4)
