@@ -97,3 +97,42 @@ def test_labels_keep_their_values(spark):
     model = bayes.model_arrays(bayes.fit_vector_model(bayes.class_feature_sums(df, 3), 3))
     preds = {r.vec_id: r.prediction for r in bayes.vector_predict(df, model).collect()}
     assert preds == {0: 19, 1: 11, 2: 19}
+
+
+@pytest.mark.parametrize("kind", ["multinomial", "bernoulli"])
+def test_train_evaluate_matches_plain_computation(spark, sf001, kind):
+    import hashlib
+
+    import numpy as np
+    import pandas as pd
+    from tabmine.plans import bayes_jobs
+
+    job = (bayes_jobs.count_bayes_train_evaluate if kind == "multinomial"
+           else bayes_jobs.bernoulli_bayes_train_evaluate)
+    got = job(spark, sf001).first()
+
+    df = pd.read_parquet(f"{sf001}/count_vectors.parquet").drop_duplicates("vec_id")
+    ok = df["label"].notna() & df["counts"].map(
+        lambda c: len(c) == 24 and all(np.isfinite(c)) and all(x >= 0 for x in c))
+    df = df[ok]
+    u = df["vec_id"].map(lambda i: int(hashlib.md5(f"11:{i}".encode()).hexdigest()[:8], 16)
+                         / 2 ** 32)
+    x = np.stack(df["counts"].to_numpy())
+    if kind == "bernoulli":
+        x = (x > 0).astype(float)
+    y = df["label"].to_numpy()
+    train, test = (u < 0.6).to_numpy(), (u >= 0.6).to_numpy()
+    labels = sorted(set(y[train]))
+    scores = []
+    for c in labels:
+        xc = x[train][y[train] == c]
+        prior = np.log(len(xc) + 1) - np.log(train.sum() + len(labels))
+        if kind == "multinomial":
+            theta = np.log(xc.sum(0) + 1) - np.log(xc.sum() + 24)
+            scores.append(prior + x[test] @ theta)
+        else:
+            theta = np.log(xc.sum(0) + 1) - np.log(len(xc) + 2)
+            scores.append(prior + x[test] @ theta + (1 - x[test]) @ np.log1p(-np.exp(theta)))
+    pred = np.array(labels)[np.argmax(np.stack(scores), axis=0)]
+    assert (got.n_train, got.n_test) == (int(train.sum()), int(test.sum()))
+    assert got.n_correct == int((pred == y[test]).sum())
