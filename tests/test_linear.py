@@ -125,3 +125,36 @@ def test_car_prices_use_the_saved_weights(spark, sf001):
         car = todo[p.listing_id]
         expected = sum(w[name] * float(car[name]) for name in fx.CAR_FEATURES)
         assert p.prediction == pytest.approx(expected, rel=1e-9, abs=1e-6)
+
+
+def test_svm_train_evaluate_matches_plain_computation(spark, sf001):
+    import hashlib
+
+    import pandas as pd
+    from tabmine.plans import linear_jobs
+    got = linear_jobs.svm_train_evaluate(spark, sf001).first()
+    df = pd.read_parquet(f"{sf001}/sparse_points.parquet")
+    df = df[(df["task"] == "binary") & df["label"].isin([0.0, 1.0])]
+    df = df[df["indices"].map(lambda ix: all(1 <= i <= 200 for i in ix)
+                              and list(ix) == sorted(set(ix)))]
+    x = np.zeros((len(df), 200))
+    for row, (ix, vs) in enumerate(zip(df["indices"], df["vals"])):
+        x[row, np.array(ix, dtype=int) - 1] = vs
+    y = df["label"].to_numpy()
+    u = df["point_id"].map(lambda i: int(hashlib.md5(f"11:{i}".encode()).hexdigest()[:8], 16)
+                           / 2 ** 32).to_numpy()
+    train, test = u < 0.6, u >= 0.6
+    w = np.zeros(200)
+    s = 2 * y[train] - 1
+    for t in range(1, 101):
+        eta = 1 / math.sqrt(t)
+        active = s * (x[train] @ w) < 1
+        g = (-(s[active])[:, None] * x[train][active]).sum(0) / train.sum()
+        new = w * (1 - 0.01 * eta) - eta * g
+        stop = t > 1 and np.linalg.norm(new - w) < 0.001 * max(np.linalg.norm(new), 1)
+        w = new
+        if stop:
+            break
+    pred = (x[test] @ w > 0).astype(float)
+    assert (got.n_train, got.n_test) == (int(train.sum()), int(test.sum()))
+    assert got.n_correct == int((pred == y[test]).sum())
