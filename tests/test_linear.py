@@ -158,3 +158,25 @@ def test_svm_train_evaluate_matches_plain_computation(spark, sf001):
     pred = (x[test] @ w > 0).astype(float)
     assert (got.n_train, got.n_test) == (int(train.sum()), int(test.sum()))
     assert got.n_correct == int((pred == y[test]).sum())
+
+
+def test_car_model_matches_plain_gradient_descent(spark, sf001):
+    from tabmine.operators import features as fx
+    from tabmine.plans import linear_jobs
+    built = linear_jobs.car_price_model_build(spark, sf001).collect()
+    got = {r.feature_idx: r.weight for r in built}
+    rows = fx.clean_cars(spark.read.parquet(f"{sf001}/car_listings.parquet"),
+                         need_price=True).select("features", "price").collect()
+    x = np.array([r.features for r in rows])
+    y = np.array([r.price for r in rows])
+    w = np.zeros(x.shape[1])
+    for t in range(1, 41):
+        new = w - 9e-10 / math.sqrt(t) * ((x @ w - y) @ x) / len(y)
+        stop = t > 1 and np.linalg.norm(new - w) < 0.001 * max(np.linalg.norm(new), 1)
+        w = new
+        if stop:
+            break
+    assert [got[i] for i in range(len(w))] == pytest.approx(list(w), rel=1e-9, abs=1e-15)
+    err = linear_jobs.car_price_evaluate(spark, sf001).first()
+    assert err.n_rows == len(y)
+    assert err.mse == pytest.approx(float(np.mean((x @ w - y) ** 2)), rel=1e-9)
