@@ -108,3 +108,30 @@ def test_current_table_merge_is_idempotent(spark, odd):
     again = markov_jobs.purchases_current(spark, odd, existing=path)
     assert first.count() == again.count() == first.select("txn_id").distinct().count()
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def _four_digits(p: float) -> str:
+    """Four significant digits, rounding half up on the shortest decimal form."""
+    from decimal import ROUND_HALF_UP, Decimal
+    d = Decimal(repr(p))
+    if d == 0:
+        return "0.000"
+    exp = d.adjusted()
+    q = d.scaleb(-exp).quantize(Decimal("1.000"), rounding=ROUND_HALF_UP)
+    if q >= 10:
+        q, exp = q / 10, exp + 1
+        q = q.quantize(Decimal("1.000"), rounding=ROUND_HALF_UP)
+    if exp < -4:
+        return f"{q}e-{-exp:02d}"
+    return f"{(q.scaleb(exp)):.{max(3 - exp, 0)}f}"
+
+
+def test_wide_matrix_text_at_sf001(spark, sf001):
+    from tabmine.plans import markov_jobs
+    cells = {(r.from_state, r.to_state): r.probability
+             for r in markov_jobs.markov_matrix(spark, sf001).collect()}
+    wide = markov_jobs.markov_matrix_wide(spark, sf001).orderBy("row_no").collect()
+    assert [r.from_state for r in wide] == markov.STATES
+    for r in wide:
+        for s in markov.STATES:
+            assert r[s] == _four_digits(cells[(r.from_state, s)]), (r.from_state, s)
