@@ -57,7 +57,8 @@ def _expected(rows):
     return seq, counts
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, database=None,
+          suppress_health_check=list(HealthCheck))
 @given(st.lists(row, min_size=0, max_size=40))
 def test_chain_matches_plain_definition(spark, rows):
     data = [(f"T{t:03d}", c, None if d is None else DAY0 + dt.timedelta(days=d), a,
