@@ -24,8 +24,17 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_ratings(tables.ratings(spark, folder))
 
 
-def _stats(spark: SparkSession, folder: str) -> DataFrame:
-    return similarity.corated_pair_stats(_clean(spark, folder).persist())
+def _stored_clean(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The clean matrix written to the job's folder and read back: the pair
+    statistics read it several times (hot-key counts, item totals, pairs),
+    and a stored copy is computed once and survives lost executors."""
+    out = run_dir(spark, job)
+    _clean(spark, folder).write.parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def _stats(spark: SparkSession, folder: str, job: str = "pair_stats") -> DataFrame:
+    return similarity.corated_pair_stats(_stored_clean(spark, folder, job))
 
 
 def rating_matrix_clean(spark: SparkSession, folder: str) -> DataFrame:
