@@ -63,7 +63,7 @@ def item_rater_counts(spark: SparkSession, folder: str) -> DataFrame:
     popular item costs no more than any other) and joined back; the count
     table has one row per item and is broadcast when its size allows.
     """
-    clean = _clean(spark, folder).persist()
+    clean = _stored_clean(spark, folder, "item_rater_counts")
     raters = clean.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
     raters = similarity.maybe_broadcast(raters, similarity.MAX_BROADCAST_ITEMS)
     return clean.join(raters, "item_id").select("user_id", "item_id", "rating", "raters")
