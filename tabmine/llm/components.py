@@ -40,6 +40,15 @@ def components(edges: DataFrame) -> DataFrame:
         current.select(F.col("b"), F.col("b")).distinct())
 
 
+def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` (node, first_id) with component_id, the smallest first_id reachable over ``links``."""
+    classes = components(links).withColumnRenamed("node", "_node")
+    nodes = nodes.join(classes, nodes["node"] == classes["_node"], "left").select(
+        "node", "first_id", F.coalesce("component", "node").alias("class"))
+    smallest = nodes.groupBy("class").agg(F.min("first_id").alias("component_id"))
+    return nodes.join(smallest, "class").select("node", "component_id")
+
+
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fewer links that connect the same values: each value with the smallest of its class."""
     nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tabmine.llm.components import components, spanning_links
+from tabmine.llm.components import smallest_reachable, spanning_links
 from tabmine.llm.tables import in_tiles, picked_rows, stored, text_key
 from tabmine.sources.tables import read_table
 
@@ -156,11 +156,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     rows = stored(docs.select("doc_id", text_key().alias("text_hash"),
                               fingerprints("text", F.lit(words)).alias("print")), "fingerprints")
     distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    classes = components(fingerprint_links(distinct.select("print"), max_bits))
-    of_print = distinct.join(classes, distinct["print"] == classes["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("class"))
-    smallest = of_print.groupBy("class").agg(F.min("first_id").alias("component_id"))
-    of_print = stored(of_print.join(smallest, "class").select("print", "component_id"), "fingerprint-classes")
+    of_print = stored(smallest_reachable(
+        distinct.withColumnRenamed("print", "node"), fingerprint_links(distinct.select("print"), max_bits)),
+        "fingerprint-classes").withColumnRenamed("node", "print")
     return rows.join(of_print, "print").select("doc_id", "print", "component_id", "text_hash")
 
 

@@ -24,19 +24,20 @@ def in_tiles(df: DataFrame, key: str, member: str, tile: int) -> DataFrame:
     A group of up to ``tile`` rows is one tile. A larger one is dealt by the hash of
     ``member`` into blocks, and each row goes to every pair of blocks that holds its
     own, so each pair of rows meets at least once and no task gets a whole large group.
-    Adds ``tile_a`` and ``tile_b``; a tile is all rows with equal (key, tile_a, tile_b).
+    Adds the row's own ``block`` and ``tile_a`` <= ``tile_b``; a tile is all rows with equal
+    (key, tile_a, tile_b).
     """
     large = (df.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > tile)
              .select(F.col(key).alias("_key"), F.ceil(F.col("_rows") * 2 / tile).cast("int").alias("_blocks")))
     large = stored(large, "large-groups")
     if large.isEmpty():
-        return df.withColumns({"tile_a": F.lit(0), "tile_b": F.lit(0)})
+        return df.withColumns({"block": F.lit(0), "tile_a": F.lit(0), "tile_b": F.lit(0)})
     own = F.pmod(F.xxhash64(F.col(member), F.lit(7)), F.col("_blocks")).cast("int")
     return (df.join(large, df[key] == large["_key"], "left")
-            .withColumn("_own", F.when(F.col("_blocks").isNull(), 0).otherwise(own))
+            .withColumn("block", F.when(F.col("_blocks").isNull(), 0).otherwise(own))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)))
-            .withColumns({"tile_a": F.least("_own", "_other"), "tile_b": F.greatest("_own", "_other")})
-            .drop("_key", "_blocks", "_own", "_other"))
+            .withColumns({"tile_a": F.least("block", "_other"), "tile_b": F.greatest("block", "_other")})
+            .drop("_key", "_blocks", "_other"))
 
 
 def text_key() -> Column:
