@@ -1,9 +1,12 @@
 """Scores texts with a hierarchical Pitman-Yor language model learned from the whole corpus.
 
-A text is its words in lower case (A-Z) and one end token. Words are served in one restaurant
-whose dishes come from a spelling model: restaurants for the letter after three, two, one and
-no letters, each sharing the parent with the next shorter context, down to a uniform choice.
-A frequent word is likely because it was seen, a rare or new one because of how it is spelled.
+A text is its words in lower case (A-Z) and one end token. Its context is the commonest of
+its short words, which tells languages and kinds of text apart. Every context has a restaurant
+of words; all of them share one parent restaurant, whose dishes come from a spelling model:
+restaurants for the letter after three, two, one and no letters, each sharing the parent with
+the next shorter context, down to a uniform choice. A word is likely because its context or the
+corpus holds it, a rare or new one because of how it is spelled. The text also pays for its
+context, so the score is the text's part in a mixture over all contexts.
 
 How customers sit at tables follows from Gibbs sampling: every dish gets its number of tables
 drawn given its parent's current probabilities, tables are the parent's customers, and the
@@ -13,11 +16,11 @@ of new tables of a block is rounded at random.
 
 Letters are the 63 commonest bytes and one class for all others, so the spelling model has at
 most 2^24 cells however large the corpus is, and can be sent to every task. Word counts have no
-such bound: they stay a table. The ``COMMON_WORDS`` most frequent words are looked up in the task
+such bound: they stay a table. The ``COMMON_WORDS`` most frequent ones are looked up in the task
 that reads the text, all others are joined.
 
 Null texts are empty: only their end token counts. Words are told apart by 64-bit hash and
-length when texts are joined with word scores. Without training documents every word
+context when texts are joined with word scores. Without training documents every word
 has its spelling probability under a uniform model. An empty table gives an empty result.
 """
 
@@ -25,6 +28,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -38,6 +42,8 @@ from tabmine.sources.tables import read_table
 END = "\n"
 LETTERS, ORDER = 64, 4
 COMMON_WORDS = 65_536
+#: Contexts, and the length in bytes up to which a word can name one.
+ROOMS, SHORT = 256, 4
 STRENGTH = 1.0
 DRAWS = 3
 SWEEPS = 6
@@ -48,22 +54,35 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def room_of(counts: Counter) -> int:
+    """The context of a text with these words."""
+    short = [(n, w) for w, n in counts.items() if len(w) <= SHORT]
+    return crc32(max(short)[1]) % ROOMS if short else 0
+
+
+def word_key(word: bytes, room: int) -> int:
+    return xxhash.xxh64_intdigest(word, room)
+
+
 def _counted(batches):
-    """(word, n): how often training texts hold each word; 0 for words of other texts only."""
-    counts, others = Counter(), set()
+    """(room, word, n): how often training texts hold each word; 0 for words of other texts only."""
+    counts, size = {}, 0
 
     def table():
-        rows = [*counts.items(), *((w, 0) for w in others if w not in counts)]
-        return pd.DataFrame(rows, columns=["word", "n"])
+        return pd.concat([pd.DataFrame({"room": r, "word": list(c), "n": list(c.values())}) for r, c in counts.items()]
+                         or [pd.DataFrame({"room": [], "word": [], "n": []})])
 
     for frame in batches:
         for text, trains in zip(frame.text, frame.trains):
-            (counts if trains else others).update(words_of(text))
-            if trains:
-                counts[END.encode()] += 1
-            if len(counts) + len(others) > FLUSH_WORDS:
+            words = Counter(words_of(text))
+            own = counts.setdefault(room_of(words), Counter())
+            words[END.encode()] = 1
+            size -= len(own)
+            own.update(words if trains else dict.fromkeys(words, 0))
+            size += len(own)
+            if size > FLUSH_WORDS:
                 yield table()
-                counts, others = Counter(), set()
+                counts, size = {}, 0
     yield table()
 
 
@@ -75,8 +94,8 @@ def discount(ones: float, twos: float) -> float:
 def tables(customers: np.ndarray, chance: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """A draw of the number of tables of each dish.
 
-    ``chance`` is (strength + discount * tables of the restaurant) * P(dish | parent); the
-    restaurant's discount is in ``keys.dtype``-independent form as the second column of it.
+    ``chance`` holds, per dish, (strength + discount * tables of the restaurant) *
+    P(dish | parent) and the discount; ``keys`` seed the draws.
     """
     weight, less = chance[:, 0], chance[:, 1]
     seated, number = np.minimum(customers, 1).astype(float), np.minimum(customers, 1).astype(float)
@@ -172,11 +191,50 @@ def _gathered(words: DataFrame, spelling, weight: str) -> tuple[np.ndarray, np.n
     return found.cell.to_numpy(np.int64), np.round(found.n.to_numpy(float))
 
 
-def word_scores(docs: DataFrame, trains: Column) -> tuple[DataFrame, int, int]:
-    """Every word of the corpus with n, base and score (log10 probabilities); tokens and types in training."""
-    spark = docs.sparkSession
-    words = stored(docs.select("text", trains.alias("trains")).mapInPandas(_counted, "word binary, n long")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+def word_scores(docs: DataFrame, trains: Column) -> tuple[DataFrame, int, np.ndarray]:
+    """Every word by context (room, word, n, known, base, score), training tokens, log10 P(context)."""
+    dishes = stored(docs.select("text", trains.alias("trains")).mapInPandas(_counted, "room int, word binary, n long")
+                    .groupBy("room", "word").agg(F.sum("n").alias("n")), "dishes")
+    words = stored(dishes.groupBy("word").agg(F.sum("n").alias("all")), "word-counts")
+    size = words.agg(F.sum("all"), F.sum((F.col("all") > 0).cast("long"))).first()
+    n_tokens, n_types = size[0] or 0, size[1] or 0
+    guests, kinds, ends = np.zeros(ROOMS), np.zeros(ROOMS), np.zeros(ROOMS)
+    ones = twos = 0
+    of_end = F.sum(F.when(F.col("word") == F.lit(END.encode()), F.col("n")).otherwise(0))
+    for r in dishes.groupBy("room").agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long")), of_end, F.sum(
+            (F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))).collect():  # a row per context
+        guests[r[0]], kinds[r[0]], ends[r[0]] = r[1:4]
+        ones, twos = ones + r[4], twos + r[5]
+    less = discount(ones, twos)
+
+    def seated_rooms(batches):
+        for frame in batches:
+            room = frame.room.to_numpy()
+            chance = (STRENGTH + less * kinds[room]) * frame["all"].to_numpy() / max(n_tokens, 1)
+            weights = np.column_stack([chance, np.full(len(frame), less)])
+            keys = np.fromiter(map(word_key, frame.word, room.tolist()), np.uint64, len(frame))
+            drawn = [tables(frame.n.to_numpy(float), weights, keys + np.uint64(d)) for d in range(DRAWS)]
+            yield frame.assign(mean=np.mean(drawn, axis=0), last=drawn[-1])
+
+    dishes = stored(dishes.join(words, "word").select("room", "word", "n", "all").mapInPandas(
+        seated_rooms, "room int, word binary, n long, all long, mean double, last double"), "dish-tables")
+    used = np.zeros(ROOMS)
+    for r in dishes.groupBy("room").agg(F.sum("mean")).collect():
+        used[r[0]] = r[1]
+    parent = shared_words(dishes.groupBy("word").agg(F.sum("last").cast("long").alias("n")))
+    at = F.col("room") + 1
+    served, taken = F.lit(STRENGTH) + F.element_at(F.lit(guests.tolist()), at), F.element_at(F.lit(used.tolist()), at)
+    p = (F.greatest(F.col("n") - less * F.col("mean"), F.lit(0.0)) + (STRENGTH + less * taken) * F.col("p")) / served
+    scores = stored(dishes.join(parent, "word").select(
+        "room", "word", "n", (F.col("all") > 0).cast("int").alias("known"), F.log10(p).alias("score"),
+        F.log10((F.col("all") + 1) / F.lit(float(n_tokens + n_types + 1))).alias("base")), "word-scores")
+    return scores, n_tokens, np.log10((ends + 1) / (ends.sum() + ROOMS))
+
+
+def shared_words(words: DataFrame) -> DataFrame:
+    """(word, p): probabilities in the restaurant that all contexts share; ``n`` are its customers."""
+    spark = words.sparkSession
+    words = stored(words, "shared-words")
     size = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long")), F.sum((F.col("n") == 1).cast("long")),
                      F.sum((F.col("n") == 2).cast("long"))).first()
     n_tokens, n_types, less = size[0] or 0, size[1] or 0, discount(size[2] or 0, size[3] or 0)
@@ -218,37 +276,37 @@ def word_scores(docs: DataFrame, trains: Column) -> tuple[DataFrame, int, int]:
             spelled = 10 ** final.value.log10_p(frame.word.tolist())
             sitting = frame[places].mean(axis=1) if places else 0.0
             p = (np.maximum(frame.n - less * sitting, 0) + (STRENGTH + less * used) * spelled) / (STRENGTH + n_tokens)
-            yield pd.DataFrame({"word": frame.word, "n": frame.n, "score": np.log10(np.maximum(p, 1e-300)),
-                                "base": np.log10((frame.n + 1) / (n_tokens + n_types + 1))})
+            yield pd.DataFrame({"word": frame.word, "p": np.maximum(p, 1e-300)})
 
-    scores = stored(words.mapInPandas(scored, "word binary, n long, score double, base double"), "word-scores")
-    return scores, n_tokens, n_types
+    return stored(words.mapInPandas(scored, "word binary, p double"), "word-probabilities")
 
 
 def scored_texts(docs: DataFrame, trains: Column) -> DataFrame:
     """doc_id, trains, n_tokens, n_known, train_tokens, base_score and score of every row of ``docs``."""
-    scores, n_tokens, _ = word_scores(docs, trains)
-    common = scores.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    scores, n_tokens, log_room = word_scores(docs, trains)
+    common = scores.orderBy(F.desc("n"), "word", "room").limit(COMMON_WORDS).toPandas()
     common = docs.sparkSession.sparkContext.broadcast(
-        {w: (int(n > 0), b, s) for w, n, b, s in zip(common.word, common.n, common.base, common.score)})
+        {word_key(w, r): values for w, r, *values in zip(common.word, common.room, common.known, common.base, common.score)})
 
     def looked_up(batches):
-        known, digest = common.value, xxhash.xxh64_intdigest
+        known = common.value
         for frame in batches:
             out = []
             for text in frame.text:
-                words = words_of(text)
-                words.append(END.encode())
-                n_known, base, score, keys, times = 0, 0.0, 0.0, [], []
-                for word, n in Counter(words).items():
-                    if (own := known.get(word)) is not None:
+                words = Counter(words_of(text))
+                room = room_of(words)
+                words[END.encode()] = 1
+                n_known, base, score, keys, times = 0, 0.0, float(log_room[room]), [], []
+                for word, n in words.items():
+                    key = word_key(word, room)
+                    if (own := known.get(key)) is not None:
                         n_known += own[0] * n
                         base += own[1] * n
                         score += own[2] * n
                     else:
-                        keys.append(digest(word, len(word)))
+                        keys.append(key)
                         times.append(n)
-                out.append((len(words), n_known, base, score, np.array(keys, np.uint64).view(np.int64), np.array(times, np.int32)))
+                out.append((words.total(), n_known, base, score, np.array(keys, np.uint64).view(np.int64), np.array(times, np.int32)))
             yield pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "keys", "times"]).assign(
                 doc_id=frame.doc_id.astype("Int64"), trains=frame.trains)
 
@@ -258,15 +316,15 @@ def scored_texts(docs: DataFrame, trains: Column) -> DataFrame:
 
     def keyed(batches):
         for frame in batches:
-            frame["key"] = np.fromiter((xxhash.xxh64_intdigest(w, len(w)) for w in frame.word), np.uint64, len(frame)).view(np.int64)
-            yield frame[["key", "n", "base", "score"]]
+            frame["key"] = np.fromiter(map(word_key, frame.word, frame.room), np.uint64, len(frame)).view(np.int64)
+            yield frame[["key", "known", "base", "score"]]
 
-    rare = stored(scores.mapInPandas(keyed, "key long, n long, base double, score double"), "word-keys").select(
-        "key", F.col("n").alias("_n"), F.col("base").alias("_base"), F.col("score").alias("_score"))
+    rare = stored(scores.mapInPandas(keyed, "key long, known int, base double, score double"), "word-keys").select(
+        "key", F.col("known").alias("_n"), F.col("base").alias("_base"), F.col("score").alias("_score"))
     pairs = rows.select("row", F.explode(F.arrays_zip("keys", "times")).alias("w")).select(
         "row", F.col("w.keys").alias("key"), F.col("w.times").alias("times"))
     rest = pairs.join(rare, "key").groupBy("row").agg(
-        F.sum(F.col("times") * (F.col("_n") > 0).cast("int")).alias("_known"),
+        F.sum(F.col("times") * F.col("_n")).alias("_known"),
         F.sum(F.col("times") * F.col("_base")).alias("_base"), F.sum(F.col("times") * F.col("_score")).alias("_score"))
     zero = F.lit(0)
     return rows.drop("keys", "times").join(rest, "row", "left").select(
