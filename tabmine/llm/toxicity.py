@@ -185,11 +185,11 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, max_labelled: int =
         return ToxicityModel()
     counts = rows.select("text", "toxic").repartition(spark.sparkContext.defaultParallelism).mapInPandas(
         _spelling_counts, "spelling string, toxic long, clean long")
-    # Toxic documents are counted by text part of the sample, so the table is bounded by the sample.
+    # A spelling needs several toxic documents of the sample, so the sample bounds their number.
     odds = F.log((F.sum("toxic") + 0.5) / (n[1] + 1)) - F.log((F.sum("clean") + 0.5) / (n[0] + 1))
     kept = counts.groupBy("spelling").agg(F.sum("toxic").alias("n"), odds.alias("odds")).filter(
         (F.col("n") >= LEAST_DOCUMENTS) & (F.col("odds") >= LEVELS[0]))
-    model = ToxicityModel({r.spelling: r.odds for r in kept.select("spelling", "odds").toLocalIterator()})
+    model = ToxicityModel({r.spelling: r.odds for r in kept.select("spelling", "odds").collect()})
 
     def sequences(batches):
         levels = Levels(model.odds)
