@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmine.functions.columns import unit_hash
+from tabmine.session import run_dir
 from tabmine.sources.lines import fuel_indicators
 
 CAR_NUMERIC = ["age", "km", "hp", "met_color", "automatic", "cc", "doors", "weight"]
@@ -123,6 +124,11 @@ def ordered_running_counts(counts: DataFrame, key: str, order: str, weight: str,
     parts = max(1, -(-n_rows // (rows_per_task or VALUES_PER_TASK)))
     ranged = counts.repartitionByRange(parts, key, order).withColumn(
         "_pid", F.spark_partition_id())
+    # Ranges come from a sample, so they are made once and stored: a second
+    # evaluation could cut elsewhere.
+    path = run_dir(counts.sparkSession, "value-ranges")
+    ranged.write.parquet(path)
+    ranged = counts.sparkSession.read.parquet(path)
     local_w = Window.partitionBy("_pid", key).orderBy(order)
     local = (ranged.withColumn("_local_cum", F.sum(weight).over(
         local_w.rowsBetween(Window.unboundedPreceding, 0)))

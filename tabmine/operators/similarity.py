@@ -82,7 +82,9 @@ def pearson(s: DataFrame) -> Column:
     vx = n * F.col("sum_xx") - F.col("sum_x") * F.col("sum_x")
     vy = n * F.col("sum_yy") - F.col("sum_y") * F.col("sum_y")
     den = F.sqrt(F.greatest(vx, F.lit(0.0))) * F.sqrt(F.greatest(vy, F.lit(0.0)))
-    return _div(num, den)
+    r = _div(num, den)
+    # Rounding can push the quotient just past the bounds of a correlation.
+    return F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
 def cosine_corated(s: DataFrame) -> Column:
@@ -122,8 +124,11 @@ def both_directions(pairs: DataFrame, value: str = "similarity") -> DataFrame:
                      F.col(value).alias(value)))).alias("p")).select("p.*")
 
 
-def item_similarity(stats: DataFrame, measure: str) -> DataFrame:
-    """Ordered (item_i, item_j, similarity) for one measure; NULLs left out.
+def item_similarity(stats: DataFrame, measure: str, keep_null: bool = False) -> DataFrame:
+    """Ordered (item_i, item_j, similarity) for one measure.
+
+    Pairs without a similarity (an item whose ratings are all 0) are left out,
+    as scoring has no use for them, unless ``keep_null`` is set.
 
     Unknown measure names fall back to co-occurrence similarity.
     """
@@ -132,7 +137,7 @@ def item_similarity(stats: DataFrame, measure: str) -> DataFrame:
         log.warning("unknown similarity measure %r; using co-occurrence", measure)
         fn = cooccurrence
     sym = stats.select("item_a", "item_b", fn(stats).alias("similarity"))
-    return both_directions(sym.filter(F.col("similarity").isNotNull()))
+    return both_directions(sym if keep_null else sym.filter(F.col("similarity").isNotNull()))
 
 
 def cooccurrence_counts(stats: DataFrame, raters: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from tabmine.session import run_dir
 from tabmine.sources import tables
 from tabmine.sources.lines import categorical_lines
 
-log = logging.getLogger(__name__)
 
 ATTRS = bayes.WEATHER_ATTRIBUTES
 WIDTH = 24  # word counts per vector
@@ -111,8 +109,7 @@ def _train_evaluate(spark: SparkSession, folder: str, model_type: str) -> DataFr
     fitted.write.parquet(f"{out}/model")
     model = bayes.model_arrays(spark.read.parquet(f"{out}/model"))
     scored = bayes.vector_predict(test, model, model_type=model_type).persist()
-    preview = prediction_preview(scored.select("vec_id", "label", "prediction"), ["vec_id"])
-    log.info("first test predictions:\n%s", preview.toPandas().to_string(index=False))
+    prediction_preview(scored.select("vec_id", "label", "prediction"), ["vec_id"]).coalesce(1).write.json(f"{out}/preview")
     summary = classification_summary(scored, "prediction", "label")
     n_train = train.count()
     result = summary.select(F.lit(n_train).cast("bigint").alias("n_train"),

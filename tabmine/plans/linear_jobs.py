@@ -3,7 +3,6 @@ plus the preparation steps they share (encoding, parsing, splits, samples)."""
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from tabmine.session import run_dir
 from tabmine.sources import tables
 from tabmine.sources.lines import car_lines, labeled_vector_lines, libsvm_lines
 
-log = logging.getLogger(__name__)
 
 CAR_STEP, CAR_ITERATIONS = 9e-10, 40
 VEC_STEP, VEC_ITERATIONS, VEC_WIDTH = 1.0, 100, 6
@@ -72,8 +70,7 @@ def car_price_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     train = fx.clean_cars(tables.car_listings(spark, folder), need_price=True)
     scored = train.select("listing_id", "price",
                           linear.dense_margin(F.col("features"), w).alias("prediction"))
-    preview = prediction_preview(scored, ["listing_id"])
-    log.info("first predictions:\n%s", preview.toPandas().to_string(index=False))
+    prediction_preview(scored, ["listing_id"]).coalesce(1).write.json(f"{out}/preview")
     return regression_error(scored, "prediction", "price")
 
 
@@ -137,8 +134,7 @@ def vector_linreg_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     w = linear.read_weights(spark.read.parquet(f"{out}/model"))
     scored = _vector_rows(spark, folder).select(
         "path", "line_no", "label", linear.dense_margin(F.col("features"), w).alias("prediction"))
-    preview = prediction_preview(scored, ["path", "line_no"])
-    log.info("first predictions:\n%s", preview.toPandas().to_string(index=False))
+    prediction_preview(scored, ["path", "line_no"]).coalesce(1).write.json(f"{out}/preview")
     return regression_error(scored, "prediction", "label")
 
 
@@ -181,8 +177,7 @@ def svm_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     w = linear.read_weights(spark.read.parquet(f"{out}/model"))
     scored = test.select("point_id", "label", linear.svm_predict(
         linear.sparse_margin(F.col("indices"), F.col("vals"), w)).alias("prediction"))
-    preview = prediction_preview(scored, ["point_id"])
-    log.info("first test predictions:\n%s", preview.toPandas().to_string(index=False))
+    prediction_preview(scored, ["point_id"]).coalesce(1).write.json(f"{out}/preview")
     summary = classification_summary(scored)
     n_train = train.count()
     result = summary.select(F.lit(n_train).cast("bigint").alias("n_train"),
@@ -195,8 +190,7 @@ def svm_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
     Accuracy depends on the threshold; the area under the ROC curve measures
     how well the margins rank positives above negatives at every threshold.
-    Spark ML's evaluator computes it distributed (scores are binned only when
-    there are more distinct scores than bins).
+    Spark ML's evaluator computes it distributed, from every distinct margin.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     pts = _binary_points(spark, folder).withColumn(
@@ -205,7 +199,7 @@ def svm_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     test = pts.filter(~F.col("train")).select(
         "label", linear.sparse_margin(F.col("indices"), F.col("vals"), w).alias("margin"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(test)
+                                        metricName="areaUnderROC", numBins=0).evaluate(test)
     counts = test.agg(F.count(F.lit(1)).cast("bigint").alias("n_test"),
                       F.count_if(F.col("label") == 1.0).cast("bigint").alias("n_positive"))
     return counts.select("n_test", "n_positive", F.lit(float(auc)).alias("auc"))

@@ -8,7 +8,6 @@ reloaded copy, so what is evaluated is what was stored.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.ml.classification import (DecisionTreeClassificationModel,
                                        DecisionTreeClassifier, LogisticRegression,
@@ -27,7 +26,6 @@ from tabmine.operators.ratings import clean_ratings
 from tabmine.session import run_dir
 from tabmine.sources import tables
 
-log = logging.getLogger(__name__)
 
 ALS_PARAMS = dict(rank=10, iterations=20, reg=0.01, seed=1)
 DIGIT_FEATURES, BINARY_FEATURES = 100, 200
@@ -190,10 +188,10 @@ def _tree_model(spark: SparkSession, folder: str, out: str):
 
 def tree_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Whole job: split 70/30, fit one gini tree, save, reload, test accuracy."""
-    train, test, model = _tree_model(spark, folder, run_dir(spark, "tree_train_evaluate"))
+    out = run_dir(spark, "tree_train_evaluate")
+    train, test, model = _tree_model(spark, folder, out)
     scored = model.transform(test).select("point_id", "label", "prediction")
-    preview = prediction_preview(scored, ["point_id"])
-    log.info("first test predictions:\n%s", preview.toPandas().to_string(index=False))
+    prediction_preview(scored, ["point_id"]).coalesce(1).write.json(f"{out}/preview")
     return _summary_row(train.count(), classification_summary(scored))
 
 

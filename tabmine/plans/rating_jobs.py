@@ -133,7 +133,7 @@ def item_cooccurrence_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_cosine_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine between full item rating vectors, in both directions."""
-    return similarity.item_similarity(_stats(spark, folder), "cosine")
+    return similarity.item_similarity(_stats(spark, folder), "cosine", keep_null=True)
 
 
 def item_euclidean_similarity(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from tabmine.functions.columns import sig4, unit_hash
 from tabmine.operators import features as fx
 from tabmine.sources.files import numeric_csv_lines, read_libsvm

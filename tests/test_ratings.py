@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck
+from table_checks import duck
 from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
 from tabmine.operators.pairs import pairs_within
@@ -120,3 +120,16 @@ def test_clean_matrix_laws(spark, odd):
     assert bounds[0] <= lo and hi <= bounds[1]
     assert clean.count() == clean.select("user_id", "item_id").distinct().count()
     assert not math.isnan(lo)
+
+
+def test_pearson_stays_in_its_bounds(spark, sf001):
+    values = rating_jobs.item_pearson_similarity(spark, sf001)
+    column = next(c for c in values.columns if c not in ("item_a", "item_b", "n"))
+    assert values.filter(f"abs({column}) > 1").count() == 0
+
+
+def test_cosine_keeps_pairs_without_a_similarity(spark):
+    stats = spark.createDataFrame([(1, 2, 0.0, 0.0, 4.0)], "item_a long, item_b long, sum_xy double, norm2_a double, norm2_b double")
+    assert similarity.item_similarity(stats, "cosine").count() == 0
+    kept = similarity.item_similarity(stats, "cosine", keep_null=True).collect()
+    assert {(r.item_i, r.item_j, r.similarity) for r in kept} == {(1, 2, None), (2, 1, None)}
