@@ -113,15 +113,20 @@ def tables(customers: np.ndarray, chance: np.ndarray, keys: np.ndarray) -> np.nd
 
 @dataclass
 class Spelling:
-    """Letter of each byte, and log10 P(letter | three letters before) for all 2^24 cells."""
+    """Letter of each byte, and log10 P(letter | letters before) in rows of one context.
+
+    ``row`` has the row of each context of three letters; one never seen has that of its
+    last two letters.
+    """
     letter: np.ndarray
+    row: np.ndarray
     log_p: np.ndarray
 
     @classmethod
     def uniform(cls, byte_counts: np.ndarray) -> Spelling:
         letter = np.full(256, LETTERS - 1, np.int64)
         letter[np.argsort(-byte_counts, kind="stable")[:LETTERS - 1]] = np.arange(LETTERS - 1)
-        return cls(letter, np.full(1, -np.log10(LETTERS), np.float32))
+        return cls(letter, np.zeros(LETTERS ** (ORDER - 1), np.int32), np.full((1, LETTERS), -np.log10(LETTERS), np.float32))
 
     def cells(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The cell of every letter of every word (and its end), its word, and bytes without a letter of their own."""
@@ -138,14 +143,14 @@ class Spelling:
 
     def log10_p(self, words: list[bytes]) -> np.ndarray:
         cell, word, other = self.cells(words)
-        each = self.log_p[cell if len(self.log_p) > 1 else 0] - other * np.log10(256 - LETTERS + 1)
-        return np.bincount(word, each * np.ones(len(word)), minlength=len(words))
+        each = self.log_p[self.row[cell // LETTERS], cell % LETTERS] - other * np.log10(256 - LETTERS + 1)
+        return np.bincount(word, each, minlength=len(words))
 
     def learn(self, cell: np.ndarray, count: np.ndarray, sweeps: int = SWEEPS, draws: int = DRAWS) -> Spelling:
         """Gibbs sweeps over the restaurants of all context lengths; the last ``draws`` are averaged."""
-        levels = []  # (cells, customers) by context length, longest first
         p = [None] * ORDER
-        total = np.zeros(LETTERS ** ORDER)
+        seen = np.unique(cell // LETTERS)  # the longest contexts; only these need rows of their own
+        total = np.zeros((len(seen) + LETTERS ** (ORDER - 2), LETTERS))
         seats = None
         for sweep in range(sweeps):
             levels, codes, customers = [], cell, count.astype(float)
@@ -153,7 +158,7 @@ class Spelling:
                 room, rooms = codes // LETTERS, LETTERS ** depth
                 less = discount((customers == 1).sum(), (customers == 2).sum())
                 used = seats[depth] if seats else np.bincount(room, minlength=rooms)
-                below = p[depth - 1][codes % LETTERS ** depth] if sweep and depth else np.full(len(codes), 1 / LETTERS)
+                below = p[depth - 1].ravel()[codes % LETTERS ** depth] if sweep and depth else np.full(len(codes), 1 / LETTERS)
                 weight = (STRENGTH + less * used[room]) * below
                 drawn = tables(customers, np.column_stack([weight, np.full(len(codes), less)]),
                                codes * 2 * sweeps + sweep + 1)
@@ -165,15 +170,17 @@ class Spelling:
             seats = [np.bincount(c // LETTERS, t, minlength=LETTERS ** d) for d, (c, _, t, _) in enumerate(levels)]
             for depth, (codes, customers, drawn, less) in enumerate(levels):
                 guests = np.bincount(codes // LETTERS, customers, minlength=LETTERS ** depth)
-                base = np.tile(p[depth - 1].reshape(-1, LETTERS), (LETTERS, 1)) if depth > 1 else (
-                    np.tile(p[0], (LETTERS, 1)) if depth else np.full((1, LETTERS), 1 / LETTERS))
-                now = base * ((STRENGTH + less * seats[depth]) / (STRENGTH + guests))[:, None]
-                now = now.ravel()
-                now[codes] += (customers - less * drawn) / (STRENGTH + guests[codes // LETTERS])
+                rooms = seen if depth == ORDER - 1 else np.arange(LETTERS ** depth)
+                base = p[depth - 1][rooms % LETTERS ** (depth - 1)] if depth else np.full((1, LETTERS), 1 / LETTERS)
+                now = base * ((STRENGTH + less * seats[depth][rooms]) / (STRENGTH + guests[rooms]))[:, None]
+                now[np.searchsorted(rooms, codes // LETTERS), codes % LETTERS] += (
+                    customers - less * drawn) / (STRENGTH + guests[codes // LETTERS])
                 p[depth] = now
             if sweep >= sweeps - draws:
-                total += p[-1]
-        return Spelling(self.letter, np.log10(total / draws).astype(np.float32))
+                total += np.concatenate([p[-1], p[-2]])
+        row = len(seen) + np.arange(LETTERS ** (ORDER - 1)) % LETTERS ** (ORDER - 2)
+        row[seen] = np.arange(len(seen))
+        return Spelling(self.letter, row.astype(np.int32), np.log10(total / draws).astype(np.float32))
 
 
 def _gathered(words: DataFrame, spelling, weight: str) -> tuple[np.ndarray, np.ndarray]:

@@ -84,7 +84,7 @@ def test_spelling_probabilities_sum_to_one():
     cell, _, _ = model.cells([b"banana", b"bandana"])
     cells, count = np.unique(cell, return_counts=True)
     learned = model.learn(cells, count.astype(float))
-    assert (10.0 ** learned.log_p.reshape(-1, 64).astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    assert (10.0 ** learned.log_p.astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-4)
     assert learned.log10_p([b"banana"])[0] > learned.log10_p([b"xqzvwk"])[0]
 
 
