@@ -152,6 +152,26 @@ def presence_bits(vectors: DataFrame, vec: str = "counts") -> DataFrame:
                                                .otherwise(0.0)))
 
 
+def is_bit(x: Column) -> Column:
+    """Whether an entry is 0 or 1; null and NaN are neither."""
+    return F.coalesce((x == 0) | (x == 1), F.lit(False))
+
+
+def refused_vectors(vectors: DataFrame, id_col: str, vec: str = "counts") -> DataFrame:
+    """Vectors that a Bernoulli model refuses: how many entries are no bits, and the first one's place."""
+    flags = F.transform(vec, lambda x: ~is_bit(x))
+    return (vectors.dropDuplicates([id_col]).select(id_col, flags.alias("f"))
+            .select(id_col, F.size(F.filter("f", lambda f: f)).cast("bigint").alias("n_refused"),
+                    (F.array_position("f", True) - 1).cast("int").alias("first_idx"))
+            .filter(F.col("n_refused") > 0))
+
+
+def only_bits(vectors: DataFrame, vec: str = "counts") -> DataFrame:
+    """``vectors`` as they are; a job that reads an entry other than 0 or 1 fails."""
+    refuse = F.raise_error(F.lit("a Bernoulli model takes only 0 and 1")).cast("double")
+    return vectors.withColumn(vec, F.transform(vec, lambda x: F.when(is_bit(x), x).otherwise(refuse)))
+
+
 def fit_vector_model(sums: DataFrame, width: int, model_type: str = "multinomial",
                      smoothing: float = 1.0) -> DataFrame:
     """label, feature_idx, log_prior, log_theta from ``class_feature_sums``.

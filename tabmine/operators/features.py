@@ -75,16 +75,6 @@ def dense_features(indices: Column, vals: Column, width: int) -> Column:
                        lambda j: F.coalesce(F.element_at(lookup, j), F.lit(0.0)))
 
 
-def binary_problems(vec: str = "counts") -> Column:
-    """NULL when every entry is 0 or 1 (a Bernoulli model's input), else a reason."""
-    return F.when(~F.forall(vec, lambda x: x.isin(0.0, 1.0)), "not_binary")
-
-
-def hash_split(df: DataFrame, key: str, seed: str | int, train_fraction: float) -> Column:
-    """True for the training part: u(key) < fraction, independent of partitioning."""
-    return unit_hash(key, seed) < train_fraction
-
-
 def quantile_split(df: DataFrame, key: str, seed: str | int, train_fraction: float,
                    accuracy: int = 1_000_000) -> Column:
     """True for the training part, holding ``train_fraction`` of the rows up to

@@ -124,10 +124,11 @@ def state_sequences(links: DataFrame) -> DataFrame:
 
 
 def transitions(links: DataFrame) -> DataFrame:
-    """One row per transition: the state into a purchase and the state out of it."""
+    """One row per transition: the state into a purchase and the state out of it, and the
+    day of the last of its three purchases."""
     inner = links.filter(F.col("prev_txn").isNotNull() & F.col("next_txn").isNotNull())
     return inner.select(
-        "customer_id", "step",
+        "customer_id", "step", F.col("next_date").alias("last_date"),
         state_of(F.datediff("txn_date", "prev_date"), F.col("prev_amount"),
                  F.col("amount")).alias("from_state"),
         state_of(F.datediff("next_date", "txn_date"), F.col("amount"),
@@ -165,6 +166,26 @@ def transition_matrix(spark: SparkSession, counts: DataFrame) -> DataFrame:
                     (F.col("c") / F.sum("c").over(row)).alias("probability")))
 
 
+def monthly_matrices(links: DataFrame) -> DataFrame:
+    """One smoothed matrix per month in which a transition ended: 81 rows with count and probability.
+
+    Counts are combined before the shuffle, at most 81 rows per month; the cells that a month
+    lacks are filled in from its own row, so months are never joined with a grid.
+    """
+    month = F.trunc("last_date", "month").alias("month")
+    counts = transitions(links).groupBy(month, "from_state", "to_state").agg(F.count("*").alias("n"))
+    per_month = counts.groupBy("month").agg(F.map_from_entries(F.collect_list(
+        F.struct(F.concat("from_state", "to_state"), "n"))).alias("found"))
+    cells = F.array(*[F.struct(F.lit(a).alias("from_state"), F.lit(b).alias("to_state")) for a in STATES for b in STATES])
+    grid = per_month.select("month", "found", F.explode(cells).alias("c")).select(
+        "month", "c.from_state", "c.to_state",
+        F.coalesce(F.try_element_at("found", F.concat("c.from_state", "c.to_state")), F.lit(0)).alias("n"))
+    row = Window.partitionBy("month", "from_state")
+    smoothed = F.col("n") + F.when(F.min("n").over(row) == 0, 1.0).otherwise(0.0)
+    return grid.withColumn("c", smoothed).select(
+        "month", "from_state", "to_state", "n", (F.col("c") / F.sum("c").over(row)).alias("probability"))
+
+
 def matrix_wide(matrix: DataFrame) -> DataFrame:
     """Nine printable rows, probabilities to four significant digits."""
     wide = (matrix.groupBy("from_no", "from_state").pivot("to_state", STATES)

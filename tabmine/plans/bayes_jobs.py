@@ -84,9 +84,14 @@ def nb_multinomial_model(spark: SparkSession, folder: str) -> DataFrame:
                                   WIDTH, "multinomial")
 
 
+def bernoulli_input_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored count vectors that a Bernoulli model refuses because an entry is neither 0 nor 1."""
+    return bayes.refused_vectors(tables.count_vectors(spark, folder), "vec_id")
+
+
 def nb_bernoulli_model(spark: SparkSession, folder: str) -> DataFrame:
     """Bernoulli naive Bayes model (smoothing 1) on presence bits, one row per (label, feature)."""
-    bits = bayes.presence_bits(_valid(spark, folder))
+    bits = bayes.only_bits(bayes.presence_bits(_valid(spark, folder)))
     return bayes.fit_vector_model(bayes.class_feature_sums(bits, WIDTH), WIDTH, "bernoulli")
 
 
@@ -102,7 +107,7 @@ def _train_evaluate(spark: SparkSession, folder: str, model_type: str) -> DataFr
     out = run_dir(spark, f"{model_type}_bayes_train_evaluate")
     valid = _valid(spark, folder)
     if model_type == "bernoulli":
-        valid = bayes.presence_bits(valid)
+        valid = bayes.only_bits(bayes.presence_bits(valid))
     valid = valid.withColumn("train", unit_hash("vec_id", 11) < 0.6).persist()
     train, test = valid.filter("train"), valid.filter(~F.col("train"))
     fitted = bayes.fit_vector_model(bayes.class_feature_sums(train, WIDTH), WIDTH, model_type)
@@ -175,6 +180,12 @@ SELECT obs_id, label, score FROM (SELECT *, row_number() OVER (PARTITION BY obs_
   ORDER BY score DESC, label) AS r FROM sc) WHERE r = 1
 """
 
+BERNOULLI_INPUT_VALIDATION_SQL = """
+SELECT vec_id, len(list_filter(f, lambda x: x)) AS n_refused, CAST(list_position(f, true) - 1 AS INTEGER) AS first_idx
+FROM (SELECT DISTINCT ON (vec_id) vec_id, list_transform(counts, lambda x: coalesce(x NOT IN (0, 1), true)) AS f
+      FROM count_vectors) WHERE list_contains(f, true)
+"""
+
 _VALID_SQL = """
 WITH d AS (SELECT DISTINCT ON (vec_id) * FROM count_vectors),
 chk AS (SELECT vec_id, label, counts,

@@ -87,6 +87,11 @@ def customer_next_state_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return markov.next_state_forecast(links, matrix)
 
 
+def customer_state_sequences_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The transition matrix of every month, to see whether buying behaviour drifts over time."""
+    return markov.monthly_matrices(_links(spark, folder))
+
+
 def _count_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.raw_lines(spark, folder, "markov/counts/")
     last_segment = F.element_at(F.split("path", "/"), -1)
@@ -188,6 +193,18 @@ SELECT p.customer_id, p.state AS last_state, b.to_state AS next_state, b.probabi
 FROM pairs p JOIN best b ON p.state = b.from_state WHERE p.step = p.n_purchases - 1
 """
 
+MONTHLY_MATRICES_SQL = _CHAIN_SQL + "," + _STATES_SQL + """,
+ends AS (SELECT CAST(date_trunc('month', l.txn_date) AS DATE) AS month, a.state AS from_state, b.state AS to_state
+  FROM pairs a JOIN pairs b ON a.customer_id = b.customer_id AND b.step = a.step + 1
+  JOIN cur l ON l.txn_id = b.to_txn),
+monthly AS (SELECT month, from_state, to_state, count(*) AS n FROM ends GROUP BY ALL),
+filled AS (SELECT m.month, g.from_state, g.to_state, coalesce(c.n, 0) AS n
+  FROM (SELECT DISTINCT month FROM ends) m CROSS JOIN grid g
+  LEFT JOIN monthly c ON c.month = m.month AND c.from_state = g.from_state AND c.to_state = g.to_state),
+raised AS (SELECT *, n + CASE WHEN min(n) OVER (PARTITION BY month, from_state) = 0 THEN 1 ELSE 0 END AS c FROM filled)
+SELECT month, from_state, to_state, n, c / sum(c) OVER (PARTITION BY month, from_state) AS probability FROM raised
+"""
+
 _COUNT_FILES_SQL = """
 WITH l AS (SELECT line, string_split(line, chr(9)) AS f FROM raw_lines
   WHERE starts_with(path, 'markov/counts/')
