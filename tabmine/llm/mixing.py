@@ -12,7 +12,8 @@ that range is ordered. Documents that tie in the order go in or stay out togethe
 
 Built from DataFrame operations only. Null domains, languages and sources are one value,
 ``unknown``; null and blank texts have no tokens and are taken with every epoch their leaf
-completes. An empty table gives an empty result. Other columns pass through unchanged.
+completes. An empty table gives an empty result. Other columns pass through unchanged, whatever
+their names; only columns named ``_domain`` and ``_epoch`` are replaced.
 """
 
 from __future__ import annotations
@@ -109,9 +110,11 @@ def mixing_plan(docs: DataFrame, share: float, weights: dict[str, float], max_ep
 
 
 def with_leaf(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({
-        "_domain": domain_of(F.col("source")), "_lang": F.coalesce("lang", F.lit("unknown")),
-        "_source": F.coalesce("source", F.lit("unknown")), "_id": F.col("doc_id"), "_hash": text_key()})
+    """Each row whole in the column ``row``, its text, its place in the tree, and what orders it."""
+    return docs.select(
+        F.struct("*").alias("row"), "text", domain_of(F.col("source")).alias("_domain"),
+        F.coalesce("lang", F.lit("unknown")).alias("_lang"), F.coalesce("source", F.lit("unknown")).alias("_source"),
+        F.col("doc_id").alias("_id"), text_key().alias("_hash"))
 
 
 def mixed(docs: DataFrame, share: float = 1.0, weights: dict[str, float] | None = None,
@@ -124,7 +127,7 @@ def mixed(docs: DataFrame, share: float = 1.0, weights: dict[str, float] | None
     taken = F.col("epochs") + (epoch_order(F.col("epochs") + 1, seed) <= F.col("last")).cast("int")
     rows = with_leaf(docs).join(plan.select(*LEVELS, "epochs", "last"), list(LEVELS)).withColumn("_taken", taken)
     return rows.filter("_taken > 0").withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_taken"))).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "_domain", "_epoch")
+        *[F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("_domain", "_epoch")], "_domain", "_epoch")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,8 @@ def picked_rows(docs: DataFrame, picked: DataFrame) -> DataFrame:
 
     Of rows that agree in id and text, one stays.
     """
-    picked = picked.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    rows = docs.withColumn("_text_hash", text_key())
-    found = rows.join(picked, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    return found.dropDuplicates(["_id", "_hash"]).drop("_id", "_hash", "_text_hash")
+    picked = picked.select(F.col("doc_id").alias("picked_id"), F.col("text_hash").alias("picked_hash"))
+    # Whole rows travel in one column, so none of their names can clash with these.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_hash"))
+    found = rows.join(picked, F.col("doc_id").eqNullSafe(F.col("picked_id")) & (F.col("text_hash") == F.col("picked_hash")))
+    return found.dropDuplicates(["picked_id", "picked_hash"]).select("row.*")

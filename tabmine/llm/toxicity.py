@@ -120,12 +120,10 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.curve[0] + sums @ self.curve[1:]))))
 
 
-def fit_field(levels: np.ndarray, labels: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood weights of the field for windows (rows) of tokens."""
-    k, n, windows = len(LEVELS) + 1, levels.shape[1], len(levels)
-    # Most windows hold no evidence and are equal: each distinct window counts with its number.
-    both, times = np.unique(np.concatenate([levels, labels], axis=1), axis=0, return_counts=True)
-    levels, labels, times = both[:, :n], both[:, n:], times[:, None].astype(float)
+def fit_field(levels: np.ndarray, labels: np.ndarray, times: np.ndarray, steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood weights of the field for windows (rows) of tokens that occur ``times`` times."""
+    k, n, windows = len(LEVELS) + 1, levels.shape[1], times.sum()
+    times = times[:, None].astype(float)
     seen = np.bincount(levels.ravel(), (labels * times).ravel(), minlength=k)
     pairs = np.bincount((labels[:, :-1] * 2 + labels[:, 1:]).ravel(), np.repeat(times, n - 1), minlength=4).reshape(2, 2)
     weights = np.concatenate([np.full(k, -2.0), np.zeros(4)])
@@ -194,20 +192,21 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, max_labelled: int =
     def sequences(batches):
         levels = Levels(model.odds)
         for frame in batches:
-            yield pd.DataFrame({"toxic": frame.toxic, "levels": [
-                bytes(levels[w] for w in WORD.findall(t)[:50 * WINDOW]) for t in frame.text]})
-
-    some = rows.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(MAX_SEQUENCES).mapInPandas(
-        sequences, "toxic int, levels binary").toPandas()
-    windows, toxic = [], []
-    for row in some.itertuples():
-        line = np.frombuffer(row.levels, np.uint8).astype(int)
-        cut = line[:len(line) // WINDOW * WINDOW].reshape(-1, WINDOW)
-        windows.append(cut)
-        toxic.append((cut >= 2) * row.toxic)
-    windows, toxic = np.concatenate(windows), np.concatenate(toxic)
+            found = Counter()
+            for text, toxic in zip(frame.text, frame.toxic):
+                line = bytes(levels[w] for w in WORD.findall(text))
+                # The last window is filled up with words without evidence.
+                found.update((toxic, line[i:i + WINDOW].ljust(WINDOW, b"\0")) for i in range(0, len(line), WINDOW))
+            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["toxic", "levels", "times"])
+
+    # Most windows hold no evidence and are equal: each distinct window counts with its number.
+    windows = rows.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(MAX_SEQUENCES).mapInPandas(
+        sequences, "toxic int, levels binary, times long").groupBy("toxic", "levels").agg(
+            F.sum("times").alias("times")).orderBy("toxic", "levels").toPandas()
+    levels = np.frombuffer(b"".join(windows["levels"]), np.uint8).reshape(-1, WINDOW).astype(int)
+    toxic = (levels >= 2) * windows.toxic.to_numpy()[:, None]
     if toxic.any():
-        model.emit, model.move = fit_field(windows, toxic)
+        model.emit, model.move = fit_field(levels, toxic, windows.times.to_numpy())
 
     def document_sums(batches):
         levels = Levels(model.odds)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tabmine.llm import embedding_links, exact_dedup, repeated_passages, simhash
 from tabmine.llm.components import components
@@ -80,6 +81,11 @@ def test_kept_rows_keep_their_columns(spark, docs, texts):
     assert kept.columns == docs.columns
     assert kept.count() == len({"".join((t or "").split()) for _, t in texts})
     assert exact_dedup.without_copies(docs.limit(0), index).count() == 0
+    clashing = docs.withColumns({c: F.lit(7) for c in ("row", "text_hash", "picked_id", "picked_hash", "component_id", "print")})
+    index = exact_dedup.DigestIndex(spark, run_dir(spark, "test-index"), buckets=4)
+    again = exact_dedup.without_copies(clashing, index)
+    assert again.columns == clashing.columns and again.filter("row = 7 AND picked_id = 7").count() == kept.count()
+    assert simhash.without_near_duplicates(clashing).columns == clashing.columns
 
 
 def plain_simhash(text):

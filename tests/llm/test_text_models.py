@@ -120,6 +120,9 @@ def test_mixture(spark, docs):
     total = sum(size[r.doc_id] for r in taken.collect())
     assert total == pytest.approx(sum(len((r.text or "").split()) for r in docs.collect()) / 2, rel=0.15)
     assert mixing.mixed(docs.limit(0)).count() == 0
+    clashing = docs.withColumns({c: F.lit(7) for c in ("row", "_id", "_hash", "_lang", "epochs", "last", "_taken", "tokens")})
+    again = mixing.mixed(clashing, share=0.5, weights={}, max_epochs=1)
+    assert again.filter("row = 7 AND _lang = 7 AND last = 7").count() == taken.count()
 
 
 def test_personal_data(spark):
