@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tabmine.llm.tables import stored
+from tabmine.llm.tables import scratch, stored
 from tabmine.sources.tables import read_table
 
 LENGTH, SEED = 200, 100
@@ -51,7 +51,7 @@ def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def anchors(text: bytes) -> np.ndarray:
-    """Rows (anchor, first passage, last passage, seed hash): passages start between the two places."""
+    """Rows (anchor, least, span, seed hash): its passages start ``least`` to ``least + span`` bytes before it."""
     values, power, inverse = _powers()
     found = []
     for at in range(0, max(0, len(text) - LENGTH + 1), SEGMENT):
@@ -71,7 +71,7 @@ def anchors(text: bytes) -> np.ndarray:
         place = (np.minimum(behind[:n], ahead[REACH - 1:REACH - 1 + n]) & np.uint64(0xFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         last = np.append(first[1:], n) - 1
-        found.append(np.column_stack([place[first] + at, first + at, last + at, seed[place[first]].view(np.int64)]))
+        found.append(np.column_stack([place[first] + at, place[first] - last, last - first, seed[place[first]].view(np.int64)]))
     return np.concatenate(found) if found else np.zeros((0, 4), np.int64)
 
 
@@ -79,7 +79,7 @@ def _anchored(batches):
     for frame in batches:
         each = [anchors(t.encode("utf-8", "replace")) for t in frame.text]
         rows = np.concatenate(each) if each else np.zeros((0, 4), np.int64)
-        yield pd.DataFrame(rows, columns=["anchor", "first", "last", "seed"]).assign(
+        yield pd.DataFrame(rows, columns=["anchor", "least", "span", "seed"]).assign(
             text_id=np.repeat(frame.text_id.to_numpy(), [len(e) for e in each]))
 
 
@@ -179,7 +179,7 @@ def _runs(parts: int):
                 for a in found:
                     x = a["anchor"]
                     rows.append((a["seed"] % parts, text[x:x + LENGTH], text[max(0, x - REACH + 1):x][::-1].ljust(REACH - 1, b"\0"),
-                                 a["last"] - a["first"], x - a["last"], text_id, x))
+                                 a["span"], a["least"], text_id, x))
             rows.sort()
             by_part, settled, last = {}, [], None
             for row in rows:
@@ -233,11 +233,11 @@ def _settled(batches):
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_id, start, end): byte ranges of ``texts`` (text_id, text) that hold repeated passages."""
-    found = stored(texts.mapInPandas(_anchored, "anchor long, first long, last long, seed long, text_id long"), "anchors")
-    twice = found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
-    kept = found.join(stored(twice, "repeated-seeds"), "seed")
-    of_text = stored(kept.groupBy("text_id").agg(F.collect_set(F.struct("anchor", "first", "last", "seed")).alias("found")),
-                     "repeated-anchors")
+    with scratch(texts.mapInPandas(_anchored, "anchor long, least short, span short, seed long, text_id long"), "anchors") as found:
+        twice = found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
+        kept = found.join(stored(twice, "repeated-seeds"), "seed")
+        of_text = stored(kept.groupBy("text_id").agg(F.collect_set(F.struct("anchor", "least", "span", "seed")).alias("found")),
+                         "repeated-anchors")
     n = of_text.agg(F.sum(F.size("found"))).first()[0] or 0
     runs = stored(texts.join(of_text, "text_id").select("text_id", "text", "found").mapInPandas(
         _runs(n // SUFFIXES_PER_TASK + 1), "part int, shared array<long>, sizes array<long>, tails binary, left binary, "

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like ``stored``, but the files go when the block ends: store what is made from them inside."""
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def in_tiles(df: DataFrame, key: str, member: str, tile: int) -> DataFrame:
     """Cut the groups of ``key`` so that all pairs of a group meet in tiles of bounded size.
 
