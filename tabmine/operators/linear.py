@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmine.functions.columns import dot_sparse, weights_literal
+from tabmine.functions.columns import dot_sparse, unit_hash, weights_literal
 
 GRAM_MAX_FEATURES = 64
 
@@ -79,21 +79,33 @@ def least_squares_gd(df: DataFrame, features: str, label: str, d: int, iteration
 
 
 def _sparse_gd(points: DataFrame, d: int, iterations: int, step: float, reg: float,
-               tol: float, loss: str) -> tuple[np.ndarray, int]:
+               tol: float, loss: str, initial: np.ndarray | None = None,
+               fraction: float = 1.0, key: str | None = None) -> tuple[np.ndarray, int]:
     sign = (F.col("label") * 2.0 - 1.0) if loss == "hinge" else F.col("label")
-    points = points.select("indices", "vals", sign.alias("y")).persist()
-    n = points.count()
-    w = np.zeros(d)
+    whole = fraction >= 1.0
+    points = points.select("indices", "vals", sign.alias("y"),
+                           *([] if whole else [F.col(key).alias("key")])).persist()
+    steps = range(1, iterations + 1)
+    if whole:
+        sizes = [points.count()] * iterations
+    else:
+        # The sizes of all batches in one pass.
+        sizes = list(points.agg(*[F.count_if(unit_hash("key", t) < fraction).alias(f"n{t}")
+                                  for t in steps]).first())
+    w = np.zeros(d) if initial is None else np.array(initial, dtype=float)
     made = 0
-    for t in range(1, iterations + 1):
+    for t, n in zip(steps, sizes):
+        if n == 0:
+            continue
+        batch = points if whole else points.where(unit_hash("key", t) < fraction)
         eta = step / math.sqrt(t)
         dot = dot_sparse(F.col("indices"), F.col("vals"), w.tolist())
         if loss == "hinge":
             # y is the sign s = 2 label - 1; points inside the margin add -s x.
-            active = points.where(F.col("y") * dot < 1.0).select(
+            active = batch.where(F.col("y") * dot < 1.0).select(
                 (-F.col("y")).alias("coef"), F.explode(F.arrays_zip("indices", "vals")).alias("e"))
         else:
-            active = points.select((dot - F.col("y")).alias("coef"),
+            active = batch.select((dot - F.col("y")).alias("coef"),
                                    F.explode(F.arrays_zip("indices", "vals")).alias("e"))
         grad_rows = (active.groupBy(F.col("e.indices").alias("i"))
                      .agg(F.sum(F.col("coef") * F.col("e.vals")).alias("g")).collect())
@@ -111,9 +123,15 @@ def _sparse_gd(points: DataFrame, d: int, iterations: int, step: float, reg: flo
 
 
 def svm_gd(points: DataFrame, d: int, iterations: int = 100, step: float = 1.0,
-           reg: float = 0.01, tol: float = 0.001) -> tuple[np.ndarray, int]:
-    """Hinge-loss SVM on sparse points (zero-based ``indices``, ``vals``, 0/1 ``label``)."""
-    return _sparse_gd(points, d, iterations, step, reg, tol, "hinge")
+           reg: float = 0.01, tol: float = 0.001, initial: np.ndarray | None = None,
+           fraction: float = 1.0, key: str | None = None) -> tuple[np.ndarray, int]:
+    """Hinge-loss SVM on sparse points (zero-based ``indices``, ``vals``, 0/1 ``label``).
+
+    Training starts from ``initial`` weights, or from zero. With a ``fraction``
+    below 1 every step uses its own mini-batch: the points whose ``key`` hashes
+    below the fraction with the step's number as seed. Empty batches are skipped.
+    """
+    return _sparse_gd(points, d, iterations, step, reg, tol, "hinge", initial, fraction, key)
 
 
 def weights_table(spark, weights: np.ndarray, names: list[str] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ plus the preparation steps they share (encoding, parsing, splits, samples)."""
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.functions.columns import unit_hash
@@ -185,6 +185,33 @@ def svm_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def svm_minibatch_retrain(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: train on half of the training part and save; go on from the saved weights with
+    mini-batches of all of it; accuracy of both models on the test part."""
+    out = run_dir(spark, "svm_minibatch_retrain")
+    pts = _binary_points(spark, folder).withColumn("u", unit_hash("point_id", 11)).persist()
+    train, test = pts.filter("u < 0.6"), pts.filter("u >= 0.6")
+
+    def saved(weights, name: str):
+        linear.weights_table(spark, weights).write.parquet(f"{out}/{name}")
+        return linear.read_weights(spark.read.parquet(f"{out}/{name}"))
+
+    initial = saved(linear.svm_gd(train.filter("u < 0.3"), SVM_FEATURES)[0], "initial")
+    final = saved(linear.svm_gd(train, SVM_FEATURES, initial=initial, fraction=0.1,
+                                key="point_id")[0], "retrained")
+
+    def correct(weights) -> Column:
+        margin = linear.sparse_margin(F.col("indices"), F.col("vals"), weights)
+        return F.count_if(linear.svm_predict(margin) == F.col("label"))
+
+    n_train = train.count()
+    result = test.agg(F.count(F.lit(1)).alias("n_test"), correct(initial).alias("n_correct_initial"),
+                      correct(final).alias("n_correct"))
+    return result.select(F.lit(n_train).cast("bigint").alias("n_train"), "*",
+                         F.try_divide(F.col("n_correct").cast("double"), F.col("n_test"))
+                         .alias("accuracy"))
+
+
 def svm_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Area under the ROC curve of the SVM margins on the held-out 40%.
 

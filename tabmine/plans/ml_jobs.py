@@ -8,11 +8,12 @@ reloaded copy, so what is evaluated is what was stored.
 
 from __future__ import annotations
 
-
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassificationModel,
                                        DecisionTreeClassifier, LogisticRegression,
                                        LogisticRegressionModel, RandomForestClassificationModel,
                                        RandomForestClassifier)
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -269,6 +270,72 @@ def car_price_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
     return _regressor_summary(train, model.transform(test))
 
 
+# Categorical features --------------------------------------------------------
+
+WEATHER_ATTRIBUTES = ["outlook", "temperature", "humidity", "wind"]
+
+
+def category(name: str) -> Column:
+    """Column ``name`` as a category compared exactly; null is a category of its own."""
+    return F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("null")).alias(name)
+
+
+def fit_with_categories(train: DataFrame, learner, categories: list[str],
+                        numbers: tuple[str, ...] = ()) -> PipelineModel:
+    """Fit a tree or forest on number columns and unordered categories.
+
+    The fitted pipeline holds the category codes. Categories that training
+    never saw share one extra code, so rows that hold them are scored too. The
+    learner gets as many bins as its largest attribute has categories, if that
+    is more than it asks for.
+    """
+    codes = [f"{c}_code" for c in categories]
+    indexer = StringIndexer(inputCols=categories, outputCols=codes, handleInvalid="keep").fit(train)
+    bins = max(len(labels) for labels in indexer.labelsArray) + 1
+    learner.setMaxBins(max(learner.getMaxBins(), bins))
+    assembler = VectorAssembler(inputCols=[*numbers, *codes], outputCol="features")
+    return Pipeline(stages=[indexer, assembler, learner]).fit(train)
+
+
+def weather_tree_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: tree over the categorical weather attributes, saved, reloaded and scored on the
+    held-out 30%, beside always predicting the most frequent training class."""
+    out = run_dir(spark, "weather_tree_train_evaluate")
+    records = tables.weather_obs(spark, folder).distinct().filter("play IS NOT NULL")
+    train, test = _split(records.select("obs_id", "play", *map(category, WEATHER_ATTRIBUTES)),
+                         "obs_id", 11, 0.7)
+    classes = StringIndexer(inputCol="play", outputCol="label", stringOrderType="alphabetAsc",
+                            handleInvalid="keep").fit(train)
+    tree = DecisionTreeClassifier(impurity="gini", seed=0, **TREE_PARAMS)
+    fit_with_categories(classes.transform(train), tree, WEATHER_ATTRIBUTES).save(f"{out}/tree")
+    scored = PipelineModel.load(f"{out}/tree").transform(classes.transform(test)).select(
+        "obs_id", "play", "label", "prediction")
+    prediction_preview(scored, ["obs_id"]).coalesce(1).write.json(f"{out}/preview")
+    most_frequent = train.groupBy("play").count().orderBy(F.desc("count"), "play").first()["play"]
+    n_train = train.count()
+    return scored.agg(F.count(F.lit(1)).alias("n_test"),
+                      F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                      F.avg((F.col("play") == most_frequent).cast("double"))
+                      .alias("baseline_accuracy")).select(
+        F.lit(n_train).cast("bigint").alias("n_train"), "*")
+
+
+def car_price_forest_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: forest with fuel type as a category, saved, reloaded, and every advert outside
+    training priced with the reloaded copy."""
+    out = run_dir(spark, "car_price_forest_score")
+    cars = fx.clean_cars(tables.car_listings(spark, folder)).select(
+        "listing_id", F.col("price").cast("double").alias("price"), "fuel_type", *fx.CAR_NUMERIC)
+    trains = F.col("price").isNotNull() & (unit_hash("listing_id", 11) < 0.7)
+    forest = RandomForestRegressor(labelCol="price", numTrees=FOREST_TREES, impurity="variance",
+                                   featureSubsetStrategy="onethird", seed=1, **TREE_PARAMS)
+    fit_with_categories(cars.filter(trains), forest, ["fuel_type"], fx.CAR_NUMERIC) \
+        .save(f"{out}/forest")
+    PipelineModel.load(f"{out}/forest").transform(cars.filter(~trains)) \
+        .select("listing_id", "price", "prediction").write.parquet(f"{out}/priced")
+    return spark.read.parquet(f"{out}/priced")
+
+
 # Bin thresholds ------------------------------------------------------------
 
 def _car_values(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:

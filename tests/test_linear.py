@@ -180,3 +180,38 @@ def test_car_model_matches_plain_gradient_descent(spark, sf001):
     err = linear_jobs.car_price_evaluate(spark, sf001).first()
     assert err.n_rows == len(y)
     assert err.mse == pytest.approx(float(np.mean((x @ w - y) ** 2)), rel=1e-9)
+
+
+def test_minibatches_from_given_weights(spark):
+    import hashlib
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 3))
+    y = (x @ np.array([1.0, -1.0, 0.5]) > 0).astype(float)
+    start = np.array([0.2, 0.0, -0.1])
+    w, s = start.copy(), 2 * y - 1
+    for t in range(1, 21):
+        v = np.array([int(hashlib.md5(f"{t}:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32 for i in range(40)])
+        b = v < 0.1
+        if not b.any():
+            continue
+        g = np.where((s[b] * (x[b] @ w) < 1)[:, None], -s[b][:, None] * x[b], 0.0).mean(axis=0)
+        new = w * (1 - 0.01 / math.sqrt(t)) - g / math.sqrt(t)
+        stop = t > 1 and np.linalg.norm(new - w) < 0.001 * max(np.linalg.norm(new), 1)
+        w = new
+        if stop:
+            break
+    points = spark.createDataFrame([(i, [0, 1, 2], r.tolist(), float(k)) for i, (r, k) in enumerate(zip(x, y))],
+                                   "id int, indices array<int>, vals array<double>, label double")
+    got, _ = linear.svm_gd(points, 3, iterations=20, initial=start, fraction=0.1, key="id")
+    assert got == pytest.approx(w, abs=1e-9)
+
+
+def test_numeric_files_keep_every_double(spark, tmp_path):
+    from tabmine.sources.files import read_numeric_csv
+    (tmp_path / "in.txt").write_text("1.0,NaN,-Infinity\n5,1.7976931348623157E308,4.9E-324,0.1\n1,,2\n1,x\n\n")
+    rows = read_numeric_csv(spark, str(tmp_path / "in.txt"), str(tmp_path / "bad")).collect()
+    got = sorted((r.width, r.label, repr(r.features)) for r in rows)
+    assert got == [(2, 1.0, "[nan, -inf]"), (3, 5.0, "[1.7976931348623157e+308, 5e-324, 0.1]")]
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "bad")).collect()) == ["", "1,,2", "1,x"]
+    bare = read_numeric_csv(spark, str(tmp_path / "in.txt"), str(tmp_path / "bad2"), label_first=False)
+    assert sorted(r.width for r in bare.filter("label IS NULL").collect()) == [3, 4]

@@ -84,6 +84,34 @@ def test_tree_job_split_and_accuracy(spark, sf001):
     assert row.accuracy > 0.5
 
 
+def test_weather_tree_beats_the_most_frequent_class(spark, sf001):
+    row = ml_jobs.weather_tree_train_evaluate(spark, sf001).first()
+    assert row.n_test >= 300 and row.accuracy >= row.baseline_accuracy + 0.15
+
+
+def test_categories_are_unordered_and_unseen_ones_are_scored(spark):
+    # No cut of the alphabet, or of the frequencies, separates a and c from b and d.
+    rows = [("a", 1.0)] * 4 + [("b", 0.0)] * 3 + [("c", 1.0)] * 2 + [("d", 0.0), (None, 1.0)]
+    train = spark.createDataFrame(rows, "kind string, label double")
+    tree = DecisionTreeClassifier(maxDepth=1, maxBins=2)
+    model = ml_jobs.fit_with_categories(train.select("label", ml_jobs.category("kind")), tree, ["kind"])
+    new = spark.createDataFrame([*rows, ("new", None)], "kind string, label double")
+    scored = model.transform(new.select("label", ml_jobs.category("kind"))).collect()
+    assert len(scored) == len(rows) + 1
+    assert all(r.prediction == r.label for r in scored if r.label is not None)
+
+
+def test_forest_prices_every_advert_outside_training(spark, sf001):
+    priced = ml_jobs.car_price_forest_score(spark, sf001).toPandas()
+    cars = ml_jobs.fx.clean_cars(spark.read.parquet(f"{sf001}/car_listings.parquet")).toPandas()
+    assert priced.listing_id.is_unique and priced.price.isna().sum() == cars.price.isna().sum()
+    train = cars[cars.price.notna() & ~cars.listing_id.isin(priced.listing_id)].price
+    assert priced.prediction.between(train.min(), train.max()).all()
+    known = priced[priced.price.notna()]
+    rmse = ((known.prediction - known.price) ** 2).mean() ** 0.5
+    assert rmse < 0.7 * ((train.mean() - known.price) ** 2).mean() ** 0.5
+
+
 def test_factor_tables_score_like_the_model(spark, sf0001):
     from tabmine.operators import als
     from tabmine.operators.ratings import clean_ratings

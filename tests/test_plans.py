@@ -45,9 +45,15 @@ def test_item_scores_are_summed_where_they_are_produced(spark, odd):
     from tabmine.operators.ratings import clean_ratings
     clean = clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet"))
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), "cosine")
-    normal, heavy = recommend.score_routes(clean, sim)
+    [(whole, heavy)] = recommend.score_slices(clean, sim)
     assert heavy is None
-    lines = _plan(normal).splitlines()
+    cut = recommend.score_slices(clean, sim, slice_rows=sim.count() // 3 + 1)
+    assert len(cut) == 3
+    for scores in (whole, cut[1][0]):
+        _assert_summed_in_place(_plan(scores).splitlines())
+
+
+def _assert_summed_in_place(lines):
     top = next(i for i, s in enumerate(lines) if "HashAggregate(keys=[user_id" in s)
     gen = next(i for i, s in enumerate(lines) if "Generate explode" in s)
     # Between the per-(user, item) sum and the exploded contributions there

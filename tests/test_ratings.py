@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from table_checks import duck
+from table_checks import assert_same, duck
 from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
 from tabmine.operators.pairs import pairs_within
@@ -71,9 +71,9 @@ def test_hot_keys_split_gives_same_pairs(spark, clean):
 
 def test_hot_user_route_gives_same_scores(spark, clean):
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), "cosine")
-    normal, none = recommend.score_routes(clean, sim)
+    [(normal, none)] = recommend.score_slices(clean, sim)
     assert none is None
-    _, heavy = recommend.score_routes(clean, sim, bucket_rows=1)
+    [(_, heavy)] = recommend.score_slices(clean, sim, bucket_rows=1)
     a = {(r.user_id, r.item_id): r.score for r in normal.collect()}
     b = {(r.user_id, r.item_id): r.score for r in heavy.collect()}
     assert a.keys() == b.keys()
@@ -133,3 +133,13 @@ def test_cosine_keeps_pairs_without_a_similarity(spark):
     assert similarity.item_similarity(stats, "cosine").count() == 0
     kept = similarity.item_similarity(stats, "cosine", keep_null=True).collect()
     assert {(r.item_i, r.item_j, r.similarity) for r in kept} == {(1, 2, None), (2, 1, None)}
+
+
+def test_slices_of_candidates_give_the_same_scores(spark, odd):
+    clean = clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet")).persist()
+    sim = similarity.cooccurrence_similarity(clean).persist()
+    rows = sim.count() // 4 + 1
+    assert_same(recommend.itemcf_scores(clean, sim, slice_rows=rows),
+                recommend.itemcf_scores(clean, sim).toPandas())
+    assert_same(recommend.itemcf_top_n(clean, sim, 5, slice_rows=rows),
+                recommend.itemcf_top_n(clean, sim, 5).toPandas())
