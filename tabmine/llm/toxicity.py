@@ -165,8 +165,9 @@ def _spelling_counts(batches):
     for frame in batches:
         for text, toxic in zip(frame.text, frame.toxic):
             counts[toxic].update(set().union(*map(spellings, set(WORD.findall(text)))))
-    keys = list(counts[1])  # a spelling never seen in a toxic document is no evidence here
-    yield pd.DataFrame({"spelling": keys, "toxic": [counts[1][k] for k in keys], "clean": [counts[0][k] for k in keys]})
+    keys = list(counts[0] | counts[1])  # other tasks may hold the toxic documents of a spelling
+    if keys:
+        yield pd.DataFrame({"spelling": keys, "toxic": [counts[1][k] for k in keys], "clean": [counts[0][k] for k in keys]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, trains: Column, max_labelled: int = MAX_LABELLED) -> ToxicityModel:

@@ -47,6 +47,18 @@ def test_toxic_documents_and_spans(spark, docs):
     assert toxicity.fit(docs, labels.limit(0), F.lit(True)).curve is None
 
 
+def test_evidence_does_not_depend_on_the_number_of_tasks(spark):
+    """Made up for the test: few toxic documents, so most tasks see a common word in clean ones only."""
+    texts = [(i, "plain words" + " grumpf" * (i % 20 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    counted = docs.join(labels, "doc_id").repartition(50, "doc_id").select("text", "toxic").mapInPandas(
+        toxicity._spelling_counts, "spelling string, toxic long, clean long")
+    counts = {r.spelling: (r.toxic, r.clean) for r in counted.groupBy("spelling").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).collect()}
+    assert counts["plain"] == (10, 190) and counts["grumpf"] == (10, 0)
+
+
 def test_marginals_equal_plain_forward_backward():
     model = toxicity.ToxicityModel(emit=np.array([-2.0, 1.0, 2.0, 3.0]), move=np.array([[0.5, -0.3], [0.1, 0.7]]))
     levels = [0, 0, 2, 0, 1, 3, 0, 0, 0]
