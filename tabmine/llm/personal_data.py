@@ -1,14 +1,14 @@
-"""Finds personal data and the words around it that give its owner away.
+"""Finds personal data and the words in the same documents that give its owner away.
 
 Four kinds of value are found by pattern and checked: e-mail addresses, IPv4 addresses,
 payment cards (Luhn) and international phone numbers. These are the protected entities.
 
-A name beside a phone number identifies its owner as well as the number does. How much a
+A name in the text of a phone number identifies its owner as well as the number does. How much a
 term reveals is estimated from the whole corpus: with document frequencies n, the pointwise
 mutual information log(N n(term, entity) / (n(term) n(entity))) is the part of the entity's
-information content log(N / n(entity)) that the term discloses. Terms near an entity in at
-least two documents that disclose ``GENERALISE_FROM`` of it are replaced by a general label,
-from ``REMOVE_FROM`` on they are removed.
+information content log(N / n(entity)) that the term discloses. Terms that share at least two
+documents with an entity and disclose ``GENERALISE_FROM`` of it are replaced by a general label,
+from ``REMOVE_FROM`` on they are removed, wherever they stand in a document with that entity.
 
 Built from DataFrame and SQL functions only. Offsets are code points, ends exclusive. Null
 and empty texts hold nothing. Repeated rows each get their own result. Columns other than
@@ -34,8 +34,6 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 #: A word of letters, with the punctuation that may follow it.
 TERM = r"\p{L}{3,}(?=[.,;:!?)]*"
-CONTEXT_WORDS = 4
-CONTEXT_CHARS = 120
 LEAST_DOCUMENTS = 2
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.8
@@ -59,24 +57,8 @@ def holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _words_beside(part: Column, before: bool) -> Column:
-    """Terms next to a value: (term, distance of its start from the value's near edge)."""
-    near = F.right(part, F.lit(CONTEXT_CHARS)) if before else F.left(part, F.lit(CONTEXT_CHARS))
-    words = F.split(near, SPACES)
-    words = F.slice(F.reverse(words) if before else words, 1, CONTEXT_WORDS + 1)
-    # A word cut off by the limit on characters is left out.
-    words = F.when(F.length(part) > CONTEXT_CHARS, F.filter(words, lambda w, i: i + 1 < F.size(words))).otherwise(words)
-
-    def placed(word: Column, i: Column) -> Column:
-        nearer = F.aggregate(F.slice(words, 1, i), F.lit(0), lambda a, w: a + F.length(w) + 1)
-        return F.struct(F.lower(F.regexp_extract(word, f"^{TERM}$)", 0)).alias("term"),
-                        (-(nearer + F.length(word)) if before else nearer).alias("away"))
-    # The part that touches the value is no word of its own unless it is empty.
-    return F.filter(F.transform(words, placed), lambda w, i: (w["term"] != "") & (i > 0))
-
-
 def base_matches(docs: DataFrame) -> DataFrame:
-    """row, doc_id and, per kind, an array of every pattern match with what lies around it."""
+    """row, doc_id, the text if anything matches and, per kind, an array of every pattern match."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
         {kind: F.when(F.col("text").contains({"email": "@", "phone": "+", "ip": "."}.get(kind, "")),
                       F.regexp_extract_all("text", F.lit(pattern), F.lit(0))) for kind, pattern in PATTERNS.items()})
@@ -86,15 +68,14 @@ def base_matches(docs: DataFrame) -> DataFrame:
     def around(kind: str) -> Column:
         parts = F.col(f"{kind}_parts")
         return F.transform(F.when(F.size(kind) > 0, F.col(kind)), lambda value, i: F.struct(
-            value.alias("value"), F.length(F.get(parts, i)).alias("gap"), holds(kind, value).alias("holds"),
-            _words_beside(F.get(parts, i), True).alias("before"),
-            _words_beside(F.get(parts, i + 1), False).alias("after")))
+            value.alias("value"), F.length(F.get(parts, i)).alias("gap"), holds(kind, value).alias("holds")))
 
-    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", *[around(k).alias(k) for k in PATTERNS])
+    text = F.when(F.greatest(*[F.coalesce(F.size(k), F.lit(0)) for k in PATTERNS]) > 0, F.col("text")).alias("text")
+    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", text, *[around(k).alias(k) for k in PATTERNS])
 
 
 def located(matches: DataFrame) -> DataFrame:
-    """One row per value found: row, kind, value, start, end, before, after."""
+    """One row per value found: row, kind, value, start, end."""
     found = None
     for kind in PATTERNS:
         one = matches.filter(F.size(kind) > 0).select("row", F.lit(kind).alias("kind"), F.posexplode(kind).alias("at", "m"))
@@ -102,29 +83,42 @@ def located(matches: DataFrame) -> DataFrame:
     upto = Window.partitionBy("row", "kind").orderBy("at")
     end = F.sum(F.col("m.gap") + F.length("m.value")).over(upto)
     return found.withColumn("end", end).filter("m.holds").select(
-        "row", "kind", "m.value", (F.col("end") - F.length("m.value")).alias("start"), "end", "m.before", "m.after")
-
-
-def revealing_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
-    """Occurrences of terms that disclose an entity near them: row, kind, start, end, disclosed."""
-    near = values.select("row", "kind", "value", F.explode(F.concat(
-        F.transform("before", lambda w: F.struct(w["term"].alias("term"), (F.col("start") + w["away"]).alias("start"))),
-        F.transform("after", lambda w: F.struct(w["term"].alias("term"), (F.col("end") + w["away"]).alias("start"))))).alias("w"))
-    near = stored(near.select("row", "kind", "value", "w.term", "w.start"), "terms-near-values")
-    together = near.groupBy("kind", "value", "term").agg(F.countDistinct("row").alias("n_both")).filter(
+        "row", "kind", "m.value", (F.col("end") - F.length("m.value")).alias("start"), "end")
+
+
+def _terms(text: Column) -> Column:
+    """The distinct terms of a text."""
+    found = F.regexp_extract_all(text, F.lit(f"(?<![^\\x20\\x09-\\x0D]){TERM}(?:{SPACES}|$))"), F.lit(0))
+    return F.array_distinct(F.transform(found, F.lower))
+
+
+def revealing_terms(docs: DataFrame, matches: DataFrame, values: DataFrame) -> DataFrame:
+    """Occurrences of terms that disclose an entity of their document: row, kind, start, end, disclosed."""
+    # A value in fewer documents shares too few with any term.
+    entities = values.groupBy("kind", "value").agg(F.countDistinct("row").alias("n_value")).filter(
+        F.col("n_value") >= LEAST_DOCUMENTS)
+    held = values.select("row", "kind", "value").distinct().join(entities, ["kind", "value"]).groupBy("row").agg(
+        F.collect_list(F.struct("kind", "value")).alias("held"))
+    texts = stored(matches.select("row", "text").join(held, "row"), "texts-with-entities")
+    pairs = texts.select("row", "held", F.explode(_terms(F.col("text"))).alias("term")).select(
+        "row", "term", F.explode("held").alias("e")).select("row", "term", "e.*")
+    together = pairs.groupBy("kind", "value", "term").agg(F.count("*").alias("n_both")).filter(
         F.col("n_both") >= LEAST_DOCUMENTS)
-    entities = values.groupBy("kind", "value").agg(F.countDistinct("row").alias("n_value"))
-    words = F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(f"(?<![^\\x20\\x09-\\x0D]){TERM}(?:{SPACES}|$))"), F.lit(0)))
-    frequency = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    frequency = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = docs.count()
     disclosed = (F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_value"))) /
                  F.nullif(F.log(total / F.col("n_value")), F.lit(0.0)))
     telling = stored(together.join(entities, ["kind", "value"]).join(frequency, "term").select(
         "kind", "value", "term", disclosed.alias("disclosed")).filter(F.col("disclosed") >= GENERALISE_FROM), "telling-terms")
-    return near.join(telling, ["kind", "value", "term"]).groupBy("row", "start", F.length("term").alias("n")).agg(
-        F.max("disclosed").alias("disclosed")).select(
-            "row", F.lit("term").alias("kind"), "start", (F.col("start") + F.col("n")).alias("end"), "disclosed")
+    marked = stored(pairs.join(telling, ["kind", "value", "term"]).groupBy("row", "term").agg(
+        F.max("disclosed").alias("disclosed")), "marked-terms")
+    words = texts.join(marked.select("row").distinct(), "row", "left_semi").select(
+        "row", F.posexplode(F.split("text", SPACES)).alias("at", "word"))
+    upto = Window.partitionBy("row").orderBy("at")
+    start = F.sum(F.length("word") + 1).over(upto) - F.length("word") - 1
+    found = words.withColumn("start", start).withColumn("found", F.regexp_extract("word", f"^{TERM}$)", 0)).filter("found != ''")
+    return found.withColumn("term", F.lower("found")).join(marked, ["row", "term"]).select(
+        "row", F.lit("term").alias("kind"), "start", (F.col("start") + F.length("found")).alias("end"), "disclosed")
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -132,7 +126,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     matches = stored(base_matches(docs), "pattern-matches")
     values = stored(located(matches), "personal-values")
     spans = values.select("row", "kind", "start", "end", F.lit(None).cast("double").alias("disclosed")).unionByName(
-        revealing_terms(docs, values))
+        revealing_terms(docs, matches, values))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     spans = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         F.col("start").cast("long").alias("start"), order.alias("order"), "kind", F.col("end").cast("long").alias("end"),

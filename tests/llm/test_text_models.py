@@ -154,6 +154,18 @@ def test_personal_data(spark):
     assert clean[20] == "plain words here"
 
 
+def test_revealing_terms_far_from_the_value(spark):
+    """The name and the number are made up for the test."""
+    far = " plain words here" * 20
+    text = f"Karoline{far} +49 30 1234567{far} Karoline, {far}"
+    docs = spark.createDataFrame([(i, text) for i in range(3)] + [(20 + i, "plain words here") for i in range(20)],
+                                 "doc_id long, text string")
+    rows = {r.doc_id: r.spans for r in personal_data.personal_spans(docs).collect()}
+    assert [(s.kind, text[s.start:s.end]) for s in rows[0]] == [
+        ("term", "Karoline"), ("phone", "+49 30 1234567"), ("term", "Karoline")]
+    assert rows[20] == []
+
+
 def arc(version, fields, extra, records):
     block = f"{version} 0 Test\n{fields}\n".encode()
     out = b"filedesc://t.arc 0.0.0.0 20200101000000 text/plain %d\n%s\n" % (len(block), block)
