@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from tabmine.llm.tables import picked_rows, stored, text_key
+from tabmine.llm.tables import stored, text_key
 from tabmine.sources.tables import read_table
 
 MAX_LABELLED = 20_000
@@ -220,9 +220,9 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, max_labelled: int =
     return model
 
 
-def scored(docs: DataFrame, model: ToxicityModel, span_from: float = 0.5) -> DataFrame:
-    """doc_id, text_hash, score and the code-point offsets of toxic words, for every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the labelled sample
+def _scores(spark: SparkSession, model: ToxicityModel, span_from: float = 0.5) -> Column:
+    """Score and code-point offsets of toxic words of the column ``text``."""
+    shared = spark.sparkContext.broadcast(model)  # bounded by the labelled sample
 
     @F.pandas_udf(RESULT)
     def score(batches: pd.Series) -> pd.DataFrame:
@@ -236,7 +236,12 @@ def scored(docs: DataFrame, model: ToxicityModel, span_from: float = 0.5) -> Dat
             out.append((model.score(sums), [s for s, _ in spans], [e for _, e in spans]))
         return pd.DataFrame(out, columns=["score", "starts", "ends"])
 
-    return docs.select("doc_id", text_key().alias("text_hash"), score("text").alias("r")).select(
+    return score("text")
+
+
+def scored(docs: DataFrame, model: ToxicityModel, span_from: float = 0.5) -> DataFrame:
+    """doc_id, text_hash, score and the code-point offsets of toxic words, for every row of ``docs``."""
+    return docs.select("doc_id", text_key().alias("text_hash"), _scores(docs.sparkSession, model, span_from).alias("r")).select(
         "doc_id", "text_hash", "r.*")
 
 
@@ -245,10 +250,9 @@ def _part() -> Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The documents that score below ``reject_from``, with all their columns."""
+    """Every row that scores below ``reject_from``, repeated ones too, with all its columns."""
     model = fit(docs, labels, _part() != 1)
-    kept = scored(docs, model).filter(F.col("score") < reject_from)
-    return picked_rows(docs, kept)
+    return docs.filter(_scores(docs.sparkSession, model)["score"] < reject_from)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

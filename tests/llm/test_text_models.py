@@ -59,6 +59,14 @@ def test_evidence_does_not_depend_on_the_number_of_tasks(spark):
     assert counts["plain"] == (10, 190) and counts["grumpf"] == (10, 0)
 
 
+def test_only_toxic_rows_are_rejected(spark, docs):
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    kept = toxicity.without_toxic(docs.unionByName(docs), labels)
+    clean = docs.filter("doc_id IS NULL OR doc_id >= 300 OR doc_id % 3 > 0")
+    assert kept.columns == docs.columns
+    assert Counter(kept.collect()) == Counter(clean.collect() * 2)
+
+
 def test_marginals_equal_plain_forward_backward():
     model = toxicity.ToxicityModel(emit=np.array([-2.0, 1.0, 2.0, 3.0]), move=np.array([[0.5, -0.3], [0.1, 0.7]]))
     levels = [0, 0, 2, 0, 1, 3, 0, 0, 0]
