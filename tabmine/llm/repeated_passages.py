@@ -24,6 +24,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -181,10 +182,10 @@ def _runs(parts: int):
                     rows.append((a["seed"] % parts, text[x:x + LENGTH], text[max(0, x - REACH + 1):x][::-1].ljust(REACH - 1, b"\0"),
                                  a["span"], a["least"], text_id, x))
             rows.sort()
-            by_part, settled, last = {}, [], None
+            by_part, settled, last = {}, set(), None
             for row in rows:
                 if last is not None and row[:5] == last[:5]:
-                    settled += [last[3:], row[3:]]
+                    settled |= {last[3:], row[3:]}
                 else:
                     by_part.setdefault(row[0], []).append(row)
                 last = row
@@ -195,9 +196,9 @@ def _runs(parts: int):
                     "tails": [b"".join(r[1][s:] for r, s in zip(own, shared))], "left": [b"".join(r[2] for r in own)],
                     "facts": [np.array([r[3:] for r in own], np.int64).ravel()]})
             if settled:
-                # Part -1: nothing to compare, these passages are known to repeat.
-                yield pd.DataFrame({"part": [-1], "shared": [None], "sizes": [None], "tails": [None], "left": [None],
-                                    "facts": [np.array(sorted(set(settled)), np.int64).ravel()]})
+                # Nothing to compare, these passages are known to repeat. They stay apart by task, however common they are.
+                yield pd.DataFrame({"part": [-1 - TaskContext.get().partitionId()], "shared": [None], "sizes": [None],
+                                    "tails": [None], "left": [None], "facts": [np.array(sorted(settled), np.int64).ravel()]})
     return run
 
 
@@ -210,6 +211,10 @@ def _decoded(shared: np.ndarray, sizes: np.ndarray, tails: bytes):
 
 
 def _merged(frame: pd.DataFrame) -> pd.DataFrame:
+    """Repeated passages of one part's runs as ranges of bytes; parts below 0 are settled."""
+    if frame["part"].iloc[0] < 0:
+        span, least, text_id, anchor = np.concatenate(frame["facts"].tolist()).reshape(-1, 4).T
+        return pd.DataFrame({"text_id": text_id, "start": anchor - least - span, "end": anchor - least + LENGTH})
     order = merge_runs([_decoded(*r) for r in zip(frame["shared"], frame["sizes"], frame["tails"])])
     begins = np.cumsum([0, *map(len, frame["sizes"])])
     order = np.array(order, np.int64).reshape(-1, 3)
@@ -224,27 +229,22 @@ def _merged(frame: pd.DataFrame) -> pd.DataFrame:
     return _spans(facts[:, 2], facts[:, 3], marked)
 
 
-def _settled(batches):
-    for frame in batches:
-        for flat in frame.facts:
-            span, least, text_id, anchor = np.asarray(flat).reshape(-1, 4).T
-            yield pd.DataFrame({"text_id": text_id, "start": anchor - least - span, "end": anchor - least + LENGTH})
-
-
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(text_id, start, end): byte ranges of ``texts`` (text_id, text) that hold repeated passages."""
-    with scratch(texts.mapInPandas(_anchored, "anchor long, least short, span short, seed long, text_id long"), "anchors") as found:
+    """(text_id, start, end): byte ranges of ``texts`` (text_id, text) that hold repeated passages.
+
+    A plan that joins the result to ``texts`` by text_id moves the texts once for both: they are
+    joined here by the same column, with all their columns.
+    """
+    with scratch(texts.select("text_id", "text").mapInPandas(_anchored, "anchor long, least short, span short, seed long, text_id long"), "anchors") as found:
         twice = found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
         kept = found.join(stored(twice, "repeated-seeds"), "seed")
         of_text = stored(kept.groupBy("text_id").agg(F.collect_set(F.struct("anchor", "least", "span", "seed")).alias("found")),
                          "repeated-anchors")
     n = of_text.agg(F.sum(F.size("found"))).first()[0] or 0
-    runs = stored(texts.join(of_text, "text_id").select("text_id", "text", "found").mapInPandas(
+    runs = texts.join(of_text, "text_id").mapInPandas(
         _runs(n // SUFFIXES_PER_TASK + 1), "part int, shared array<long>, sizes array<long>, tails binary, left binary, "
-        "facts array<long>"), "suffix-runs")
-    spans = "text_id long, start long, end long"
-    return runs.filter("part >= 0").groupBy("part").applyInPandas(_merged, spans).unionByName(
-        runs.filter("part < 0").mapInPandas(_settled, spans))
+        "facts array<long>")
+    return runs.groupBy("part").applyInPandas(_merged, "text_id long, start long, end long")
 
 
 @F.pandas_udf(RESULT)
@@ -268,7 +268,7 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses and keeps when repeated passages are removed."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("text_id", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(docs.select("text_id", "text")).groupBy("text_id").agg(
+    spans = repeated_spans(docs).groupBy("text_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
-    return docs.join(stored(spans, "repeated-spans"), "text_id", "left").select(
+    return docs.join(spans, "text_id", "left").select(
         "doc_id", without_spans("text", "spans").alias("r")).select("doc_id", "r.*")
