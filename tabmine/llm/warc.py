@@ -11,6 +11,11 @@ Of records whose payloads are equal and at least ``least_bytes`` long, one is wr
 payloads are always responses. Which record is the response is up to ``prefer``, a column
 over url, archived_at, http_head and record_id; the largest value wins.
 
+Archives are read twice: first to decide on revisits, from sizes and digests alone, then to write each
+file's records with these decisions. So payloads never leave the task that reads them. Payloads
+count as equal by SHA-256; the SHA-1 digest, for which different files with one value are known,
+is only written into the header.
+
 Archives may be plain or gzip-compressed. One file is read by one task, record by record,
 so executors need memory for a (compressed) file, not for what it expands to. A record cut
 short by the end of its file keeps the bytes there are and is marked as truncated. A header
@@ -30,10 +35,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmine.llm.tables import stored
+
 LEAST_REVISIT_BYTES = 1000
+#: Revisits that are sent to every task at once, about 150 bytes each.
+REVISITS_AT_ONCE = 500_000
 BATCH_BYTES = 8 << 20
 RECORD = ("record_id string, url string, ip string, archived_at string, mime string, truncated boolean, "
-          "http_head binary, payload binary, payload_bytes long, digest string")
+          "http_head binary, payload binary, payload_bytes long, digest string, payload_sha256 string")
 ENTRY = ("record_id string, record_type string, refers_to string, url string, archived_at string, "
          "http_head string, payload_bytes long, digest string")
 
@@ -81,7 +90,7 @@ def _parsed_arcs(batches):
                 ident = uuid.uuid5(uuid.NAMESPACE_URL, f"{name}#{place}")
                 rows.append((f"urn:uuid:{ident}", head["url"], head.get("ip-address"), head.get("archive-date"),
                              head.get("content-type"), len(block) < int(head["archive-length"]), http, payload,
-                             len(payload), hashlib.sha1(payload).hexdigest()))
+                             len(payload), hashlib.sha1(payload).hexdigest(), hashlib.sha256(payload).hexdigest()))
                 size += len(block)
                 if size > BATCH_BYTES:
                     yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
@@ -90,25 +99,23 @@ def _parsed_arcs(batches):
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """The captured records of all ARC files below ``path``."""
+def read_arc(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The captured records of all ARC files below ``path``, or of the files it lists."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInPandas(_parsed_arcs, RECORD)
 
 
-def with_revisits(records: DataFrame, prefer: Column, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """Adds ``refers_to``, the record that a revisit repeats; null for responses."""
-    repeated = (records.filter(F.col("payload_bytes") >= least_bytes)
-                .groupBy(F.col("digest").alias("_digest"), F.col("payload_bytes").alias("_bytes"))
-                .agg(F.count("*").alias("_n"), F.max(F.struct(prefer, "record_id"))["record_id"].alias("refers_to"))
-                .filter("_n > 1").drop("_n"))
-    joined = records.join(repeated, (F.col("digest") == F.col("_digest")) &
-                          (F.col("payload_bytes") == F.col("_bytes")), "left").drop("_digest", "_bytes")
-    return joined.withColumn("refers_to", F.when(F.col("refers_to") != F.col("record_id"), F.col("refers_to")))
+def revisits(records: DataFrame, prefer: Column, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
+    """(record_id, refers_to) of the ``records`` that repeat another one's payload."""
+    facts = stored(records.filter(F.col("payload_bytes") >= least_bytes).select(
+        "record_id", "payload_sha256", prefer.alias("prefer")), "archive-payloads")
+    repeated = facts.groupBy("payload_sha256").agg(
+        F.count("*").alias("n"), F.max(F.struct("prefer", "record_id"))["record_id"].alias("refers_to")).filter("n > 1")
+    return facts.join(repeated, "payload_sha256").filter("refers_to <> record_id").select("record_id", "refers_to")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write ``records`` (as from ``with_revisits``) as compressed WARC files, one per partition."""
+    """Add ``records``, with the column ``refers_to`` (null for responses), to ``path`` as compressed WARC files."""
     revisit, http = F.col("refers_to").isNotNull(), F.length("http_head") > 0
     block = F.when(revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
     date = F.date_format(F.try_to_timestamp(F.rpad("archived_at", 14, "0"), F.lit("yyyyMMddHHmmss")),
@@ -133,7 +140,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("Content-Length", F.coalesce(F.length(block), F.lit(0)).cast("string")), F.lit("\r\n"))
     # A cast from binary keeps every byte, and records end with two line breaks.
     (records.select(F.concat(head.cast("binary"), block).cast("string").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").mode("append").text(path))
 
 
 def warc_records(stream: io.BufferedIOBase, name: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -172,8 +179,34 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInPandas(_parsed_warcs, ENTRY)
 
 
-def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, prefer: Column | None = None) -> DataFrame:
+def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, prefer: Column | None = None,
+                     revisits_at_once: int = REVISITS_AT_ONCE) -> DataFrame:
     """Convert all ARC files below ``arc_path`` and return the written records as read back."""
     records = read_arc(spark, arc_path)
-    write_warc(with_revisits(records, F.col("archived_at") if prefer is None else prefer), warc_path)
+    found = stored(revisits(records, F.col("archived_at") if prefer is None else prefer), "archive-revisits")
+    shares = -(-found.count() // revisits_at_once)
+    if shares <= 1:
+        write_warc(records.join(F.broadcast(found), "record_id", "left"), warc_path)
+        return read_warc(spark, warc_path)
+    # Too many revisits for every task to hold: one share of the files after the other, with its own revisits.
+    share = F.pmod(F.xxhash64("path"), F.lit(shares))
+    files = spark.read.format("binaryFile").load(arc_path).select("path")
+    for k in range(shares):
+        names = [row["path"] for row in files.filter(share == k).collect()]
+        if names:
+            records = read_arc(spark, names)
+            own = stored(found.join(records.select("record_id"), "record_id"), "archive-revisits")
+            write_warc(records.join(F.broadcast(own), "record_id", "left"), warc_path)
     return read_warc(spark, warc_path)
+
+
+def resolved(entries: DataFrame, name: Column) -> DataFrame:
+    """``entries`` (as from ``read_warc``) with ``name``, and for revisits what their response tells.
+
+    That is ``payload_bytes``, and ``original``, the response's name (null for responses).
+    """
+    entries = stored(entries.withColumn("name", name), "warc-entries")
+    responses = entries.filter("record_type = 'response'")
+    whole = responses.select(F.col("record_id").alias("refers_to"), F.col("name").alias("original"), "payload_bytes")
+    repeats = entries.filter("record_type = 'revisit'").drop("payload_bytes").join(whole, "refers_to")
+    return responses.withColumn("original", F.lit(None).cast(entries.schema["name"].dataType)).unionByName(repeats)
