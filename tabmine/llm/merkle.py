@@ -190,10 +190,10 @@ def lowest_blocks(found: list[DataFrame], roots: DataFrame, block_levels: int) -
 
 
 def proved(rows: DataFrame, blocks: DataFrame, block_levels: int = BLOCK_LEVELS) -> DataFrame:
-    """``rows`` (tree, place, digest, claimed, further columns) with ``folded_root`` and ``proof``.
+    """``rows`` (tree, place, digest, claimed, further columns) with ``subroot``, ``folded_root`` and ``proof``.
 
-    ``folded_root`` follows from ``claimed`` (null: ``digest``) and the siblings stored in the
-    blocks; ``proof`` is the digest of these siblings.
+    ``blocks`` are the lowest ones, each with its tree's ``subroot``. ``folded_root`` follows from ``claimed``
+    (null: ``digest``) and the siblings stored in the blocks; ``proof`` is the digest of these siblings.
     """
     columns = rows.columns
 
@@ -203,10 +203,11 @@ def proved(rows: DataFrame, blocks: DataFrame, block_levels: int = BLOCK_LEVELS)
         paths = siblings(np.frombuffer(block["nodes"], "S64"), block["height"], inside)
         ends = [folded(claimed or leaf, path + block["above"]) for claimed, leaf, path in
                 zip(group["claimed"].to_pylist(), group["digest"].to_pylist(), paths)]
-        return (group.select(columns).append_column("folded_root", pa.array([e[0] for e in ends], pa.string()))
+        subroot = pa.array([block["subroot"]] * len(ends), pa.string())
+        return (group.select(columns).append_column("subroot", subroot).append_column("folded_root", pa.array([e[0] for e in ends], pa.string()))
                 .append_column("proof", pa.array([e[1] for e in ends], pa.string())))
 
-    schema = rows.withColumns({"folded_root": F.lit(""), "proof": F.lit("")}).schema
+    schema = rows.withColumns({"subroot": F.lit(""), "folded_root": F.lit(""), "proof": F.lit("")}).schema
     rows = rows.withColumn("block", F.shiftright("place", block_levels))
     return rows.groupBy("tree", "block").cogroup(blocks.groupBy("tree", "block")).applyInArrow(fold, schema)
 
@@ -234,9 +235,8 @@ def manifest(docs: DataFrame, claimed: Column | None = None, block_levels: int =
     above = leaf_paths(lowest_blocks(top_found, roots.select("tree", F.lit("").alias("above")), block_levels), block_levels)
     above = languages.join(above, ["tree", "place"]).select(F.col("name").alias("tree"), "above")
 
-    rows = proved(leaves, lowest_blocks(found, above, block_levels), block_levels)
-    named = rows.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
-    return named.withColumn("root", F.lit(root and root["digest"]).cast("string")).select(
+    blocks = lowest_blocks(found, above, block_levels).join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
+    return proved(leaves, blocks, block_levels).withColumn("root", F.lit(root and root["digest"]).cast("string")).select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof", "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
 
