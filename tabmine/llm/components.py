@@ -41,12 +41,15 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` (node, first_id) with component_id, the smallest first_id reachable over ``links``."""
+    """``nodes`` (node, first_id) with component_id, the smallest first_id reachable over ``links``.
+
+    ``class`` is the smallest node reachable: it tells classes apart whose ids are null or repeated.
+    """
     classes = components(links).withColumnRenamed("node", "_node")
     nodes = nodes.join(classes, nodes["node"] == classes["_node"], "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("class"))
     smallest = nodes.groupBy("class").agg(F.min("first_id").alias("component_id"))
-    return nodes.join(smallest, "class").select("node", "component_id")
+    return nodes.join(smallest, "class").select("node", "component_id", "class")
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

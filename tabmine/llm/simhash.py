@@ -152,21 +152,25 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, tile: int = T
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, print, component_id (smallest doc_id reachable) and text_hash."""
+    """One row per document: doc_id, print, component_id (smallest doc_id reachable), class and text_hash.
+
+    ``class`` is the smallest fingerprint reachable. Unlike component_id it differs between
+    classes whose ids are null or repeated.
+    """
     rows = stored(docs.select("doc_id", text_key().alias("text_hash"),
                               fingerprints("text", F.lit(words)).alias("print")), "fingerprints")
     distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     of_print = stored(smallest_reachable(
         distinct.withColumnRenamed("print", "node"), fingerprint_links(distinct.select("print"), max_bits)),
         "fingerprint-classes").withColumnRenamed("node", "print")
-    return rows.join(of_print, "print").select("doc_id", "print", "component_id", "text_hash")
+    return rows.join(of_print, "print").select("doc_id", "print", "component_id", "class", "text_hash")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each class, that with the smallest doc_id, with all its columns."""
     rows = stored(near_duplicates(docs, words, max_bits), "near-duplicates")
-    best = rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k"),
-                                            F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("k2"))
+    best = rows.groupBy("class").agg(F.min(F.struct("doc_id", "text_hash")).alias("k"),
+                                     F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("k2"))
     return picked_rows(docs, best.select(F.coalesce("k2", "k").alias("k")).select("k.doc_id", "k.text_hash"))
 
 

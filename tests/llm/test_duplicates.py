@@ -101,7 +101,15 @@ def test_simhash_classes(docs, texts):
     got = Counter((r.doc_id, r["print"] % 2 ** 64, r.component_id) for r in simhash.near_duplicates(docs).collect())
     assert got == Counter((i, p, c) for (i, _), p, c in zip(texts, prints, classes))
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
-    assert simhash.without_near_duplicates(docs).count() == len(set(classes))
+    # Rows with null or repeated ids may belong to several classes, so these are counted by fingerprint.
+    by_print = reachable(sorted(set(prints)), lambda a, b: (sorted(set(prints))[a] ^ sorted(set(prints))[b]).bit_count() <= 3)
+    assert simhash.without_near_duplicates(docs).count() == len(set(by_print))
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_unrelated_texts_with_one_id_all_stay(spark, doc_id):
+    unrelated = spark.createDataFrame([(doc_id, words(s, 200)) for s in (21, 22, 23)] * 2, "doc_id long, text string")
+    assert {r.text for r in simhash.without_near_duplicates(unrelated).collect()} == {words(s, 200) for s in (21, 22, 23)}
 
 
 def test_simhash_links_in_tiles(spark):
