@@ -42,9 +42,10 @@ def domain_of(source: Column) -> Column:
 def shared_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
     """Adds ``budget`` to sibling nodes (capacity, weight, total): total by weight up to capacity.
 
-    Siblings are filled in the order in which their capacity runs out, so one pass finds
+    A weight of 0 gives nothing. Siblings are filled in the order in which their capacity runs out, so one pass finds
     who is full; the others share the rest by weight.
     """
+    nodes = nodes.withColumn("capacity", F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0))
     family = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
     order = family.orderBy(F.col("capacity") / F.nullif("weight", F.lit(0.0)), *[c for c in LEVELS if c in nodes.columns])
     full_before = F.coalesce(F.sum("capacity").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -61,12 +62,18 @@ def shared_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, total: Column, weights: dict[str, float], max_epochs: int) -> DataFrame:
     """Token budget of every leaf (the three levels, tokens)."""
     known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else None
-    leaves = stored(leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs))), "mixing-leaves")
+
+    def weight(depth: int) -> Column:
+        return F.coalesce(known[F.concat_ws("/", *LEVELS[:depth])], F.lit(1.0)) if weights else F.lit(1.0)
+
+    # What lies below a weight of 0 is never taken, so it adds nothing to the capacity above it.
+    usable = F.least(*[weight(depth) for depth in range(1, len(LEVELS) + 1)]) > 0
+    leaves = stored(leaves.withColumn("capacity", F.when(usable, F.col("tokens") * F.lit(float(max_epochs))).otherwise(0.0)),
+                    "mixing-leaves")
     above = leaves.agg(total.cast("double").alias("budget"))
     for depth in range(1, len(LEVELS) + 1):
         path, parents = list(LEVELS[:depth]), list(LEVELS[:depth - 1])
-        weight = F.coalesce(known[F.concat_ws("/", *path)], F.lit(1.0)) if weights else F.lit(1.0)
-        nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight)
+        nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight(depth))
         above = above.select(*parents, F.col("budget").alias("total"))
         nodes = nodes.join(above, parents) if parents else nodes.crossJoin(above)  # one row: the tree's root
         above = stored(shared_out(nodes, parents), "mixing-level")
