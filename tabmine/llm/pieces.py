@@ -7,8 +7,10 @@ dropout rate. Each document uses one of ``variants`` segmentations, chosen by it
 word is split differently across the corpus, yet a repeated or recomputed task gives the
 same pieces. With rate 0 the pieces are those of the model itself.
 
-No piece spans a word boundary, so each distinct word of a batch is segmented once, all
-words together in array operations, and texts are put together from their words.
+No piece spans a word boundary, so each distinct word of a batch is segmented once, and texts are
+put together from their words. Short words are merged all together in array operations, one merge each
+in a round. Longer ones, such as text without spaces, have an agenda of candidate merges, best first,
+which takes time in proportion to their length. Both make the same pieces.
 
 Decoding returns the text exactly, whatever the dropout: white space, characters outside
 the vocabulary (as bytes) and the model's own space mark included. A null text has null
@@ -20,6 +22,8 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,8 @@ SEED = 11
 SPACE = "▁"
 #: A word with the spaces before it; line breaks and tabs stand alone.
 UNIT = re.compile(r" *[^ \n\t\r]+| +|[\n\t\r]")
+#: Words with more characters are merged by an agenda.
+LONG_WORD = 64
 #: Characters of text that are segmented together.
 SLICE_CHARS = 2_000_000
 
@@ -50,6 +56,11 @@ class Vocabulary:
     merged: np.ndarray           # id of the merged piece, by pair
     rank: np.ndarray             # order in which pieces merge, by id (0 first)
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """(rank, merged piece) by pair."""
+        return dict(zip(self.pairs.tolist(), zip(self.rank[self.merged].tolist(), self.merged.tolist())))
+
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         from sentencepiece import SentencePieceProcessor
@@ -77,11 +88,45 @@ class Vocabulary:
         return cls(pieces, letters, byte_ids, pairs, np.array([merges[p] for p in pairs.tolist()], np.int32), rank)
 
 
-def _mixed_bits(x: np.ndarray) -> np.ndarray:
+def _mixed_bits(x: np.ndarray | int) -> np.ndarray | int:
     """A 64-bit finaliser: every input bit changes about half of the output bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & 0xFFFFFFFFFFFFFFFF
+    x = (x ^ (x >> 27)) * 0x94D049BB133111EB & 0xFFFFFFFFFFFFFFFF
+    return x ^ (x >> 31)
+
+
+def merged_by_agenda(letters: np.ndarray, key: int, vocabulary: Vocabulary, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of one word, given the pieces of its letters, and where they start."""
+    n, merges = len(letters), vocabulary.merges
+    piece, after, before = letters.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+    limit = int(dropout * 2 ** 64)
+
+    def candidate(left: int) -> tuple[int, int, int, int, int] | None:
+        """The merge of the pieces at ``left`` and after it: rank, place, end and both pieces."""
+        right = after[left] if left >= 0 else n
+        if right >= n or piece[left] < 0 or piece[right] < 0:
+            return None
+        found = merges.get(piece[left] << 32 | piece[right])
+        return found and (found[0], left, after[right], piece[left], piece[right])
+
+    def kept(found: tuple | None) -> bool:
+        return found is not None and (not limit or _mixed_bits(key ^ _mixed_bits(found[1] << 32 | (found[2] - found[1]))) >= limit)
+
+    agenda = list(filter(kept, map(candidate, range(n - 1))))
+    heapify(agenda)
+    while agenda:
+        _, left, end, *pair = heappop(agenda)
+        right = after[left]
+        if right >= n or after[right] != end or [piece[left], piece[right]] != pair:
+            continue  # one of the two has been merged since
+        piece[left], after[left], after[right] = merges[pair[0] << 32 | pair[1]][1], end, n
+        piece[right] = -2
+        if end < n:
+            before[end] = left
+        for found in filter(kept, (candidate(before[left]), candidate(left))):
+            heappush(agenda, found)
+    start = np.flatnonzero(np.array(piece) != -2)
+    return np.array(piece, np.int32)[start], start
 
 
 def segmented(words: list[str], keys: np.ndarray, vocabulary: Vocabulary, dropout: float) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +137,13 @@ def segmented(words: list[str], keys: np.ndarray, vocabulary: Vocabulary, dropou
     start = np.arange(len(points))
     piece = vocabulary.letters[points]
     done_piece, done_start = [], []
+    begins = np.cumsum(sizes) - sizes
+    for long in np.flatnonzero(sizes > LONG_WORD).tolist():
+        own, places = merged_by_agenda(piece[begins[long]:begins[long] + sizes[long]], int(keys[long]), vocabulary, dropout)
+        done_piece.append(own)
+        done_start.append(places + begins[long])
+    short = (sizes <= LONG_WORD)[word]
+    piece, start, word = piece[short], start[short], word[short]
     while len(piece):
         # Candidate merges of neighbours in one word.
         pair = piece[:-1].astype(np.int64) << 32 | piece[1:]
@@ -99,8 +151,9 @@ def segmented(words: list[str], keys: np.ndarray, vocabulary: Vocabulary, dropou
         valid = (vocabulary.pairs[at] == pair) & (word[:-1] == word[1:]) & (piece[:-1] >= 0) & (piece[1:] >= 0)
         here = np.flatnonzero(valid)
         if dropout and len(here):
-            end = np.append(start[1:], len(points))[here + 1]
-            first = start[here] - np.cumsum(sizes)[word[here]] + sizes[word[here]]
+            # The next piece left may belong to a later word.
+            end = np.minimum(np.append(start[1:], len(points))[here + 1], (begins + sizes)[word[here]])
+            first = start[here] - begins[word[here]]
             place = (first << 32 | (end - start[here])).astype(np.uint64)
             draw = _mixed_bits(keys[word[here]] ^ _mixed_bits(place))
             here = here[draw >= np.uint64(int(dropout * 2 ** 64))]

@@ -8,6 +8,7 @@ import io
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -126,6 +127,42 @@ def test_pieces_round_trip(spark):
     assert len({tuple(r.ids) for r in rows if r.doc_id is not None and r.doc_id % len(texts) == 0}) > 1
 
 
+def test_agenda_makes_the_same_pieces(monkeypatch):
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(["the", "ing", "a", "b", "汉", "é", "ß", "\0", "tion", "xx"], k=rng.randint(1, 60))) for _ in range(200)]
+    for dropout in (0.0, 0.1, 0.6):
+        found = []
+        for longest in (0, 10_000):
+            monkeypatch.setattr(pieces, "LONG_WORD", longest)
+            found.append([x.tolist() for x in pieces.encode(texts, np.arange(200) % 4, vocabulary, dropout)])
+        assert found[0] == found[1]
+
+
+def test_a_million_characters_without_a_space():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    vocabulary = pieces.Vocabulary.load(path)
+    text = "".join(random.Random(7).choices("etaoinshrdlu", k=1_000_000))
+    began = time.monotonic()
+    ids, _ = pieces.encode([text], np.zeros(1, int), vocabulary)
+    assert pieces.decode(ids, vocabulary) == text and time.monotonic() - began < 60
+    from sentencepiece import SentencePieceProcessor
+    assert pieces.encode([text[:3000]], np.zeros(1, int), vocabulary, 0.0)[0].tolist() == SentencePieceProcessor(
+        model_file=path).encode(text[:3000])
+
+
+def test_weight_zero_gives_its_share_to_the_others(spark):
+    nodes = spark.createDataFrame([("a", 0.0, 100.0), ("b", 1.0, 10.0), ("c", 1.0, 1000.0)], "_domain string, weight double, capacity double")
+    got = {r._domain: r.budget for r in mixing.shared_out(nodes.withColumn("total", F.lit(100.0)), []).collect()}
+    assert got == pytest.approx({"a": 0, "b": 10, "c": 90})
+    # Nothing below "web" can be used, so the other domain gets all, up to what it holds.
+    leaves = spark.createDataFrame([("web", "en", "a", 500), ("curated", "en", "b", 50), ("curated", "de", "b", 500)],
+                                   "_domain string, _lang string, _source string, tokens long")
+    weights = {"web/en": 0.0, "curated/en": 3.0}
+    got = {(r._domain, r._lang): r.budget for r in mixing.leaf_budgets(leaves, F.lit(400.0), weights, 1).collect()}
+    assert got == pytest.approx({("web", "en"): 0, ("curated", "en"): 50, ("curated", "de"): 350})
+
+
 def test_budgets_fill_siblings_first(spark):
     leaves = spark.createDataFrame([("web", "en", "a", 100), ("web", "de", "a", 1000), ("curated", "en", "b", 1000)],
                                    "_domain string, _lang string, _source string, tokens long")
@@ -186,15 +223,21 @@ def test_archives(spark, tmp_path):
     large, http = b"\xff\r\n\r\nWARC/1.0\r\n" * 100, b"HTTP/1.1 200 OK\r\n\r\n"
     one = arc(1, "URL IP-address Archive-date Content-type Archive-length", "", [("http://a/", http + large), ("http://b/ c", http + b"small")])
     two = arc(2, "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
-              "200 - - 0 f ", [("http://d/", http + large), ("http://e/", http + b"small"), ("http://f/", b"")])
+              "200 - - 0 f ", [("http://c/", http + large), ("http://d/", http + large), ("http://e/", http + b"small"), ("http://f/", b"")])
     (tmp_path / "arc").mkdir()
     (tmp_path / "arc" / "one.arc").write_bytes(one)
     (tmp_path / "arc" / "two.arc.gz").write_bytes(gzip.compress(two))
     got = {r.url: r for r in warc.convert_archives(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", F.col("url")).collect()}
     assert {u: r.record_type for u, r in got.items()} == {
-        "http://a/": "revisit", "http://b/ c": "response", "http://d/": "response", "http://e/": "response", "http://f/": "response"}
+        "http://a/": "revisit", "http://b/ c": "response", "http://c/": "revisit", "http://d/": "response", "http://e/": "response", "http://f/": "response"}
     assert got["http://a/"].refers_to == got["http://d/"].record_id
     assert got["http://a/"].digest == got["http://d/"].digest == hashlib.sha1(large).hexdigest()
     assert got["http://d/"].payload_bytes == len(large) and got["http://d/"].archived_at == "2020-01-02T03:04:05Z"
+    shares = warc.convert_archives(spark, f"{tmp_path}/arc", f"{tmp_path}/shares", F.col("url"), revisits_at_once=1)
+    assert Counter(shares.collect()) == Counter(got.values())
+    named = {r.name: (r.payload_bytes, r.original) for r in warc.resolved(shares, F.col("url")).collect()}
+    assert named["http://a/"] == (len(large), "http://d/") and named["http://f/"] == (0, None) and len(named) == 6
+    (tmp_path / "none").mkdir()
+    assert warc.convert_archives(spark, f"{tmp_path}/none", f"{tmp_path}/nothing").count() == 0
     with pytest.raises(ValueError, match="no ARC header"):
         list(warc.arc_records(io.BytesIO(one.replace(b"http://a/ 1.2.3.4", b"http://a/")), "bad"))
