@@ -159,6 +159,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, KINDS),
+    return found.select("doc_id", *[count(kind) for kind in KINDS if kind != "term"],
                         F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
-                        joined(F.col("spans")).alias("spans"))
+                        joined(F.col("spans")).alias("spans"), count("term"))
