@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
 from tabmine.operators.ratings import clean_ratings, rated_pairs
+from tabmine.operators.setjoin import similar_sets
 from tabmine.session import run_dir
 from tabmine.sources import tables
 from tabmine.sources.lines import rating_lines
@@ -101,6 +102,12 @@ def _num_text(name: str):
     return F.coalesce(F.format_string("%.6f", F.col(name)), F.lit("null"))
 
 
+def user_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users (with five rated items at least) who share a fifth or more of all that either rated."""
+    pairs = similar_sets(rated_pairs(tables.ratings(spark, folder)), "user_id", "item_id", "0.2", least=5)
+    return pairs.select(F.col("user_id_a").alias("user_a"), F.col("user_id_b").alias("user_b"), "n_common", "similarity")
+
+
 def item_pair_similarity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whole job: Pearson, co-rated cosine and Jaccard for every co-rated pair,
     written as text lines ``(a, b)<TAB>pearson<TAB>cosine<TAB>jaccard``."""
@@ -340,3 +347,13 @@ ITEMCF_SCORES_SQL = _scores_sql(ITEM_COOCCURRENCE_SIMILARITY_SQL) + \
 ITEMCF_COOCCURRENCE_TOP30_SQL = _top30_sql(ITEM_COOCCURRENCE_SIMILARITY_SQL)
 ITEMCF_COSINE_TOP30_SQL = _top30_sql(ITEM_COSINE_SIMILARITY_SQL)
 ITEMCF_EUCLIDEAN_TOP30_SQL = _top30_sql(ITEM_EUCLIDEAN_SIMILARITY_SQL)
+
+USER_LOOKALIKES_SQL = """
+WITH r AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE rating IS NOT NULL),
+n AS (SELECT user_id, count(*) AS n FROM r GROUP BY user_id HAVING count(*) >= 5),
+pairs AS (SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common
+  FROM r a JOIN r b ON a.item_id = b.item_id AND a.user_id < b.user_id GROUP BY ALL)
+SELECT user_a, user_b, n_common, n_common / (x.n + y.n - n_common) AS similarity
+FROM pairs JOIN n x ON x.user_id = user_a JOIN n y ON y.user_id = user_b
+WHERE 6 * n_common >= x.n + y.n
+"""

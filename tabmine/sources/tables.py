@@ -8,12 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabmine.session import run_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` in a fresh folder of ``job`` and read it back.
+
+    What follows starts from the files: lost executors cost a read, not a recomputation.
+    """
+    out = run_dir(df.sparkSession, job)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "purchases").select(
         "txn_id", "customer_id", "txn_date", "amount", "loaded_at")
