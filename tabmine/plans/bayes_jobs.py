@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.functions.columns import unit_hash
-from tabmine.operators import bayes
+from tabmine.operators import bayes, sparse_bayes
 from tabmine.operators.metrics import classification_summary, prediction_preview
 from tabmine.session import run_dir
 from tabmine.sources import tables
@@ -85,14 +85,25 @@ def nb_multinomial_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bernoulli_input_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored count vectors that a Bernoulli model refuses because an entry is neither 0 nor 1."""
-    return bayes.refused_vectors(tables.count_vectors(spark, folder), "vec_id")
+    """The stored count vectors that a Bernoulli model refuses because an entry is neither 0 nor 1.
+
+    Only input without such vectors is fitted, and the model stored.
+    """
+    vectors = tables.count_vectors(spark, folder)
+    refused = tables.stored(bayes.refused_vectors(vectors, "vec_id"), "bernoulli_input_validation")
+    if refused.isEmpty():
+        tables.stored(bernoulli_model(bayes.valid_vectors(vectors, "vec_id", WIDTH)), "bernoulli_model")
+    return refused
+
+
+def bernoulli_model(vectors: DataFrame) -> DataFrame:
+    """Bernoulli naive Bayes model (smoothing 1) of vectors of bits; any other entry fails the job."""
+    return bayes.fit_vector_model(bayes.class_feature_sums(bayes.only_bits(vectors), WIDTH), WIDTH, "bernoulli")
 
 
 def nb_bernoulli_model(spark: SparkSession, folder: str) -> DataFrame:
     """Bernoulli naive Bayes model (smoothing 1) on presence bits, one row per (label, feature)."""
-    bits = bayes.only_bits(bayes.presence_bits(_valid(spark, folder)))
-    return bayes.fit_vector_model(bayes.class_feature_sums(bits, WIDTH), WIDTH, "bernoulli")
+    return bernoulli_model(bayes.presence_bits(_valid(spark, folder)))
 
 
 def nb_vector_classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +134,25 @@ def _train_evaluate(spark: SparkSession, folder: str, model_type: str) -> DataFr
     return result
 
 
+def customer_segment_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: tell customers' market segments from the parts they bought.
+
+    A multinomial model as wide as the catalogue is fitted on 60% of the customers, stored and reloaded,
+    and classifies all others, those without a segment included.
+    """
+    out = run_dir(spark, "customer_segment_bayes")
+    orders = tables.read_table(spark, folder, "orders").select("o_orderkey", F.col("o_custkey").alias("id"))
+    items = tables.read_table(spark, folder, "lineitem").select("l_orderkey", F.col("l_partkey").alias("feature"))
+    bought = tables.stored(items.join(orders, items["l_orderkey"] == orders["o_orderkey"]).filter(
+        "id IS NOT NULL AND feature IS NOT NULL").groupBy("id", "feature").agg(F.count("*").alias("x")), "customer_parts")
+    customers = tables.read_table(spark, folder, "customer").select(F.col("c_custkey").alias("id"), F.col("c_mktsegment").alias("label"))
+    train = F.col("label").isNotNull() & (unit_hash("id", 11) < 0.6)
+    sparse_bayes.fit(customers.filter(train), bought).write.parquet(f"{out}/model")
+    model = spark.read.parquet(f"{out}/model")
+    return sparse_bayes.classify(customers.filter(~train), bought, model).select(
+        F.col("id").alias("c_custkey"), F.col("label").alias("segment"), "prediction")
+
+
 def count_bayes_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Whole job: 60/40 split, multinomial model stored and reloaded, held-out accuracy."""
     return _train_evaluate(spark, folder, "multinomial")
@@ -242,3 +272,22 @@ SELECT vec_id, true_label AS label, label AS prediction, score FROM (
   SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, label) AS r FROM sc)
 WHERE r = 1
 """
+
+CUSTOMER_SEGMENT_BAYES_SQL = """
+WITH x AS (SELECT o_custkey AS c, l_partkey AS p, count(*) AS x FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+  WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL GROUP BY ALL),
+split AS (SELECT c_custkey AS c, c_mktsegment AS label, c_mktsegment IS NOT NULL AND
+  ('0x' || substr(md5('11:' || c_custkey), 1, 8))::BIGINT / 4294967296 < 0.6 AS train FROM customer),
+classes AS (SELECT label, count(*) AS n FROM split WHERE train GROUP BY label),
+sums AS (SELECT label, p, sum(x) AS s FROM x JOIN split USING (c) WHERE train GROUP BY label, p),
+parts AS (SELECT DISTINCT p FROM sums),
+model AS (SELECT label, p, ln(coalesce(s, 0) + 1)
+    - ln(sum(coalesce(s, 0)) OVER (PARTITION BY label) + (SELECT count(*) FROM parts)) AS theta
+  FROM classes CROSS JOIN parts LEFT JOIN sums USING (label, p)),
+terms AS (SELECT c, model.label, sum(x * theta) AS s FROM x JOIN split USING (c) JOIN model USING (p) WHERE NOT train GROUP BY ALL),
+scores AS (SELECT split.c, split.label AS segment, classes.label, round(ln(classes.n + 1)
+    - ln((SELECT sum(n) + count(*) FROM classes)) + coalesce(s, 0), 9) AS score
+  FROM split CROSS JOIN classes LEFT JOIN terms ON terms.c = split.c AND terms.label = classes.label WHERE NOT train)
+SELECT c AS c_custkey, split.label AS segment, prediction FROM split LEFT JOIN (SELECT c, label AS prediction FROM scores
+  QUALIFY row_number() OVER (PARTITION BY c ORDER BY score DESC, label) = 1) USING (c) WHERE NOT train
+"""

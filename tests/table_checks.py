@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["purchases", "ratings", "friend_lists", "weather_obs", "car_listings",
-          "sparse_points", "count_vectors", "raw_lines"]
+          "sparse_points", "count_vectors", "raw_lines", "customer", "orders", "lineitem"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
