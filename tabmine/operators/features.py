@@ -36,22 +36,23 @@ def dummy_encode(df: DataFrame, column: str, levels: list[str], baseline: str,
     return out.drop(column)
 
 
-def encode_fuel(cars: DataFrame) -> DataFrame:
+def encode_fuel(cars: DataFrame, *more: str) -> DataFrame:
     """Adverts (one per listing_id) with fuel_cng/fuel_diesel instead of fuel_type,
-    plus ``known_fuel``; unknown or null fuel types have known_fuel false."""
+    plus ``known_fuel``; unknown or null fuel types have known_fuel false.
+    Columns named in ``more`` are kept too."""
     cng, diesel = fuel_indicators(F.col("fuel_type"))
     return cars.dropDuplicates(["listing_id"]).select(
         "listing_id", "price", "age", "km", cng.alias("fuel_cng"),
         diesel.alias("fuel_diesel"), "hp", "met_color", "automatic", "cc", "doors", "weight",
-        "fuel_type", cng.isNotNull().alias("known_fuel"))
+        "fuel_type", cng.isNotNull().alias("known_fuel"), *more)
 
 
-def clean_cars(cars: DataFrame, need_price: bool = False) -> DataFrame:
+def clean_cars(cars: DataFrame, need_price: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """Encoded adverts with a known fuel type and all eight numeric fields."""
     ok = F.col("known_fuel")
     for c in CAR_NUMERIC + (["price"] if need_price else []):
         ok = ok & F.col(c).isNotNull()
-    return encode_fuel(cars).filter(ok).withColumn(
+    return encode_fuel(cars, *more).filter(ok).withColumn(
         "features", F.array(*[F.col(c).cast("double") for c in CAR_FEATURES]))
 
 

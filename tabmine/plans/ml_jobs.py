@@ -15,7 +15,7 @@ from pyspark.ml.classification import (DecisionTreeClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ from tabmine.operators import als
 from tabmine.operators import features as fx
 from tabmine.operators.metrics import classification_summary, prediction_preview, regression_error
 from tabmine.operators.ratings import clean_ratings
+from tabmine.operators.trees import ruled, tree_rules
 from tabmine.session import run_dir
 from tabmine.sources import tables
 
@@ -270,6 +271,26 @@ def car_price_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
     return _regressor_summary(train, model.transform(test))
 
 
+def car_price_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: the car price tree, saved, as a table of rules; the adverts without a price are priced from the
+    table alone, and the saved tree has to give the same prices."""
+    out = run_dir(spark, "car_price_tree_rules")
+    cars = fx.clean_cars(tables.car_listings(spark, folder)).withColumn("vector", array_to_vector("features"))
+    train = cars.filter("price IS NOT NULL").withColumnRenamed("price", "label")
+    if train.isEmpty():
+        raise ValueError("no advert with a price to learn from")
+    learner = DecisionTreeRegressor(impurity="variance", featuresCol="vector", seed=0, **TREE_PARAMS)
+    learner.fit(train).write().save(f"{out}/tree")
+    tree_rules(spark, f"{out}/tree", fx.CAR_FEATURES).write.parquet(f"{out}/rules")
+    rules = spark.read.parquet(f"{out}/rules")
+    priced = cars.filter("price IS NULL").withColumn("ruled", ruled(rules))
+    priced.select("listing_id", F.col("ruled").alias("price")).write.parquet(f"{out}/priced")
+    different = DecisionTreeRegressionModel.load(f"{out}/tree").transform(priced).filter("abs(prediction - ruled) > 1e-6").count()
+    if different:
+        raise ValueError(f"rules and saved tree differ on {different} adverts")
+    return rules
+
+
 # Categorical features --------------------------------------------------------
 
 WEATHER_ATTRIBUTES = ["outlook", "temperature", "humidity", "wind"]
