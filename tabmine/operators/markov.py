@@ -186,6 +186,26 @@ def monthly_matrices(links: DataFrame) -> DataFrame:
         "month", "from_state", "to_state", "n", (F.col("c") / F.sum("c").over(row)).alias("probability"))
 
 
+def backtest(spark: SparkSession, past: DataFrame, later: DataFrame) -> DataFrame:
+    """How well the matrix of ``past`` counts forecasts ``later`` ones (from_state, to_state, n): nine rows.
+
+    All tables here have at most 81 rows. Ties go to the earlier state in matrix order.
+    """
+    matrix = transition_matrix(spark, past).join(later.select("from_state", "to_state", "n"), ["from_state", "to_state"], "left")
+    place = F.create_map(*[F.lit(x) for i, state in enumerate(STATES) for x in (state, i)])
+    frequent = past.groupBy("to_state").agg(F.sum("n").alias("n")).agg(
+        F.max(F.struct("n", -place[F.col("to_state")], "to_state"))["to_state"]).first()[0] or STATES[0]
+    n = F.coalesce("n", F.lit(0))
+    row = Window.partitionBy("from_state")
+    best = F.max(F.struct("probability", -F.col("to_no"), "to_state")).over(row)["to_state"]
+    return (matrix.withColumn("forecast", best).groupBy("from_no", "from_state", "forecast").agg(
+        F.sum(n).alias("n_test"), F.sum(F.when(F.col("to_state") == F.col("forecast"), n).otherwise(0)).alias("n_correct"),
+        F.sum(F.when(F.col("to_state") == frequent, n).otherwise(0)).alias("n_baseline"),
+        F.sum(-F.log("probability") * n).alias("loss")).orderBy("from_no").select(
+            "from_state", "forecast", "n_test", "n_correct", "n_baseline",
+            (F.col("loss") / F.nullif("n_test", F.lit(0))).alias("log_loss")))
+
+
 def matrix_wide(matrix: DataFrame) -> DataFrame:
     """Nine printable rows, probabilities to four significant digits."""
     wide = (matrix.groupBy("from_no", "from_state").pivot("to_state", STATES)

@@ -35,6 +35,15 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
             .select("user_id", "item_id").dropDuplicates(["user_id", "item_id"]))
 
 
+def latest_held_out(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits the clean matrix: each user's latest item (ties: the largest id) of at least two, and the rest."""
+    latest = clean.groupBy("user_id").agg(
+        F.max(F.struct("last_rated_at", "item_id"))["item_id"].alias("latest"), F.count("*").alias("n")).filter("n > 1")
+    marked = clean.join(latest.drop("n"), "user_id", "left")
+    held = F.coalesce(F.col("item_id") == F.col("latest"), F.lit(False))
+    return marked.filter(held).drop("latest"), marked.filter(~held).drop("latest")
+
+
 def item_raters(clean: DataFrame) -> DataFrame:
     """item_id, raters (distinct users), norm2 (sum of squared ratings)."""
     return clean.groupBy("item_id").agg(

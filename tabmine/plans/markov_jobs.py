@@ -92,6 +92,20 @@ def customer_state_sequences_by_month(spark: SparkSession, folder: str) -> DataF
     return markov.monthly_matrices(_links(spark, folder))
 
 
+FORECAST_FROM = "2024-01-01"
+
+
+def markov_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: the matrix of the transitions before 2024 forecasts the later ones.
+
+    For each state: the forecast next state, how many later transitions left it and how many went where forecast,
+    beside always naming the most frequent state, and the mean negative log probability of what happened.
+    """
+    dated = markov.transitions(_links(spark, folder)).withColumn("later", F.col("last_date") >= F.lit(FORECAST_FROM).cast("date"))
+    counts = tables.stored(dated.groupBy("later", "from_state", "to_state").agg(F.count("*").alias("n")), "markov_backtest")
+    return markov.backtest(spark, counts.filter("NOT later"), counts.filter("later"))
+
+
 def _count_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.raw_lines(spark, folder, "markov/counts/")
     last_segment = F.element_at(F.split("path", "/"), -1)
@@ -221,3 +235,18 @@ READ_TRANSITION_COUNT_FILES_SQL = _COUNT_FILES_SQL + "SELECT * FROM counts"
 
 COUNT_FILES_TO_MATRIX_SQL = _COUNT_FILES_SQL + "," + _STATES_SQL + \
     "SELECT from_state, to_state, probability FROM matrix"
+
+MARKOV_FORECAST_BACKTEST_SQL = _CHAIN_SQL + """,
+dated AS (SELECT a.state AS from_state, b.state AS to_state, l.txn_date >= DATE '2024-01-01' AS later
+  FROM pairs a JOIN pairs b ON a.customer_id = b.customer_id AND b.step = a.step + 1 JOIN cur l ON l.txn_id = b.to_txn),
+past AS (SELECT from_state, to_state, count(*) AS n FROM dated WHERE NOT later GROUP BY ALL),
+""" + _STATES_SQL.replace("counts c", "past c") + """,
+best AS (SELECT from_state, to_state AS forecast FROM matrix
+  QUALIFY row_number() OVER (PARTITION BY from_state ORDER BY probability DESC, to_no) = 1),
+frequent AS (SELECT to_state FROM matrix m LEFT JOIN past USING (from_state, to_state)
+  GROUP BY to_state, to_no ORDER BY sum(coalesce(n, 0)) DESC, to_no LIMIT 1)
+SELECT b.from_state, forecast, count(d.to_state) AS n_test, count(CASE WHEN d.to_state = forecast THEN 1 END) AS n_correct,
+  count(CASE WHEN d.to_state = (SELECT to_state FROM frequent) THEN 1 END) AS n_baseline, avg(-ln(m.probability)) AS log_loss
+FROM best b LEFT JOIN dated d ON d.from_state = b.from_state AND d.later
+LEFT JOIN matrix m ON m.from_state = d.from_state AND m.to_state = d.to_state GROUP BY b.from_state, forecast
+"""

@@ -63,6 +63,38 @@ def als_predict_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return _als_predictions(spark, folder, run_dir(spark, "als_predict_pairs"))
 
 
+REGULARISATIONS = (0.01, 0.1, 1.0)
+
+
+def als_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: choose the factor model's regularisation by its error on held-out ratings, then fit the chosen one
+    on all ratings and save it with its id dictionaries.
+
+    Held-out pairs count if training knows both the user and the item. The baseline is each item's mean training rating.
+    """
+    out = run_dir(spark, "als_model_selection")
+    pair = F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string"))
+    clean = tables.stored(clean_ratings(tables.ratings(spark, folder)).select(
+        "user_id", "item_id", "rating", (unit_hash(pair, 11) < 0.6).alias("train")), "als_model_selection")
+    train, held = clean.filter("train").drop("train"), clean.filter("NOT train").drop("train")
+    n_train = train.count()
+    means = train.groupBy("item_id").agg(F.avg("rating").alias("mean"))
+    error = F.col("prediction") - F.col("rating")
+    base = F.col("mean") - F.col("rating")
+    rows = [] if n_train else [(reg, 0, 0, None, None) for reg in REGULARISATIONS]
+    for reg in REGULARISATIONS if n_train else ():
+        indexed, model, users, items = als.fit_als(spark, train, f"{out}/reg-{reg}", **(ALS_PARAMS | {"reg": reg}))
+        known = held.join(users.withColumnRenamed("idx", "u"), "user_id").join(items.withColumnRenamed("idx", "i"), "item_id")
+        scored = als.predict_pairs(model, known).join(means, "item_id")
+        rows.append((reg, n_train, *scored.agg(F.count("*"), F.sqrt(F.avg(error * error)), F.sqrt(F.avg(base * base))).first()))
+        indexed.unpersist()
+    chosen = min(rows, key=lambda r: (r[3] or 0.0, r[0]))[0]  # without a scored pair, no row has an error
+    if not clean.isEmpty():
+        als.fit_als(spark, clean.drop("train"), f"{out}/chosen", **(ALS_PARAMS | {"reg": chosen}))[0].unpersist()
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in rows],
+                                 "regularisation double, n_train bigint, n_scored bigint, rmse double, baseline_rmse double, chosen boolean")
+
+
 HISTORY_COVERED = 500
 
 

@@ -9,12 +9,12 @@ whether it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
-from tabmine.operators.ratings import clean_ratings, rated_pairs
+from tabmine.operators.ratings import clean_ratings, latest_held_out, rated_pairs
 from tabmine.operators.setjoin import similar_sets
 from tabmine.session import run_dir
 from tabmine.sources import tables
@@ -178,6 +178,37 @@ def _top30(spark: SparkSession, folder: str, measure: str) -> DataFrame:
     return recommend.itemcf_top_n(clean, sim, 30)
 
 
+def popular_ranks(train: DataFrame, held: DataFrame) -> DataFrame:
+    """``held`` (user_id, item_id) with ``rank``: the item's place among the most rated ones new to the user.
+
+    Items that can't come among a user's first 30 are left out: only as many of the most rated items
+    are ordered as the longest history holds, and 30 more.
+    """
+    longest = train.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    raters = train.groupBy("item_id").agg(F.count("*").alias("raters"))
+    top = raters.orderBy(F.desc("raters"), "item_id").limit(longest + 30)
+    top = tables.stored(top.select("item_id", F.row_number().over(Window.orderBy(F.desc("raters"), "item_id")).alias("place")), "popular-items")
+    places = held.select("user_id", "item_id").join(top, "item_id")
+    rated = train.select("user_id", "item_id").join(top.withColumnRenamed("place", "rated_place"), "item_id").drop("item_id")
+    better = places.join(rated, "user_id").filter("rated_place < place").groupBy("user_id").agg(F.count("*").alias("known"))
+    return places.join(better, "user_id", "left").select(
+        "user_id", "item_id", (F.col("place") - F.coalesce("known", F.lit(0))).alias("rank"))
+
+
+def itemcf_holdout_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: how often item-based recommendation brings back each user's held-out latest item in its top 30,
+    beside a list of the most rated items."""
+    held, train = (tables.stored(part, "itemcf_holdout") for part in latest_held_out(_clean(spark, folder)))
+    sim = tables.stored(similarity.cooccurrence_similarity(train), "itemcf_holdout")
+    hits = recommend.itemcf_top_n(train, sim, 30).join(held.select("user_id", "item_id"), ["user_id", "item_id"])
+    n_hits, reciprocal = hits.agg(F.count("*"), F.coalesce(F.sum(1 / F.col("rank")), F.lit(0.0))).first()
+    popular = popular_ranks(train, held).filter("rank <= 30").count()
+    users = F.nullif("n_users", F.lit(0))
+    return held.agg(F.count("*").alias("n_users")).select(
+        "n_users", F.lit(n_hits).cast("bigint").alias("n_hits"), (F.lit(n_hits) / users).alias("hit_rate"),
+        (F.lit(reciprocal) / users).alias("mean_reciprocal_rank"), F.lit(popular).cast("bigint").alias("n_popular_hits"))
+
+
 def itemcf_cosine_top30(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's 30 best unrated items under full-vector cosine similarity."""
     return _top30(spark, folder, "cosine")
@@ -357,3 +388,24 @@ SELECT user_a, user_b, n_common, n_common / (x.n + y.n - n_common) AS similarity
 FROM pairs JOIN n x ON x.user_id = user_a JOIN n y ON y.user_id = user_b
 WHERE 6 * n_common >= x.n + y.n
 """
+
+ITEMCF_HOLDOUT_SQL = """
+WITH d AS (SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings WHERE rating IS NOT NULL),
+clean AS (SELECT user_id, item_id, avg(rating) AS rating, max(rated_at) AS t FROM d GROUP BY ALL),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY t DESC, item_id DESC) = 1
+  AND count(*) OVER (PARTITION BY user_id) > 1 AS held FROM clean),
+held AS (SELECT user_id, item_id FROM o WHERE held), train AS (SELECT user_id, item_id, rating FROM o WHERE NOT held),
+n AS (SELECT item_id, count(*) AS n FROM train GROUP BY item_id),
+sim AS (SELECT a.item_id AS i, b.item_id AS j, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS s
+  FROM train a JOIN train b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+  JOIN n x ON x.item_id = a.item_id JOIN n y ON y.item_id = b.item_id GROUP BY ALL),
+scores AS (SELECT user_id, j AS item_id, sum(s * rating) AS score FROM train JOIN sim ON i = item_id GROUP BY ALL),
+listed AS (SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+  FROM scores ANTI JOIN train USING (user_id, item_id)),
+hits AS (SELECT count(*) AS h, coalesce(sum(1 / rank), 0) AS r FROM listed JOIN held USING (user_id, item_id) WHERE rank <= 30),
+popular AS (SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS rank
+  FROM (SELECT DISTINCT user_id FROM held) CROSS JOIN n ANTI JOIN train USING (user_id, item_id))
+SELECT (SELECT count(*) FROM held) AS n_users, h AS n_hits, h / nullif((SELECT count(*) FROM held), 0) AS hit_rate,
+  r / nullif((SELECT count(*) FROM held), 0) AS mean_reciprocal_rank,
+  (SELECT count(*) FROM popular JOIN held USING (user_id, item_id) WHERE rank <= 30) AS n_popular_hits FROM hits
+"""
