@@ -10,11 +10,11 @@ Euclidean norm below ``tol * max(|w_new|, 1)``.
 Least squares has fixed sufficient statistics: mean((w.x - y) x) equals
 (G w - b) / n with G = X'X and b = X'y. For narrow feature vectors the data
 is therefore read once, in one aggregate producing G, b and n, and the
-iterations run on those d x d numbers. Wide vectors (and the SVM, whose
-gradient depends on which points are inside the margin) make one distributed
-aggregate per step: a sparse gradient summed by feature index, combined
-map-side so that at most one row per feature and task crosses the network.
-Only model-sized vectors ever reach the driver.
+iterations run on those d x d numbers. Wide vectors, mini-batches and the
+SVM, whose gradient depends on which points are inside the margin, take one pass
+per step: each task adds up the gradient of its points in arrays and returns
+it as one row. Wide gradients are summed over the tasks before they reach the
+driver, so that it gets one vector of the model's size.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmine.functions.columns import dot_sparse, unit_hash, weights_literal
 
 GRAM_MAX_FEATURES = 64
+# Gradients of up to this many features are added up on the driver, one per task.
+NARROW = 10_000
 
 
 def gram_statistics(df: DataFrame, features: str, label: str, d: int
@@ -68,14 +71,44 @@ def least_squares_from_gram(g: np.ndarray, b: np.ndarray, n: int, iterations: in
 
 
 def least_squares_gd(df: DataFrame, features: str, label: str, d: int, iterations: int,
-                     step: float, tol: float = 0.001) -> tuple[np.ndarray, int]:
-    """Fit least squares on dense array column ``features`` of width ``d``."""
-    if d <= GRAM_MAX_FEATURES:
+                     step: float, tol: float = 0.001, fraction: float = 1.0,
+                     key: str | None = None) -> tuple[np.ndarray, int]:
+    """Fit least squares on dense array column ``features`` of width ``d``.
+
+    ``fraction`` and ``key`` choose mini-batches as in ``svm_gd``.
+    """
+    if d <= GRAM_MAX_FEATURES and fraction >= 1.0:
         g, b, n = gram_statistics(df, features, label, d)
         return least_squares_from_gram(g, b, n, iterations, step, tol)
     sparse = df.select(F.sequence(F.lit(0), F.lit(d - 1)).alias("indices"),
-                       F.col(features).alias("vals"), F.col(label).alias("label"))
-    return _sparse_gd(sparse, d, iterations, step, 0.0, tol, "least_squares")
+                       F.col(features).alias("vals"), F.col(label).alias("label"),
+                       *([F.col(key)] if key else []))
+    return _sparse_gd(sparse, d, iterations, step, 0.0, tol, "least_squares", None, fraction, key)
+
+
+def gradient(points: DataFrame, w: np.ndarray, loss: str) -> np.ndarray:
+    """The loss gradient at ``w``, summed over ``points`` (indices, vals, y)."""
+    d = len(w)
+
+    def add_up(batches):
+        total = np.zeros(d)
+        for batch in batches:
+            indices, vals, y = (batch.column(i) for i in range(3))
+            point = np.repeat(np.arange(len(y)), np.diff(indices.offsets.to_numpy()))
+            index, x, y = indices.flatten().to_numpy(), vals.flatten().to_numpy(), y.to_numpy()
+            dot = np.bincount(point, x * w[index], len(y))
+            # With the hinge loss, y is a sign and points inside the margin count.
+            coef = np.where(y * dot < 1.0, -y, 0.0) if loss == "hinge" else dot - y
+            total += np.bincount(index, x * coef[point], d)
+        yield pa.RecordBatch.from_pydict({"g": pa.array([total], pa.list_(pa.float64()))})
+
+    parts = points.select("indices", "vals", "y").mapInArrow(add_up, "g array<double>")
+    if d <= NARROW:
+        return np.sum([r["g"] for r in parts.collect()], axis=0) if d else np.zeros(0)
+    total = np.zeros(d)
+    for r in parts.select(F.posexplode("g")).filter("col <> 0").groupBy("pos").agg(F.sum("col").alias("g")).collect():
+        total[r["pos"]] = r["g"]
+    return total
 
 
 def _sparse_gd(points: DataFrame, d: int, iterations: int, step: float, reg: float,
@@ -83,7 +116,7 @@ def _sparse_gd(points: DataFrame, d: int, iterations: int, step: float, reg: flo
                fraction: float = 1.0, key: str | None = None) -> tuple[np.ndarray, int]:
     sign = (F.col("label") * 2.0 - 1.0) if loss == "hinge" else F.col("label")
     whole = fraction >= 1.0
-    points = points.select("indices", "vals", sign.alias("y"),
+    points = points.select("indices", "vals", sign.cast("double").alias("y"),
                            *([] if whole else [F.col(key).alias("key")])).persist()
     steps = range(1, iterations + 1)
     if whole:
@@ -99,20 +132,7 @@ def _sparse_gd(points: DataFrame, d: int, iterations: int, step: float, reg: flo
             continue
         batch = points if whole else points.where(unit_hash("key", t) < fraction)
         eta = step / math.sqrt(t)
-        dot = dot_sparse(F.col("indices"), F.col("vals"), w.tolist())
-        if loss == "hinge":
-            # y is the sign s = 2 label - 1; points inside the margin add -s x.
-            active = batch.where(F.col("y") * dot < 1.0).select(
-                (-F.col("y")).alias("coef"), F.explode(F.arrays_zip("indices", "vals")).alias("e"))
-        else:
-            active = batch.select((dot - F.col("y")).alias("coef"),
-                                   F.explode(F.arrays_zip("indices", "vals")).alias("e"))
-        grad_rows = (active.groupBy(F.col("e.indices").alias("i"))
-                     .agg(F.sum(F.col("coef") * F.col("e.vals")).alias("g")).collect())
-        grad = np.zeros(d)
-        for r in grad_rows:
-            grad[r["i"]] = r["g"]
-        new = w * (1.0 - eta * reg) - eta * grad / n
+        new = w * (1.0 - eta * reg) - eta * gradient(batch, w, loss) / n
         made = t
         done = t > 1 and _converged(w, new, tol)
         w = new

@@ -74,6 +74,34 @@ def car_price_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return regression_error(scored, "prediction", "price")
 
 
+def car_price_minibatch_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: a linear price model on scaled features and a constant, trained with mini-batches on 70% of the adverts
+    with a price, saved and reloaded; every other clean advert gets its price.
+
+    Features are scaled by their mean and deviation in training, which are stored with the weights, so the
+    unit of a feature does not matter.
+    """
+    out = run_dir(spark, "car_price_minibatch_score")
+    cars = tables.stored(fx.clean_cars(tables.car_listings(spark, folder)).select(
+        "listing_id", "price", "features", (F.col("price").isNotNull() & (unit_hash("listing_id", 11) < 0.7)).alias("train")), "scaled_cars")
+    train = cars.filter("train")
+    x = [F.col("features")[i] for i in range(len(fx.CAR_FEATURES))]
+    facts = train.agg(*[F.avg(c) for c in x], *[F.stddev_pop(c) for c in x], *[F.min(c) == F.max(c) for c in x]).first()
+    n = len(x)
+    scales = [(float(facts[i] or 0.0), 0.0 if facts[2 * n + i] in (True, None) else float(facts[n + i])) for i in range(n)]
+
+    def scaled(scales: list[tuple[float, float]]) -> Column:
+        return F.array(*[(c - mean) / deviation if deviation else F.lit(0.0) for c, (mean, deviation) in zip(x, scales)], F.lit(1.0))
+
+    w, _ = linear.least_squares_gd(train.withColumn("z", scaled(scales)), "z", "price", n + 1, 100, 1.0, fraction=0.1, key="listing_id")
+    rows = [(i, name, float(v), *scale) for i, (name, v, scale) in enumerate(zip([*fx.CAR_FEATURES, "constant"], w, [*scales, (0.0, 1.0)]))]
+    spark.createDataFrame(rows, "feature_idx int, feature string, weight double, mean double, deviation double").write.parquet(f"{out}/model")
+    model = sorted(spark.read.parquet(f"{out}/model").collect())
+    margin = linear.dense_margin(scaled([(r["mean"], r["deviation"]) for r in model[:n]]), [r["weight"] for r in model])
+    cars.filter("NOT train").select("listing_id", "price", margin.alias("prediction")).write.parquet(f"{out}/priced")
+    return spark.read.parquet(f"{out}/priced")
+
+
 def read_car_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed car adverts from CSV lines (headers skipped, fuel as two indicators); the rest is
     quarantined."""

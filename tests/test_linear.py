@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tabmine.operators import linear
 from tabmine.operators.metrics import classification_summary, regression_error
 
@@ -215,3 +218,36 @@ def test_numeric_files_keep_every_double(spark, tmp_path):
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "bad")).collect()) == ["", "1,,2", "1,x"]
     bare = read_numeric_csv(spark, str(tmp_path / "in.txt"), str(tmp_path / "bad2"), label_first=False)
     assert sorted(r.width for r in bare.filter("label IS NULL").collect()) == [3, 4]
+
+
+def test_wide_gradients_are_summed_before_they_reach_the_driver(spark, monkeypatch):
+    points = _sparse(spark, SVM).withColumn("y", F.col("label") * 2.0 - 1.0).repartition(3)
+    w = np.array([0.3, -0.1])
+    narrow = linear.gradient(points, w, "hinge")
+    monkeypatch.setattr(linear, "NARROW", 1)
+    assert linear.gradient(points, w, "hinge") == pytest.approx(narrow)
+
+
+def test_minibatch_prices_match_a_plain_loop(spark, odd):
+    from tabmine.operators import features as fx
+    from tabmine.plans import linear_jobs
+    cars = fx.clean_cars(spark.read.parquet(f"{odd}/car_listings.parquet")).select("listing_id", "price", "features").toPandas()
+
+    def h(k):
+        return np.array([int(hashlib.md5(f"{k}:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32 for i in cars.listing_id])
+
+    train, x = cars.price.notna().to_numpy() & (h(11) < 0.7), np.stack(cars.features)
+    mean, deviation = x[train].mean(axis=0), x[train].std(axis=0)
+    z = np.column_stack([np.where(deviation > 0, (x - mean) / np.where(deviation > 0, deviation, 1), 0), np.ones(len(x))])
+    w = np.zeros(11)
+    for t in range(1, 101):
+        batch = train & (h(t) < 0.1)
+        if not batch.any():
+            continue
+        new = w - ((z[batch] @ w - cars.price.to_numpy()[batch]) @ z[batch]) / batch.sum() / math.sqrt(t)
+        done = t > 1 and np.linalg.norm(new - w) < 0.001 * max(np.linalg.norm(new), 1)
+        w = new
+        if done:
+            break
+    got = {r.listing_id: r.prediction for r in linear_jobs.car_price_minibatch_score(spark, odd).collect()}
+    assert got == {i: pytest.approx(p, rel=1e-6) for i, p, t in zip(cars.listing_id, z @ w, train) if not t}
