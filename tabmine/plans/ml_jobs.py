@@ -23,7 +23,7 @@ from tabmine.functions.columns import unit_hash
 from tabmine.operators import als
 from tabmine.operators import features as fx
 from tabmine.operators.metrics import classification_summary, prediction_preview, regression_error
-from tabmine.operators.ratings import clean_ratings
+from tabmine.operators.ratings import clean_ratings, latest_held_out
 from tabmine.operators.trees import ruled, tree_rules
 from tabmine.session import run_dir
 from tabmine.sources import tables
@@ -95,6 +95,29 @@ def als_model_selection(spark: SparkSession, folder: str) -> DataFrame:
                                  "regularisation double, n_train bigint, n_scored bigint, rmse double, baseline_rmse double, chosen boolean")
 
 
+def als_implicit_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: factors of ratings as implicit feedback, saved, and how high they rank each user's held-out latest item.
+
+    The percentile is the share of the items new to a user that score above that item: 0.5 for a random order.
+    Beside it stands the same measure for a list by number of raters.
+    """
+    out = run_dir(spark, "als_implicit_evaluate")
+    held, train = (tables.stored(part, "als_implicit_evaluate") for part in latest_held_out(clean_ratings(tables.ratings(spark, folder))))
+    if train.isEmpty():
+        return spark.createDataFrame([(0, None, None)], "n_users bigint, mean_percentile double, popular_percentile double")
+    indexed, model, users, items = als.fit_als(spark, train.select("user_id", "item_id", "rating"), out, implicit=True, alpha=1.0, **ALS_PARAMS)
+    user_factors, item_factors = als.factor_tables(model, users, items)
+    asked = train.groupBy("user_id").agg(F.collect_list("item_id").alias("rated")).join(
+        held.select("user_id", F.col("item_id").alias("held")), "user_id")
+    by_model = als.held_out_percentiles(asked.join(user_factors.withColumnRenamed("uf", "vector"), "user_id"),
+                                        item_factors.withColumnRenamed("vf", "vector"))
+    raters = train.groupBy("item_id").agg(F.array(F.count("*").cast("double")).alias("vector"))
+    by_raters = als.held_out_percentiles(asked.withColumn("vector", F.array(F.lit(1.0))), raters)
+    indexed.unpersist()
+    return by_model.select("user_id", "percentile").join(by_raters.select("user_id", F.col("percentile").alias("popular")), "user_id").agg(
+        F.count("*").alias("n_users"), F.avg("percentile").alias("mean_percentile"), F.avg("popular").alias("popular_percentile"))
+
+
 HISTORY_COVERED = 500
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import duck
-from tabmine.operators import markov
+from tabmine.operators import als, markov
 from tabmine.plans import ml_jobs, rating_jobs
 
 # The counts and the baseline, which no model influences.
@@ -42,3 +42,18 @@ def test_backtest_by_hand(spark):
     later = spark.createDataFrame([("SL", "SE", 1), ("SL", "SG", 3)], "from_state string, to_state string, n long")
     got = {r.from_state: tuple(r)[1:5] for r in markov.backtest(spark, past, later).collect()}
     assert len(got) == 9 and got["SL"] == ("SE", 4, 1, 3) and got["ME"] == ("SL", 0, 0, 0) and got["LG"] == ("SG", 0, 0, 0)
+
+
+@pytest.mark.parametrize("at_once", [2, 500_000])
+def test_percentiles_of_held_out_items(spark, at_once):
+    items = spark.createDataFrame([(i, [float(x)]) for i, x in [(1, 5), (2, 4), (3, 4), (4, 1), (5, 9)]], "item_id long, vector array<double>")
+    users = spark.createDataFrame([(1, [1.0], 2, [5]), (2, [-1.0], 4, [1]), (3, [1.0], 99, [1]), (4, [1.0], 1, [2, 3, 4, 5])],
+                                  "user_id long, vector array<double>, held long, rated array<long>")
+    got = {r.user_id: (r.others, r.percentile) for r in als.held_out_percentiles(users, items, at_once).collect()}
+    # User 1: item 1 scores above, item 3 alike, item 4 below. User 3's item is unknown, user 4 has no other candidate.
+    assert got == {1: (3, 0.5), 2: (3, 0.0)}
+
+
+def test_implicit_factors_beat_a_random_order(spark, sf001):
+    row = ml_jobs.als_implicit_evaluate(spark, sf001).first()
+    assert row.n_users > 500 and row.mean_percentile < 0.45 and 0 < row.popular_percentile < 1
