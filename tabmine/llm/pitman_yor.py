@@ -1,89 +1,78 @@
 """Scores texts with a hierarchical Pitman-Yor language model learned from the whole corpus.
 
-A text is its words in lower case (A-Z) and one end token. Its context is the commonest of
-its short words, which tells languages and kinds of text apart. Every context has a restaurant
-of words; all of them share one parent restaurant, whose dishes come from a spelling model:
-restaurants for the letter after three, two, one and no letters, each sharing the parent with
-the next shorter context, down to a uniform choice. A word is likely because its context or the
-corpus holds it, a rare or new one because of how it is spelled. The text also pays for its
-context, so the score is the text's part in a mixture over all contexts.
-
-How customers sit at tables follows from Gibbs sampling: every dish gets its number of tables
-drawn given its parent's current probabilities, tables are the parent's customers, and the
-predictive probabilities of several draws are averaged. Draws are keyed by word or letters, so a
-recomputed task repeats them. Customers of a dish join in growing blocks; the expected number
-of new tables of a block is rounded at random.
+A text is its words in lower case (A-Z) and one end token. Each previous word has a restaurant
+whose dishes are the words that follow it; a text begins after an end token. All of them share
+one parent restaurant, whose dishes come from a spelling model: restaurants for the letter after
+three, two, one and no letters, each sharing the parent with the next shorter context, down to a
+uniform choice. The ``COMMON`` most frequent words have a restaurant each after them; rarer ones
+share ``SHARED`` more, by their hash.
+
+How customers sit follows from Gibbs sampling. In each sweep every dish gets its number of tables
+drawn given its parent's current probabilities, and tables are the parent's customers. The
+predictive probabilities of the last sweeps are averaged. Draws are keyed, so a recomputed task
+repeats them. Customers of a dish join in growing blocks; the expected number of new tables of a
+block is rounded at random.
+
+Texts are read twice: once to count words, once to cut them into (previous word, word, text)
+triples. These go to buckets as packed arrays, a rare word's to one bucket, a common word's to
+one for each word before it. So a bucket has all that its pairs need but totals of restaurants
+and of common words, which have a fixed number. Sweeps read counts only; scores return to the
+texts as packed sums. The number of buckets grows with the corpus. A pair of common words puts
+one row per occurrence into its bucket.
 
 Letters are the 63 commonest bytes and one class for all others, so the spelling model has at
-most 2^24 cells however large the corpus is, and can be sent to every task. Word counts have no
-such bound: they stay a table. The ``COMMON_WORDS`` most frequent ones are looked up in the task
-that reads the text, all others are joined.
+most 2^24 cells however large the corpus is. It learns from each distinct word once.
 
-Null texts are empty: only their end token counts. Words are told apart by 64-bit hash and
-context when texts are joined with word scores. Without training documents every word
-has its spelling probability under a uniform model. An empty table gives an empty result.
+Null texts are empty: only their end token counts. Rare words are told apart by 64-bit hash.
+Repeated rows and null ids are scored like any other. Without training documents every word has
+its spelling probability under a uniform model. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmine.llm.tables import stored
 from tabmine.sources.tables import read_table
 
-END = "\n"
+END = b"\n"
 LETTERS, ORDER = 64, 4
-COMMON_WORDS = 65_536
-#: Contexts, and the length in bytes up to which a word can name one.
-ROOMS, SHORT = 256, 4
+#: Words with a restaurant of their own after them, and restaurants that all others share.
+COMMON, SHARED = 49_152, 16_384
+ROOMS = COMMON + SHARED
 STRENGTH = 1.0
 DRAWS = 3
 SWEEPS = 6
 FLUSH_WORDS = 250_000
+#: Tokens and texts cut together, and tokens per bucket.
+CHUNK_TOKENS, CHUNK_TEXTS, BUCKET_TOKENS = 4_000_000, 65_536, 4_000_000
+MIN_BUCKETS = 24
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def room_of(counts: Counter) -> int:
-    """The context of a text with these words."""
-    short = [(n, w) for w, n in counts.items() if len(w) <= SHORT]
-    return crc32(max(short)[1]) % ROOMS if short else 0
-
-
-def word_key(word: bytes, room: int) -> int:
-    return xxhash.xxh64_intdigest(word, room)
-
-
 def _counted(batches):
-    """(room, word, n): how often training texts hold each word; 0 for words of other texts only."""
-    counts, size = {}, 0
-
-    def table():
-        return pd.concat([pd.DataFrame({"room": r, "word": list(c), "n": list(c.values())}) for r, c in counts.items()]
-                         or [pd.DataFrame({"room": [], "word": [], "n": []})])
-
+    """(word, n): how often texts hold each word."""
+    counts = Counter()
     for frame in batches:
-        for text, trains in zip(frame.text, frame.trains):
-            words = Counter(words_of(text))
-            own = counts.setdefault(room_of(words), Counter())
-            words[END.encode()] = 1
-            size -= len(own)
-            own.update(words if trains else dict.fromkeys(words, 0))
-            size += len(own)
-            if size > FLUSH_WORDS:
-                yield table()
-                counts, size = {}, 0
-    yield table()
+        for text in frame.text:
+            counts.update(words_of(text))
+            counts[END] += 1
+            if len(counts) > FLUSH_WORDS:
+                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                counts = Counter()
+    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
 def discount(ones: float, twos: float) -> float:
@@ -183,69 +172,8 @@ class Spelling:
         return Spelling(self.letter, row.astype(np.int32), np.log10(total / draws).astype(np.float32))
 
 
-def _gathered(words: DataFrame, spelling, weight: str) -> tuple[np.ndarray, np.ndarray]:
-    """Spelling cells of all words with ``weight`` tables each, summed over the vocabulary."""
-    def run(batches):
-        for frame in batches:
-            frame = frame[frame.tables > 0]
-            if len(frame):
-                cell, word, _ = spelling.value.cells(frame.word.tolist())
-                cells, at = np.unique(cell, return_inverse=True)
-                yield pd.DataFrame({"cell": cells, "n": np.bincount(at, frame.tables.to_numpy()[word])})
-
-    found = words.select("word", F.expr(weight).cast("double").alias("tables")).mapInPandas(
-        run, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
-    return found.cell.to_numpy(np.int64), np.round(found.n.to_numpy(float))
-
-
-def word_scores(docs: DataFrame, trains: Column) -> tuple[DataFrame, int, np.ndarray]:
-    """Every word by context (room, word, n, known, base, score), training tokens, log10 P(context)."""
-    dishes = stored(docs.select("text", trains.alias("trains")).mapInPandas(_counted, "room int, word binary, n long")
-                    .groupBy("room", "word").agg(F.sum("n").alias("n")), "dishes")
-    words = stored(dishes.groupBy("word").agg(F.sum("n").alias("all")), "word-counts")
-    size = words.agg(F.sum("all"), F.sum((F.col("all") > 0).cast("long"))).first()
-    n_tokens, n_types = size[0] or 0, size[1] or 0
-    guests, kinds, ends = np.zeros(ROOMS), np.zeros(ROOMS), np.zeros(ROOMS)
-    ones = twos = 0
-    of_end = F.sum(F.when(F.col("word") == F.lit(END.encode()), F.col("n")).otherwise(0))
-    for r in dishes.groupBy("room").agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long")), of_end, F.sum(
-            (F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))).collect():  # a row per context
-        guests[r[0]], kinds[r[0]], ends[r[0]] = r[1:4]
-        ones, twos = ones + r[4], twos + r[5]
-    less = discount(ones, twos)
-
-    def seated_rooms(batches):
-        for frame in batches:
-            room = frame.room.to_numpy()
-            chance = (STRENGTH + less * kinds[room]) * frame["all"].to_numpy() / max(n_tokens, 1)
-            weights = np.column_stack([chance, np.full(len(frame), less)])
-            keys = np.fromiter(map(word_key, frame.word, room.tolist()), np.uint64, len(frame))
-            drawn = [tables(frame.n.to_numpy(float), weights, keys + np.uint64(d)) for d in range(DRAWS)]
-            yield frame.assign(mean=np.mean(drawn, axis=0), last=drawn[-1])
-
-    dishes = stored(dishes.join(words, "word").select("room", "word", "n", "all").mapInPandas(
-        seated_rooms, "room int, word binary, n long, all long, mean double, last double"), "dish-tables")
-    used = np.zeros(ROOMS)
-    for r in dishes.groupBy("room").agg(F.sum("mean")).collect():
-        used[r[0]] = r[1]
-    parent = shared_words(dishes.groupBy("word").agg(F.sum("last").cast("long").alias("n")))
-    at = F.col("room") + 1
-    served, taken = F.lit(STRENGTH) + F.element_at(F.lit(guests.tolist()), at), F.element_at(F.lit(used.tolist()), at)
-    p = (F.greatest(F.col("n") - less * F.col("mean"), F.lit(0.0)) + (STRENGTH + less * taken) * F.col("p")) / served
-    scores = stored(dishes.join(parent, "word").select(
-        "room", "word", "n", (F.col("all") > 0).cast("int").alias("known"), F.log10(p).alias("score"),
-        F.log10((F.col("all") + 1) / F.lit(float(n_tokens + n_types + 1))).alias("base")), "word-scores")
-    return scores, n_tokens, np.log10((ends + 1) / (ends.sum() + ROOMS))
-
-
-def shared_words(words: DataFrame) -> DataFrame:
-    """(word, p): probabilities in the restaurant that all contexts share; ``n`` are its customers."""
-    spark = words.sparkSession
-    words = stored(words, "shared-words")
-    size = words.agg(F.sum("n"), F.sum((F.col("n") > 0).cast("long")), F.sum((F.col("n") == 1).cast("long")),
-                     F.sum((F.col("n") == 2).cast("long"))).first()
-    n_tokens, n_types, less = size[0] or 0, size[1] or 0, discount(size[2] or 0, size[3] or 0)
-
+def spelling_of(words: DataFrame) -> Spelling:
+    """The spelling model of a table of distinct words."""
     def bytes_seen(batches):
         seen = np.zeros(256, np.int64)
         for frame in batches:
@@ -256,88 +184,306 @@ def shared_words(words: DataFrame) -> DataFrame:
     counts = np.zeros(256, np.int64)
     for row in seen.collect():  # 256 rows
         counts[row["byte"]] = row["n"]
-    spelling = Spelling.uniform(counts)
-    if n_types:
-        first = spelling.learn(*_gathered(words, spark.sparkContext.broadcast(spelling), "least(n, 1)"))
-        shared = spark.sparkContext.broadcast(first)
+    plain = Spelling.uniform(counts)
+    shared = words.sparkSession.sparkContext.broadcast(plain)
 
-        def seated(batches):
-            for frame in batches:
-                chance = (STRENGTH + less * n_types) * 10 ** shared.value.log10_p(frame.word.tolist())
-                keys = np.fromiter(map(xxhash.xxh3_64_intdigest, frame.word), np.uint64, len(frame))
-                weights = np.column_stack([chance, np.full(len(frame), less)])
-                for draw in range(DRAWS):
-                    frame[f"t{draw}"] = tables(frame.n.to_numpy(float), weights, keys + np.uint64(draw))
-                yield frame
-
-        places = [f"t{d}" for d in range(DRAWS)]
-        words = stored(words.mapInPandas(seated, "word binary, n long, " + ", ".join(f"{t} double" for t in places)), "word-tables")
-        spelling = first.learn(*_gathered(words, shared, " + ".join(places)))
-        used = float(words.agg(F.sum(sum(F.col(t) for t in places))).first()[0]) / DRAWS
-    else:
-        places, used = [], 0.0
-    final = spark.sparkContext.broadcast(spelling)
+    def cells_seen(batches):
+        for frame in batches:
+            cells, n = np.unique(shared.value.cells(frame.word.tolist())[0], return_counts=True)
+            yield pd.DataFrame({"cell": cells, "n": n})
 
-    def scored(batches):
+    found = words.select("word").mapInPandas(cells_seen, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).toPandas().sort_values("cell")
+    return plain.learn(found.cell.to_numpy(np.int64), found.n.to_numpy(float)) if len(found) else plain
+
+
+def packed(values: np.ndarray) -> bytes:
+    """An array's bytes by place value, so that small and sorted numbers compress well."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+class WordIds(dict):
+    """Ids of common words; any other word gets the next free one from ``ROOMS`` on."""
+
+    def __init__(self, common: dict[bytes, int]):
+        super().__init__(common)
+        self.rare = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = ROOMS + len(self.rare)
+        self.rare.append(word)
+        return number
+
+
+@dataclass
+class Vocabulary:
+    """Common words by rank, the end token first, with their counts; size of the training texts; spelling."""
+    ranks: dict[bytes, int]
+    counts: np.ndarray
+    n_tokens: int
+    n_types: int
+    spelling: Spelling
+
+    @classmethod
+    def of(cls, words: DataFrame) -> Vocabulary:
+        is_end = F.col("word") == F.lit(END)
+        n_tokens, n_types, ends = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_end, F.col("n")))).first()
+        top = words.filter(~is_end).orderBy(F.desc("n"), "word").limit(COMMON - 1).toPandas()
+        names = [END, *map(bytes, top.word)]
+        return cls({w: i for i, w in enumerate(names)}, np.array([ends or 0, *top.n], float), n_tokens or 0, n_types,
+                   spelling_of(words))
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
+
+
+TRIPLES = "bucket int, chunk long, learn int, pair binary, text binary, hash binary, spelled binary"
+TEXTS = "doc_id array<string>, trains array<boolean>, n_tokens array<long>, known array<long>, base array<double>"
+
+
+def cut(chunk: int, texts: list[tuple], ids: WordIds, words: Vocabulary, buckets: int) -> pd.DataFrame:
+    """Triples of some texts by bucket, and a row with the texts' own figures.
+
+    A pair is word id * 2^16 + restaurant. ``learn`` texts, numbered first, are learned from.
+    """
+    texts.sort(key=lambda t: not t[1])
+    sizes = np.array([len(t[2]) + 1 for t in texts])
+    word = np.concatenate([part for t in texts for part in (t[2], np.zeros(1, np.int32))]).astype(np.int64)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, ids.rare), np.uint64, len(ids.rare))
+    spelled = np.round(-100 * words.spelling.log10_p(ids.rare)).astype(np.int32) if ids.rare else np.zeros(0, np.int32)
+    rooms = np.concatenate([np.arange(ROOMS), COMMON + (hashes % np.uint64(SHARED)).astype(np.int64)])
+    pair = word << 16 | rooms[np.roll(word, 1)]  # the last token is an end, so the first text follows one too
+    common = word < ROOMS
+    spread = pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    spread[~common] = hashes[word[~common] - ROOMS]
+    bucket = ((spread >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket << 40 | pair)
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    rows = []
+    for at in np.split(order, starts[1:]):
+        own = pair[at]
+        rare = own >> 16 >= ROOMS
+        used, place = np.unique((own[rare] >> 16) - ROOMS, return_inverse=True)
+        own[rare] = (ROOMS + place) << 16 | own[rare] & 0xFFFF
+        rows.append((bucket[at[0]], packed(np.diff(own, prepend=0)), packed(text[at].astype(np.uint16)),
+                     packed(hashes[used]), packed(spelled[used])))
+    counts = words.counts[word[common]]
+    figures = pd.DataFrame({
+        "bucket": [chunk % buckets], "doc_id": [[t[0] for t in texts]], "trains": [[t[1] for t in texts]], "n_tokens": [sizes],
+        "known": [np.bincount(text[common], counts > 0, len(texts)).astype(np.int64)],
+        "base": [np.bincount(text[common], words.base(counts), len(texts))]})
+    triples = pd.DataFrame(rows, columns=["bucket", "pair", "text", "hash", "spelled"])
+    return pd.concat([triples, figures]).assign(chunk=chunk, learn=sum(t[1] for t in texts))
+
+
+PAIRS = "pair binary, n binary, uses binary, spelled binary, texts binary, text binary"
+
+
+def merged(parts: list[tuple]) -> dict[str, bytes]:
+    """One bucket's triples as distinct pairs with training counts, and the texts that use each."""
+    hashes = [unpacked(p.hash, np.uint64) for p in parts]
+    _, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    spelled = np.concatenate([unpacked(p.spelled, np.int32) for p in parts])[first]
+    pairs, texts, learned = [], [], []
+    for part, own in zip(parts, np.split(place, np.cumsum([len(h) for h in hashes])[:-1])):
+        pair, text = np.cumsum(unpacked(part.pair, np.int64)), unpacked(part.text, np.uint16).astype(np.int64)
+        rare = pair >> 16 >= ROOMS
+        pair[rare] = (ROOMS + own[(pair[rare] >> 16) - ROOMS]) << 16 | pair[rare] & 0xFFFF
+        pairs.append(pair)
+        texts.append(int(part.chunk) << 16 | text)
+        learned.append(text < part.learn)
+    pair, at = np.unique(np.concatenate(pairs), return_inverse=True)
+    names, text = np.unique(np.concatenate(texts), return_inverse=True)
+    return {"pair": packed(np.diff(pair, prepend=0)), "n": packed(np.bincount(at, np.concatenate(learned)).astype(np.int64)),
+            "uses": packed(np.bincount(at)), "spelled": packed(spelled), "texts": packed(np.diff(names, prepend=0)),
+            "text": packed(text[np.argsort(at, kind="stable")].astype(np.int32))}
+
+
+def bucketed(docs: DataFrame, trains: Column, words: Vocabulary) -> DataFrame:
+    """Rows of ``PAIRS``, one per bucket, and of ``TEXTS``, one per chunk of texts."""
+    buckets = max(MIN_BUCKETS, words.n_tokens // BUCKET_TOKENS)
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches):
+        words, chunk = shared.value, TaskContext.get().partitionId() << 20
+        ids, texts, size = WordIds(words.ranks), [], 0
+        for frame in batches:
+            for doc_id, text, learn in zip(frame.doc_id, frame.text, frame.trains):
+                tokens = words_of(text)
+                texts.append((doc_id, bool(learn), np.fromiter(map(ids.__getitem__, tokens), np.int32, len(tokens))))
+                size += len(tokens) + 1
+                if size >= CHUNK_TOKENS or len(texts) == CHUNK_TEXTS:
+                    yield cut(chunk, texts, ids, words, buckets)
+                    ids, texts, size, chunk = WordIds(words.ranks), [], 0, chunk + 1
+        if texts:
+            yield cut(chunk, texts, ids, words, buckets)
+
+    def gathered(batches):
+        parts = defaultdict(list)
         for frame in batches:
-            spelled = 10 ** final.value.log10_p(frame.word.tolist())
-            sitting = frame[places].mean(axis=1) if places else 0.0
-            p = (np.maximum(frame.n - less * sitting, 0) + (STRENGTH + less * used) * spelled) / (STRENGTH + n_tokens)
-            yield pd.DataFrame({"word": frame.word, "p": np.maximum(p, 1e-300)})
+            yield frame[frame.pair.isna()]
+            for part in frame[frame.pair.notna()].itertuples():
+                parts[part.bucket].append(part)
+        for bucket in sorted(parts):
+            yield pd.DataFrame([merged(parts.pop(bucket))])
+
+    def in_columns(rows, schema):
+        names = [c.split()[0] for c in schema.split(", ")]
+        def run(batches):
+            for frame in rows(batches):
+                frame = frame.reindex(columns=names).astype(object)
+                yield frame.where(frame.notna(), None)
+        return run
+
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", trains.alias("trains"))
+    cuts, out = f"{TRIPLES}, {TEXTS}", f"{PAIRS}, chunk long, {TEXTS}"
+    return stored(rows.mapInPandas(in_columns(run, cuts), cuts).repartition(buckets, "bucket").mapInPandas(
+        in_columns(gathered, out), out), "word-pairs")
 
-    return stored(words.mapInPandas(scored, "word binary, p double"), "word-probabilities")
+
+@dataclass
+class Seating:
+    """Totals of one sweep: customers and tables per restaurant, and the parent's probabilities.
+
+    ``less`` and ``less_above`` are the discounts of the restaurants and of their parent, ``served``
+    is the parent's strength and customers, ``fresh`` its weight of a new table.
+    """
+    guests: np.ndarray
+    tables: np.ndarray
+    common: np.ndarray
+    less: float
+    less_above: float
+    served: float
+    fresh: float
+
+
+def seated(pair: np.ndarray, n: np.ndarray, spelled: np.ndarray, last: Seating | None, sweep: int):
+    """Draws one bucket's tables: (tables per pair, parent's probability per pair, customers and tables of rare words).
+
+    Probabilities of rare words that no training text holds leave out their spelling.
+    """
+    word, room, first = pair >> 16, pair & 0xFFFF, np.searchsorted(pair, ROOMS << 16)
+    rare, drawn = word[first:] - ROOMS, np.minimum(n, 1).astype(float)
+    above = np.bincount(rare, drawn[first:], len(spelled))
+    if last is None:  # one table per dish
+        return drawn, None, above, np.minimum(above, 1)
+    spelling = np.where(above > 0, 10.0 ** (-spelled / 100), 1.0)
+    p = np.concatenate([last.common[word[:first]], np.zeros(len(rare))])
+    for _ in range(2):
+        own = tables(above, np.column_stack([last.fresh * spelling, np.full(len(above), last.less_above)]),
+                     np.arange(len(above)) * SWEEPS + sweep)
+        p[first:] = ((above - last.less_above * own + last.fresh * spelling) / last.served)[rare]
+        weight = (STRENGTH + last.less * last.tables[room]) * p
+        drawn = tables(n, np.column_stack([weight, np.full(len(n), last.less)]), pair * SWEEPS + sweep)
+        above = np.bincount(rare, drawn[first:], len(spelled))
+    return drawn, p, above, own
+
+
+def sweeps(pairs: DataFrame, words: Vocabulary) -> list[Seating]:
+    """Gibbs sweeps over all buckets; the last ``DRAWS`` seatings."""
+    context, seatings, last = pairs.sparkSession.sparkContext, [], None
+    spelling = np.zeros(COMMON)
+    spelling[:len(words.ranks)] = 10 ** words.spelling.log10_p(list(words.ranks))
+    for sweep in range(SWEEPS):
+        shared = context.broadcast(last)
+
+        def run(batches):
+            total = np.zeros(2 * ROOMS + COMMON + 6)
+            for frame in batches:
+                for row in frame.itertuples():
+                    pair, n = np.cumsum(unpacked(row.pair, np.int64)), unpacked(row.n, np.int64)
+                    drawn, _, above, own = seated(pair, n, unpacked(row.spelled, np.int32), shared.value, sweep)
+                    common = pair < ROOMS << 16
+                    total += np.concatenate([
+                        np.bincount(pair & 0xFFFF, n, ROOMS), np.bincount(pair & 0xFFFF, drawn, ROOMS),
+                        np.bincount(pair[common] >> 16, drawn[common], COMMON),
+                        [above.sum(), own.sum(), (n == 1).sum(), (n == 2).sum(), (above == 1).sum(), (above == 2).sum()]])
+            yield pd.DataFrame({"total": [packed(total)]})
+
+        def added(batches):
+            total = sum(unpacked(t, np.float64) for frame in batches for t in frame.total)
+            if np.ndim(total):
+                yield pd.DataFrame({"total": [packed(total)]})
+
+        totals = pairs.select("pair", "n", "spelled").mapInPandas(run, "total binary").repartition(8).mapInPandas(
+            added, "total binary").collect()  # 8 rows of fixed size
+        total = sum((unpacked(bytes(r.total), np.float64) for r in totals), np.zeros(2 * ROOMS + COMMON + 6))
+        guests, taken, above, (rare, rare_own, *few) = np.split(total, [ROOMS, 2 * ROOMS, 2 * ROOMS + COMMON])
+        less_above = discount(few[2] + (above == 1).sum(), few[3] + (above == 2).sum())
+        own = np.minimum(above, 1) if last is None else tables(
+            above, np.column_stack([last.fresh * spelling, np.full(COMMON, less_above)]), np.arange(COMMON) * SWEEPS + sweep)
+        fresh, served = STRENGTH + less_above * (own.sum() + rare_own), STRENGTH + above.sum() + rare
+        last = Seating(guests, taken, (above - less_above * own + fresh * spelling) / served, discount(*few[:2]),
+                       less_above, served, fresh)
+        seatings = [*seatings, last][-DRAWS:]
+    return seatings
+
+
+def pair_scores(pair: np.ndarray, n: np.ndarray, spelled: np.ndarray, seatings: list[Seating]) -> np.ndarray:
+    """log10 P(word | previous word) of every pair of a bucket, averaged over the seatings."""
+    room, first = pair & 0xFFFF, np.searchsorted(pair, ROOMS << 16)
+    total = np.zeros(len(pair))
+    for sweep, last in enumerate(seatings):
+        drawn, p, above, _ = seated(pair, n, spelled, last, sweep)
+        total += (n - last.less * drawn + (STRENGTH + last.less * last.tables[room]) * p) / (STRENGTH + last.guests[room])
+    score = np.log10(total / len(seatings))
+    score[first:] -= np.where(above > 0, 0, spelled / 100)[(pair[first:] >> 16) - ROOMS]
+    return score
 
 
 def scored_texts(docs: DataFrame, trains: Column) -> DataFrame:
     """doc_id, trains, n_tokens, n_known, train_tokens, base_score and score of every row of ``docs``."""
-    scores, n_tokens, log_room = word_scores(docs, trains)
-    common = scores.orderBy(F.desc("n"), "word", "room").limit(COMMON_WORDS).toPandas()
-    common = docs.sparkSession.sparkContext.broadcast(
-        {word_key(w, r): values for w, r, *values in zip(common.word, common.room, common.known, common.base, common.score)})
+    counts = stored(docs.filter(trains).select("text").mapInPandas(_counted, "word binary, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = Vocabulary.of(counts)
+    rows = bucketed(docs, trains, words)
+    pairs = rows.filter(F.col("pair").isNotNull())
+    shared = docs.sparkSession.sparkContext.broadcast((sweeps(pairs, words), words))
 
-    def looked_up(batches):
-        known = common.value
-        for frame in batches:
-            out = []
-            for text in frame.text:
-                words = Counter(words_of(text))
-                room = room_of(words)
-                words[END.encode()] = 1
-                n_known, base, score, keys, times = 0, 0.0, float(log_room[room]), [], []
-                for word, n in words.items():
-                    key = word_key(word, room)
-                    if (own := known.get(key)) is not None:
-                        n_known += own[0] * n
-                        base += own[1] * n
-                        score += own[2] * n
-                    else:
-                        keys.append(key)
-                        times.append(n)
-                out.append((words.total(), n_known, base, score, np.array(keys, np.uint64).view(np.int64), np.array(times, np.int32)))
-            yield pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "keys", "times"]).assign(
-                doc_id=frame.doc_id.astype("Int64"), trains=frame.trains)
-
-    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", trains.alias("trains")).mapInPandas(
-        looked_up, "doc_id long, trains boolean, n_tokens long, n_known long, base double, score double, "
-        "keys array<long>, times array<int>").withColumn("row", F.monotonically_increasing_id()), "text-words")
-
-    def keyed(batches):
+    def scored(batches):
+        seatings, words = shared.value
         for frame in batches:
-            frame["key"] = np.fromiter(map(word_key, frame.word, frame.room), np.uint64, len(frame)).view(np.int64)
-            yield frame[["key", "known", "base", "score"]]
-
-    rare = stored(scores.mapInPandas(keyed, "key long, known int, base double, score double"), "word-keys").select(
-        "key", F.col("known").alias("_n"), F.col("base").alias("_base"), F.col("score").alias("_score"))
-    pairs = rows.select("row", F.explode(F.arrays_zip("keys", "times")).alias("w")).select(
-        "row", F.col("w.keys").alias("key"), F.col("w.times").alias("times"))
-    rest = pairs.join(rare, "key").groupBy("row").agg(
-        F.sum(F.col("times") * F.col("_n")).alias("_known"),
-        F.sum(F.col("times") * F.col("_base")).alias("_base"), F.sum(F.col("times") * F.col("_score")).alias("_score"))
-    zero = F.lit(0)
-    return rows.drop("keys", "times").join(rest, "row", "left").select(
-        "doc_id", "trains", "n_tokens", (F.col("n_known") + F.coalesce("_known", zero)).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("_score", zero)).alias("score"))
+            for row in frame.itertuples():
+                pair, n = np.cumsum(unpacked(row.pair, np.int64)), unpacked(row.n, np.int64)
+                spelled, uses = unpacked(row.spelled, np.int32), unpacked(row.uses, np.int64)
+                names, text = np.cumsum(unpacked(row.texts, np.int64)), unpacked(row.text, np.int32)
+                first = np.searchsorted(pair, ROOMS << 16)
+                rare = (pair[first:] >> 16) - ROOMS
+                seen = np.bincount(rare, n[first:], len(spelled))[rare]
+                score = np.bincount(text, np.repeat(pair_scores(pair, n, spelled, seatings), uses), len(names))
+                text = text[uses[:first].sum():]
+                known = np.bincount(text, np.repeat(seen > 0, uses[first:]), len(names)).astype(np.int64)
+                base = np.bincount(text, np.repeat(words.base(seen), uses[first:]), len(names))
+                starts = np.flatnonzero(np.diff(names >> 16, prepend=-1))
+                yield pd.DataFrame([
+                    (names[at[0]] >> 16, packed((names[at] & 0xFFFF).astype(np.int32)), packed(known[at]), packed(base[at]),
+                     packed(score[at].astype(np.float32))) for at in np.split(np.arange(len(names)), starts[1:])],
+                    columns=["chunk", "text", "known", "base", "score"])
+
+    def added(texts, sums):
+        texts = texts.iloc[0]
+        known, base, score = np.array(texts.known), np.array(texts.base), np.zeros(len(texts.known))
+        for part in sums.itertuples():
+            at = unpacked(part.text, np.int32)
+            known[at] += unpacked(part.known, np.int64)
+            base[at] += unpacked(part.base, np.float64)
+            score[at] += unpacked(part.score, np.float32)
+        return pd.DataFrame({"doc_id": texts.doc_id, "trains": texts.trains, "n_tokens": texts.n_tokens,
+                             "n_known": known, "base_score": base, "score": score})
+
+    sums = pairs.select(*[c.split()[0] for c in PAIRS.split(", ")]).mapInPandas(
+        scored, "chunk long, text binary, known binary, base binary, score binary")
+    texts = rows.filter(F.col("n_tokens").isNotNull()).select("chunk", *[c.split()[0] for c in TEXTS.split(", ")])
+    return texts.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInPandas(
+        added, "doc_id string, trains boolean, n_tokens long, n_known long, base_score double, score double").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "trains", "n_tokens", "n_known",
+        F.lit(words.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,35 @@ def test_language_model(docs):
     assert pitman_yor.scored_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_knows_word_order(spark):
+    line = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join(line[i % 10:] + line[:i % 10]) for i in range(40)]
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(100, " ".join(line), False), (101, " ".join(line[::-1]), False)]
+    scored = pitman_yor.scored_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"))
+    got = {r.doc_id: r for r in scored.collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 5
+    nothing = pitman_yor.scored_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.lit(False)).collect()
+    assert len(nothing) == 42 and all(r.n_known == 0 and r.train_tokens == 0 and -1000 < r.score < 0 for r in nothing)
+
+
+def test_language_model_pairs_equal_a_plain_count():
+    words = pitman_yor.Vocabulary({pitman_yor.END: 0, b"a": 1, b"b": 2}, np.array([3.0, 4.0, 2.0]), 12, 5,
+                                  pitman_yor.Spelling.uniform(np.ones(256, np.int64)))
+    chunks, want = [["a b rare a", "a b", ""], ["other b a rare"]], Counter()
+    frames = []
+    for number, texts in enumerate(chunks):
+        ids = pitman_yor.WordIds(words.ranks)
+        rows = [(str(i), i != 1, np.array([ids[w] for w in t.encode().split()], np.int32)) for i, t in enumerate(texts)]
+        frames.append(pitman_yor.cut(number, rows, ids, words, 1))
+        for i, text in enumerate(texts):
+            line = [None, *text.split(), None]
+            want.update(dict.fromkeys(zip(line, line[1:]), 0) if i == 1 else zip(line, line[1:]))
+    got = pitman_yor.merged([r for f in frames for r in f[f.pair.notna()].itertuples()])
+    assert sorted(pitman_yor.unpacked(got["n"], np.int64)) == sorted(want.values())
+    assert pitman_yor.unpacked(got["uses"], np.int64).sum() == 5 + 3 + 1 + 5
+
+
 def test_spelling_probabilities_sum_to_one():
     model = pitman_yor.Spelling.uniform(np.bincount(np.frombuffer(b"banana bandana ", np.uint8), minlength=256))
     cell, _, _ = model.cells([b"banana", b"bandana"])
