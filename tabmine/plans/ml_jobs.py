@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tabmine.functions.columns import unit_hash
 from tabmine.operators import als
 from tabmine.operators import features as fx
+from tabmine.operators import linear
 from tabmine.operators.metrics import classification_summary, prediction_preview, regression_error
 from tabmine.operators.ratings import clean_ratings, latest_held_out
 from tabmine.operators.trees import ruled, tree_rules
@@ -118,6 +119,29 @@ def als_implicit_evaluate(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("n_users"), F.avg("percentile").alias("mean_percentile"), F.avg("popular").alias("popular_percentile"))
 
 
+def als_fold_in_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: rate items for users who joined after the factor model was trained, without training it again.
+
+    A fifth of the users, by a hash of their id, are new. Their factors come from all their ratings but the latest,
+    are saved, and predict that latest one. New users without a known item, or whose latest item is unknown, have no row.
+    """
+    out = run_dir(spark, "als_fold_in_users")
+    clean = tables.stored(clean_ratings(tables.ratings(spark, folder)).withColumn(
+        "is_new", unit_hash("user_id", 11) >= 0.8), "als_fold_in_users")
+    old, new = clean.filter("NOT is_new"), clean.filter("is_new")
+    if old.isEmpty():
+        return spark.createDataFrame([], "user_id bigint, item_id bigint, rating double, n_known bigint, prediction double")
+    settings = ALS_PARAMS | {"reg": 0.1}
+    indexed, model, users, items = als.fit_als(spark, old.select("user_id", "item_id", "rating"), out, **settings)
+    indexed.unpersist()
+    _, item_factors = als.factor_tables(model, users, items)
+    held, known = latest_held_out(new)
+    als.folded_in_users(known.select("user_id", "item_id", "rating"), item_factors, settings["rank"], settings["reg"]) \
+        .write.parquet(f"{out}/new-users")
+    return als.predict_with_factors(held.select("user_id", "item_id", "rating"), spark.read.parquet(f"{out}/new-users"),
+                                    item_factors).select("user_id", "item_id", "rating", "n_known", "prediction")
+
+
 HISTORY_COVERED = 500
 
 
@@ -290,6 +314,45 @@ def forest_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return _summary_row(train.count(), classification_summary(scored))
 
 
+def binary_classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole job: a linear SVM, a logistic regression, a tree and a forest learn from the same 60% of the binary points;
+    their errors on the rest side by side. The most accurate one, the simplest of equals, is saved.
+
+    Without training points nothing is saved and no model has predictions.
+    """
+    out = run_dir(spark, "binary_classifier_comparison")
+    points = fx.zero_based(tables.sparse_points(spark, folder).filter(fx.sparse_valid("binary", BINARY_FEATURES, [0.0, 1.0])))
+    points = tables.stored(points.select("point_id", "label", "indices", "vals", (unit_hash("point_id", 11) < 0.6).alias("train")),
+                           "binary_classifier_comparison")
+    points = points.withColumn("features", array_to_vector(fx.dense_features(F.col("indices"), F.col("vals"), BINARY_FEATURES)))
+    train, test = points.filter("train").persist(), points.filter("NOT train")
+    models, scored = {}, {}
+    if not train.isEmpty():
+        weights = linear.svm_gd(train, BINARY_FEATURES)[0]
+        models = {
+            "svm": linear.weights_table(spark, weights),
+            "logistic": LogisticRegression(family="binomial").fit(train),
+            "tree": DecisionTreeClassifier(impurity="gini", seed=0, **TREE_PARAMS).fit(train),
+            "forest": RandomForestClassifier(numTrees=FOREST_TREES, impurity="gini", featureSubsetStrategy="sqrt", seed=1,
+                                             **TREE_PARAMS).fit(train)}
+        margin = linear.sparse_margin(F.col("indices"), F.col("vals"), weights)
+        scored = {"svm": test.withColumn("prediction", linear.svm_predict(margin)),
+                  "logistic": models["logistic"].transform(test), "tree": models["tree"].transform(test),
+                  "forest": majority_vote(models["forest"], test, 2)}
+    train.unpersist()
+    says, is_one = F.col("prediction") == 1.0, F.col("label") == 1.0
+    rows = []
+    for name in ("svm", "logistic", "tree", "forest"):
+        counts = scored[name].agg(F.count_if(says & is_one), F.count_if(says & ~is_one), F.count_if(~says & ~is_one),
+                                  F.count_if(~says & is_one)).first() if scored else (0, 0, 0, 0)
+        rows.append((name, *counts, (counts[0] + counts[2]) / sum(counts) if sum(counts) else None))
+    chosen = max(rows, key=lambda r: r[-1] or 0.0)[0]
+    if models:
+        (models[chosen].write.parquet if chosen == "svm" else models[chosen].save)(f"{out}/{chosen}")
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in rows], "model string, true_pos bigint, false_pos bigint, "
+                                 "true_neg bigint, false_neg bigint, accuracy double, chosen boolean")
+
+
 def _cars(spark: SparkSession, folder: str):
     cars = fx.clean_cars(tables.car_listings(spark, folder), need_price=True)
     cars = cars.select("listing_id", F.col("price").alias("label"),

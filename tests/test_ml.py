@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from tabmine.operators import als
 from tabmine.operators.ids import build_dictionary
 from tabmine.plans import ml_jobs
 from tabmine.session import run_dir
@@ -159,3 +160,34 @@ def test_als_top_n_are_the_best_unrated_items(spark, sf0001):
         scores = sorted((float(u[user] @ v[i]) for i in v if (user, i) not in rated),
                         reverse=True)[:10]
         assert [p for _, p in sorted(got)] == pytest.approx(scores, rel=1e-4, abs=1e-4)
+
+
+def test_folded_in_users_solve_their_least_squares(spark):
+    rng = np.random.default_rng(5)
+    factors = {i: rng.normal(size=3) for i in range(8)}
+    rated = [(u, i, float(rng.integers(1, 6))) for u in range(6) for i in range(u + 1)] + [(9, 100, 4.0)]
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in factors.items()], "item_id long, vf array<float>")
+    got = als.folded_in_users(spark.createDataFrame(rated, "user_id long, item_id long, rating double"), items, 3, 0.1).collect()
+    assert sorted(r.user_id for r in got) == list(range(6))  # user 9 rated no known item
+    for row in got:
+        own = [(i, r) for u, i, r in rated if u == row.user_id]
+        y, r = np.array([factors[i] for i, _ in own]), np.array([r for _, r in own])
+        # Ridge regression as plain least squares on rows added for the penalty.
+        want = np.linalg.lstsq(np.vstack([y, np.sqrt(0.1 * len(own)) * np.eye(3)]), np.append(r, [0] * 3), rcond=None)[0]
+        assert row.n_known == len(own) and row.uf == pytest.approx(want, abs=1e-5)
+
+
+def test_new_users_are_rated_better_than_by_item_means(spark, sf001):
+    got = ml_jobs.als_fold_in_users(spark, sf001).toPandas()
+    assert len(got) and got.user_id.is_unique and np.isfinite(got.prediction).all() and (got.n_known >= 1).all()
+    assert ((got.prediction - got.rating) ** 2).mean() < got.rating.var()
+
+
+def test_classifiers_are_judged_on_the_same_points(spark, sf0001):
+    got = ml_jobs.binary_classifier_comparison(spark, sf0001).toPandas().set_index("model")
+    counts = got[["true_pos", "false_pos", "true_neg", "false_neg"]]
+    n = counts.sum(axis=1)
+    assert list(got.index) == ["svm", "logistic", "tree", "forest"] and n.nunique() == 1
+    assert (counts.true_pos + counts.false_neg).nunique() == 1
+    assert got.accuracy.tolist() == pytest.approx(((counts.true_pos + counts.true_neg) / n).tolist())
+    assert got.chosen.sum() == 1 and got.accuracy[got.chosen].iloc[0] == got.accuracy.max()
