@@ -31,7 +31,7 @@ its spelling probability under a uniform model. An empty table gives an empty re
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -343,8 +343,10 @@ def bucketed(docs: DataFrame, trains: Column, words: Vocabulary) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", trains.alias("trains"))
     cuts, out = f"{TRIPLES}, {TEXTS}", f"{PAIRS}, chunk long, {TEXTS}"
-    return stored(rows.mapInPandas(in_columns(run, cuts), cuts).repartition(buckets, "bucket").mapInPandas(
+    table = stored(rows.mapInPandas(in_columns(run, cuts), cuts).repartition(buckets, "bucket").mapInPandas(
         in_columns(gathered, out), out), "word-pairs")
+    shared.unpersist()
+    return table
 
 
 @dataclass
@@ -413,6 +415,7 @@ def sweeps(pairs: DataFrame, words: Vocabulary) -> list[Seating]:
 
         totals = pairs.select("pair", "n", "spelled").mapInPandas(run, "total binary").repartition(8).mapInPandas(
             added, "total binary").collect()  # 8 rows of fixed size
+        shared.unpersist()
         total = sum((unpacked(bytes(r.total), np.float64) for r in totals), np.zeros(2 * ROOMS + COMMON + 6))
         guests, taken, above, (rare, rare_own, *few) = np.split(total, [ROOMS, 2 * ROOMS, 2 * ROOMS + COMMON])
         less_above = discount(few[2] + (above == 1).sum(), few[3] + (above == 2).sum())
@@ -444,7 +447,7 @@ def scored_texts(docs: DataFrame, trains: Column) -> DataFrame:
     words = Vocabulary.of(counts)
     rows = bucketed(docs, trains, words)
     pairs = rows.filter(F.col("pair").isNotNull())
-    shared = docs.sparkSession.sparkContext.broadcast((sweeps(pairs, words), words))
+    shared = docs.sparkSession.sparkContext.broadcast((sweeps(pairs, words), replace(words, ranks={}, spelling=None)))
 
     def scored(batches):
         seatings, words = shared.value
