@@ -170,8 +170,13 @@ def _spelling_counts(batches):
         yield pd.DataFrame({"spelling": keys, "toxic": [counts[1][k] for k in keys], "clean": [counts[0][k] for k in keys]})
 
 
-def fit(docs: DataFrame, labels: DataFrame, trains: Column, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn from the labelled documents for which ``trains`` (over doc_id) holds."""
+def fit(docs: DataFrame, labels: DataFrame, trains: Column, max_labelled: int = MAX_LABELLED,
+        max_sequences: int = MAX_SEQUENCES) -> ToxicityModel:
+    """Learn from the labelled documents for which ``trains`` (over doc_id) holds.
+
+    At most ``max_labelled`` of them count as evidence for spellings, and the field's weights are
+    fitted on at most ``max_sequences`` of those; both samples are picked by a hash of the id.
+    """
     spark = docs.sparkSession
     known = (labels.filter(trains & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -201,7 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame, trains: Column, max_labelled: int =
             yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["toxic", "levels", "times"])
 
     # Most windows hold no evidence and are equal: each distinct window counts with its number.
-    windows = rows.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(MAX_SEQUENCES).mapInPandas(
+    windows = rows.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(max_sequences).mapInPandas(
         sequences, "toxic int, levels binary, times long").groupBy("toxic", "levels").agg(
             F.sum("times").alias("times")).orderBy("toxic", "levels").toPandas()
     levels = np.frombuffer(b"".join(windows["levels"]), np.uint8).reshape(-1, WINDOW).astype(int)
