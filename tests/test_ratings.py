@@ -143,3 +143,11 @@ def test_slices_of_candidates_give_the_same_scores(spark, odd):
                 recommend.itemcf_scores(clean, sim).toPandas())
     assert_same(recommend.itemcf_top_n(clean, sim, 5, slice_rows=rows),
                 recommend.itemcf_top_n(clean, sim, 5).toPandas())
+
+
+def test_blocks_give_the_same_scores(spark, odd):
+    clean = clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet")).persist()
+    sim = similarity.cooccurrence_similarity(clean).persist()
+    assert_same(recommend.itemcf_scores(clean, sim, max_contributions=0), recommend.itemcf_scores(clean, sim).toPandas())
+    assert_same(recommend.itemcf_top_n(clean, sim, 5, slice_rows=sim.count() // 20, max_contributions=0),
+                recommend.itemcf_top_n(clean, sim, 5).toPandas())
