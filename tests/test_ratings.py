@@ -151,3 +151,10 @@ def test_blocks_give_the_same_scores(spark, odd):
     assert_same(recommend.itemcf_scores(clean, sim, max_contributions=0), recommend.itemcf_scores(clean, sim).toPandas())
     assert_same(recommend.itemcf_top_n(clean, sim, 5, slice_rows=sim.count() // 20, max_contributions=0),
                 recommend.itemcf_top_n(clean, sim, 5).toPandas())
+
+
+@pytest.mark.parametrize("measure", ["cosine"])
+def test_blocks_rank_by_any_measure(spark, odd, measure):
+    clean = clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet")).persist()
+    sim = similarity.item_similarity(similarity.corated_pair_stats(clean), measure).persist()
+    assert_same(recommend.itemcf_top_n(clean, sim, 30, max_contributions=0), recommend.itemcf_top_n(clean, sim, 30).toPandas())
