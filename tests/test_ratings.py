@@ -153,7 +153,7 @@ def test_blocks_give_the_same_scores(spark, odd):
                 recommend.itemcf_top_n(clean, sim, 5).toPandas())
 
 
-@pytest.mark.parametrize("measure", ["cosine"])
+@pytest.mark.parametrize("measure", ["cosine", "euclidean"])
 def test_blocks_rank_by_any_measure(spark, odd, measure):
     clean = clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet")).persist()
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), measure).persist()
