@@ -158,3 +158,14 @@ def test_blocks_rank_by_any_measure(spark, odd, measure):
     clean = clean_ratings(spark.read.parquet(f"{odd}/ratings.parquet")).persist()
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), measure).persist()
     assert_same(recommend.itemcf_top_n(clean, sim, 30, max_contributions=0), recommend.itemcf_top_n(clean, sim, 30).toPandas())
+
+
+def test_blocks_keep_candidates_that_score_nothing(spark):
+    ratings = spark.createDataFrame([(1, 1, 0.0), (1, 2, 2.0), (None, 2, -1.0)], "user_id long, item_id long, rating double")
+    sim = spark.createDataFrame([(1, 3, 0.5), (2, 4, 0.5), (2, 5, 0.5), (2, 1, 0.5), (6, 7, 0.5)],
+                                "item_i long, item_j long, similarity double")
+    expected = {(1, 3, 0.0), (1, 4, 1.0), (1, 5, 1.0), (None, 1, -0.5), (None, 4, -0.5), (None, 5, -0.5)}
+    assert {tuple(r) for r in recommend.itemcf_scores(ratings, sim).collect()} == expected
+    assert {tuple(r) for r in recommend.itemcf_scores(ratings, sim, max_contributions=0).collect()} == expected
+    best = {(r.user_id, r.rank, r.item_id) for r in recommend.itemcf_top_n(ratings, sim, 2, max_contributions=0).collect()}
+    assert best == {(1, 1, 4), (1, 2, 5), (None, 1, 1), (None, 2, 4)}
