@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import pytest
 
@@ -169,3 +170,8 @@ def test_blocks_keep_candidates_that_score_nothing(spark):
     assert {tuple(r) for r in recommend.itemcf_scores(ratings, sim, max_contributions=0).collect()} == expected
     best = {(r.user_id, r.rank, r.item_id) for r in recommend.itemcf_top_n(ratings, sim, 2, max_contributions=0).collect()}
     assert best == {(1, 1, 4), (1, 2, 5), (None, 1, 1), (None, 2, 4)}
+
+
+def test_holdout_evaluation_in_blocks(spark, odd, monkeypatch):
+    monkeypatch.setattr(recommend, "itemcf_top_n", partial(recommend.itemcf_top_n, max_contributions=0))
+    assert_same(rating_jobs.itemcf_holdout_evaluate(spark, odd), duck(odd, rating_jobs.ITEMCF_HOLDOUT_SQL))
