@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+import numpy as np
 import pytest
 
 from table_checks import duck
@@ -54,6 +55,31 @@ def test_percentiles_of_held_out_items(spark, at_once):
     assert got == {1: (3, 0.5), 2: (3, 0.0)}
 
 
+def _factors(spark):
+    """Made-up factors of 5,000 items, of which every vector comes twice, and of 40 users with ten rated items each."""
+    rng = np.random.default_rng(3)
+    half = rng.normal(size=(2_500, 10))
+    matrix, users = np.vstack([half, half]), rng.normal(size=(40, 10))
+    rated = [rng.choice(5_000, 10, replace=False) for _ in users]
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "item_id long, vector array<double>")
+    return matrix, users, rated, items
+
+
+def test_percentiles_count_equal_vectors_half_wherever_they_stand(spark):
+    matrix, users, rated, items = _factors(spark)
+    held = [int(np.setdiff1d(range(60), r)[u]) for u, r in enumerate(rated)]
+    asked = spark.createDataFrame([(u, v.tolist(), held[u], rated[u].tolist()) for u, v in enumerate(users)],
+                                  "user_id long, vector array<double>, held long, rated array<long>")
+    known = als.held_out_percentiles(asked, items)
+    for row in known.collect():
+        others = np.setdiff1d(np.arange(5_000), np.append(rated[row.user_id], held[row.user_id]))
+        scores, mark = ((matrix[k] * users[row.user_id]).sum(axis=-1) for k in (others, held[row.user_id]))
+        assert row.others == len(others)
+        assert row.percentile == ((scores > mark).sum() + (scores == mark).sum() / 2) / len(others)
+    # Few small rows still go to all cores.
+    assert known.count() == 40 and "RoundRobinPartitioning" in known._jdf.queryExecution().toString()
+
+
 def test_implicit_factors_beat_a_random_order(spark, sf001):
     row = ml_jobs.als_implicit_evaluate(spark, sf001).first()
     assert row.n_users > 500 and row.mean_percentile < 0.45 and 0 < row.popular_percentile < 1
