@@ -80,6 +80,21 @@ def test_percentiles_count_equal_vectors_half_wherever_they_stand(spark):
     assert known.count() == 40 and "RoundRobinPartitioning" in known._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("at_once", [1_700, 500_000])
+def test_best_new_items_leave_out_what_is_rated(spark, at_once):
+    matrix, users, rated, items = _factors(spark)
+    asked = spark.createDataFrame([(u, v.tolist(), rated[u].tolist()) for u, v in enumerate(users)],
+                                  "user_id long, vector array<double>, rated array<long>")
+    got = als.best_new_items(asked, items, 7, at_once).toPandas()
+    for u, rows in got.groupby("user_id"):
+        scores = matrix @ users[u]
+        assert np.allclose(rows.prediction, scores[rows.item_id])
+        assert not set(rows.item_id) & set(rated[u])
+        scores[rated[u]] = -np.inf
+        assert np.allclose(np.sort(rows.prediction)[-7:], np.sort(scores)[-7:])
+    assert got.user_id.nunique() == 40
+
+
 def test_implicit_factors_beat_a_random_order(spark, sf001):
     row = ml_jobs.als_implicit_evaluate(spark, sf001).first()
     assert row.n_users > 500 and row.mean_percentile < 0.45 and 0 < row.popular_percentile < 1
