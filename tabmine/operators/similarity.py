@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmine.operators.pairs import pairs_within
+from tabmine.operators.pairs import gathered_pairs
 from tabmine.operators.ratings import item_raters
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,13 @@ def maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
 def corated_pair_stats(clean: DataFrame) -> DataFrame:
     """item_a < item_b with n, sum_x, sum_y, sum_xy, sum_xx, sum_yy, sum_dd,
     raters_a, raters_b."""
-    pairs = pairs_within(clean, "user_id", "item_id", ["rating"], "<")
+    pairs = gathered_pairs(clean, "user_id", "item_id", ["rating"])
     x, y = F.col("rating_a"), F.col("rating_b")
-    stats = pairs.groupBy("item_id_a", "item_id_b").agg(
+    sums = pairs.groupBy("item_id_a", "item_id_b").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sum_x"), F.sum(y).alias("sum_y"),
         F.sum(x * y).alias("sum_xy"), F.sum(x * x).alias("sum_xx"),
         F.sum(y * y).alias("sum_yy"), F.sum((x - y) * (x - y)).alias("sum_dd"))
+    stats = _smaller_first(sums, "item_id_a", "item_id_b", [("sum_x", "sum_y"), ("sum_xx", "sum_yy")])
     items = maybe_broadcast(item_raters(clean), MAX_BROADCAST_ITEMS)
     a = items.select(F.col("item_id").alias("item_id_a"), F.col("raters").alias("raters_a"),
                      F.col("norm2").alias("norm2_a"))
@@ -51,13 +52,20 @@ def corated_pair_stats(clean: DataFrame) -> DataFrame:
             .withColumnRenamed("item_id_a", "item_a").withColumnRenamed("item_id_b", "item_b"))
 
 
+def _smaller_first(pairs: DataFrame, a: str, b: str, sides: list[tuple[str, str]] = ()) -> DataFrame:
+    """``pairs`` with the smaller id in ``a``; each two columns of ``sides`` change places with the ids."""
+    right = F.col(a) < F.col(b)
+    return pairs.withColumns({
+        name: F.when(right, F.col(name)).otherwise(F.col(other))
+        for one, two in [(a, b), *sides] for name, other in ((one, two), (two, one))})
+
+
 def cooccurrence_pair_counts(rated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(item_a < item_b, n, raters_a, raters_b) and per-item (item_id, raters)
     from (user_id, item_id) presence rows; only counts are aggregated."""
-    pairs = pairs_within(rated.select("user_id", "item_id"), "user_id", "item_id", [], "<")
-    counts = pairs.groupBy(F.col("item_id_a").alias("item_a"),
-                           F.col("item_id_b").alias("item_b")).agg(
-        F.count(F.lit(1)).alias("n"))
+    pairs = gathered_pairs(rated, "user_id", "item_id", [])
+    counts = _smaller_first(pairs.groupBy("item_id_a", "item_id_b").agg(F.count(F.lit(1)).alias("n")),
+                            "item_id_a", "item_id_b").withColumnsRenamed({"item_id_a": "item_a", "item_id_b": "item_b"})
     raters = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
     small = maybe_broadcast(raters, MAX_BROADCAST_ITEMS)
     a = small.select(F.col("item_id").alias("item_a"), F.col("raters").alias("raters_a"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from functools import partial
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from table_checks import assert_same, duck
 from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
-from tabmine.operators.pairs import pairs_within
+from tabmine.operators.pairs import gathered_pairs, pairs_within
 from tabmine.operators.ratings import clean_ratings, rated_pairs
 from tabmine.plans import rating_jobs
 
@@ -70,6 +71,23 @@ def test_hot_keys_split_gives_same_pairs(spark, clean):
     assert plain == split and len(plain) == 3 + 1 + 3 + 1
 
 
+def test_gathered_pairs_are_the_same_pairs(spark, clean):
+    plain = {(r.item_id_a, r.item_id_b, r.rating_a, r.rating_b)
+             for r in pairs_within(clean, "user_id", "item_id", ["rating"]).collect()}
+    for pairs_per_task in (2, 1000):
+        rows = gathered_pairs(clean, "user_id", "item_id", ["rating"], pairs_per_task).collect()
+        ordered = {(r.item_id_a, r.item_id_b, r.rating_a, r.rating_b) if r.item_id_a < r.item_id_b
+                   else (r.item_id_b, r.item_id_a, r.rating_b, r.rating_a) for r in rows}
+        assert ordered == plain and len(rows) == 3 + 1 + 3 + 1
+
+
+def test_pairs_are_summed_without_an_exchange_of_pairs(spark, clean):
+    for pairs in (similarity.corated_pair_stats(clean), similarity.cooccurrence_pair_counts(clean)[0]):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(item_id_a#\d+L, \d+\)", plan)
+        assert not re.search(r"hashpartitioning\(item_id_a#\d+L, item_id_b", plan)
+
+
 def test_hot_user_route_gives_same_scores(spark, clean):
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), "cosine")
     [(normal, none)] = recommend.score_slices(clean, sim)
