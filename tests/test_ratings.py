@@ -7,12 +7,14 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck
 from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
 from tabmine.operators.pairs import gathered_pairs, pairs_within
 from tabmine.operators.ratings import clean_ratings, rated_pairs
+from tabmine.operators.score_blocks import LEAST_SLICES, block_scores
 from tabmine.plans import rating_jobs
 
 A, B, C, D = 10, 20, 30, 40
@@ -88,6 +90,16 @@ def test_pairs_are_summed_without_an_exchange_of_pairs(spark, clean):
         assert not re.search(r"hashpartitioning\(item_id_a#\d+L, item_id_b", plan)
 
 
+def test_every_slice_of_candidates_has_tasks_of_its_own(spark, clean):
+    items = spark.range(60)
+    sim = items.selectExpr("id AS item_i").crossJoin(items.selectExpr("id AS item_j", "0.5D AS similarity"))
+    ratings = spark.range(40).selectExpr("id AS user_id", "id AS item_id", "1.0D AS rating")
+    scores = block_scores(ratings, sim)
+    cut = F.pmod(F.xxhash64("item_id", F.lit(1)), F.lit(LEAST_SLICES))
+    held = scores.groupBy(F.spark_partition_id()).agg(F.countDistinct(cut).alias("slices")).collect()
+    assert len(held) >= LEAST_SLICES and {r.slices for r in held} == {1}
+
+
 def test_hot_user_route_gives_same_scores(spark, clean):
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), "cosine")
     [(normal, none)] = recommend.score_slices(clean, sim)
