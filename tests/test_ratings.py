@@ -205,3 +205,11 @@ def test_blocks_keep_candidates_that_score_nothing(spark):
 def test_holdout_evaluation_in_blocks(spark, odd, monkeypatch):
     monkeypatch.setattr(recommend, "itemcf_top_n", partial(recommend.itemcf_top_n, max_contributions=0))
     assert_same(rating_jobs.itemcf_holdout_evaluate(spark, odd), duck(odd, rating_jobs.ITEMCF_HOLDOUT_SQL))
+
+
+def test_pair_report_has_a_compressed_line_per_pair(spark, sf0001):
+    table = rating_jobs.item_pair_similarity_report(spark, sf0001)
+    text = table.inputFiles()[0].rsplit("/table/", 1)[0] + "/text"
+    lines = spark.read.text(text)
+    assert lines.count() == table.count() > 0
+    assert all(name.endswith(".gz") for name in lines.inputFiles())
