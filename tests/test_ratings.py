@@ -6,6 +6,8 @@ import math
 import re
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tabmine.operators import recommend, similarity
 from tabmine.operators.lsh import minhash_jaccard_pairs
 from tabmine.operators.pairs import gathered_pairs, pairs_within
 from tabmine.operators.ratings import clean_ratings, rated_pairs
-from tabmine.operators.score_blocks import LEAST_SLICES, block_scores
+from tabmine.operators.score_blocks import LEAST_SLICES, _pack, _unpacked, block_scores
 from tabmine.plans import rating_jobs
 
 A, B, C, D = 10, 20, 30, 40
@@ -100,6 +102,13 @@ def test_every_slice_of_candidates_has_tasks_of_its_own(spark, clean):
     assert len(held) >= LEAST_SLICES and {r.slices for r in held} == {1}
 
 
+def test_similarities_of_a_slice_travel_as_bytes():
+    rows = {"slice": np.array([1, 0, 1], np.int32), "item_i": [7, 5, 3], "item_j": [2, 9, 2**40], "similarity": [0.5, -1.0, 0.1]}
+    packed = pa.Table.from_batches(_pack(iter([pa.RecordBatch.from_pydict(rows)]))).to_pydict()
+    assert packed["slice"] == [0, 1] and all(isinstance(part, bytes) for part in packed["packed"])
+    assert [column.tolist() for column in _unpacked(packed["packed"])] == [[5, 3, 7], [9, 2**40, 2], [-1.0, 0.1, 0.5]]
+
+
 def test_hot_user_route_gives_same_scores(spark, clean):
     sim = similarity.item_similarity(similarity.corated_pair_stats(clean), "cosine")
     [(normal, none)] = recommend.score_slices(clean, sim)
