@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -191,3 +193,16 @@ def test_classifiers_are_judged_on_the_same_points(spark, sf0001):
     assert (counts.true_pos + counts.false_neg).nunique() == 1
     assert got.accuracy.tolist() == pytest.approx(((counts.true_pos + counts.true_neg) / n).tolist())
     assert got.chosen.sum() == 1 and got.accuracy[got.chosen].iloc[0] == got.accuracy.max()
+
+
+def test_factor_blocks_follow_the_ratings():
+    assert [als.factor_blocks(n) for n in (0, 4 * als.RATINGS_PER_BLOCK, 4 * als.RATINGS_PER_BLOCK + 1)] == [4, 4, 5]
+
+
+def test_several_fits_share_their_ids(spark, tmp_path):
+    ratings = spark.createDataFrame([(u, i, float(u + i)) for u in range(4) for i in range(3)], "user_id long, item_id long, rating double")
+    known = als.indexed_ratings(spark, ratings, f"{tmp_path}/ids")
+    for reg in (0.01, 1.0):
+        indexed, model, users, items = als.fit_als(spark, ratings, f"{tmp_path}/{reg}", rank=2, iterations=1, reg=reg, known=known)
+        assert (indexed, users, items) == known and os.listdir(f"{tmp_path}/{reg}") == ["model"]
+        assert als.predict_pairs(model, indexed, "u").filter("prediction IS NOT NULL AND u IS NOT NULL").count() == 12
